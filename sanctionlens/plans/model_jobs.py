@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanctionlens.learning import model as ml
+from sanctionlens.learning import requests
 from sanctionlens.operators import history, metrics, prepare, split
 from sanctionlens.schema import FEATURES, LABEL, SCORING_INPUTS
-from sanctionlens.sources.tables import read_events
+from sanctionlens.sources.tables import read_events, read_scoring_requests
 from sanctionlens.workspace import new_run_dir, work_root
 
 log = logging.getLogger(__name__)
@@ -297,3 +298,23 @@ def score_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, left_out = score_events(read_events(spark, data_dir), model)
     log.info("score_events: %d rows left out for a missing input", left_out.first()["left_out"])
     return scored
+
+
+# ------------------------------------------------------------- scoring requests
+
+
+def parse_scoring_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate requests; rejected ones are written to a quarantine folder."""
+    parsed = requests.parse_scoring_requests(read_scoring_requests(spark, data_dir))
+    folder = new_run_dir(spark, "request-quarantine")
+    parsed.filter(~F.col("valid")).write.parquet(folder)
+    return parsed
+
+
+def score_request_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    goldstein_model(spark, data_dir)
+    return requests.score_request_batch(
+        read_scoring_requests(spark, data_dir),
+        artefact_dir(spark, data_dir, "goldstein-model"),
+        new_run_dir(spark, "scored-requests"),
+    )
