@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sanctionlens.operators.prepare import parse_event_date, sanctions_by_code
 from sanctionlens.operators.ranking import with_global_position
+from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, sql_date
 
 TARGET = "Actor2CountryCode"
 HISTORY_COLUMNS = ["GLOBALEVENTID", "DATEADDED", TARGET, "Date", "EventCode"]
@@ -87,3 +88,31 @@ def sanction_timeline(events: DataFrame) -> DataFrame:
     ]
     positioned = with_global_position(sanction_history_rows(events), order, "position")
     return positioned.select("position", *HISTORY_COLUMNS)
+
+
+# ------------------------------------------------------------- reference SQL
+# The history stated with one window per target country, for checking in DuckDB.
+
+_HISTORY_SQL = f"""
+SELECT GLOBALEVENTID, DATEADDED, Actor2CountryCode, {sql_date('SQLDATE')} AS Date, EventCode
+FROM coded_events WHERE EventCode IN {SANCTION_CODE_LIST}
+"""
+
+PREVIOUS_SANCTION_SQL = f"""
+SELECT *, lag(EventCode) OVER (PARTITION BY Actor2CountryCode
+                               ORDER BY Date NULLS FIRST, GLOBALEVENTID, DATEADDED) AS PreviousSanction
+FROM ({_HISTORY_SQL})
+"""
+
+HAD_PREVIOUS_SANCTION_SQL = f"""
+SELECT *, CASE WHEN row_number() OVER (PARTITION BY Actor2CountryCode
+                                       ORDER BY Date NULLS FIRST, GLOBALEVENTID, DATEADDED) = 1
+               THEN 0 ELSE 1 END AS HadPreviousSanction
+FROM ({_HISTORY_SQL})
+"""
+
+SANCTION_TIMELINE_SQL = f"""
+SELECT row_number() OVER (ORDER BY Actor2CountryCode NULLS FIRST, Date NULLS FIRST, GLOBALEVENTID, DATEADDED)
+         AS position, *
+FROM ({_HISTORY_SQL})
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sanctionlens.functions import derived
 from sanctionlens.functions.parsing import parse_double, parse_int, parse_yyyymmdd
+from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, sql_date, sql_double, sql_int
 from sanctionlens.schema import (
     DOUBLE_MEASURES,
     FEATURES,
@@ -159,3 +160,82 @@ def model_rows(events: DataFrame) -> DataFrame:
     for name in FEATURES:
         complete = complete & F.col(name).isNotNull()
     return rows.filter(complete)
+
+
+# ------------------------------------------------------------- reference SQL
+# Plain SQL over the raw tables stating what each selection returns; the tests
+# run them in DuckDB and compare with the DataFrame results.
+
+CAST_MEASURES_SQL = f"""
+SELECT GLOBALEVENTID, DATEADDED, {sql_double('GoldsteinScale')} AS GoldsteinScale,
+  {sql_double('AvgTone')} AS AvgTone, {sql_int('NumMentions')} AS NumMentions,
+  {sql_int('NumSources')} AS NumSources, {sql_int('NumArticles')} AS NumArticles,
+  {sql_int('EventRootCode')} AS EventRootCode
+FROM coded_events
+"""
+
+PARSE_EVENT_DATE_SQL = f"SELECT GLOBALEVENTID, DATEADDED, SQLDATE, {sql_date('SQLDATE')} AS Date FROM coded_events"
+
+SANCTIONS_BY_CODE_SQL = f"""
+SELECT GLOBALEVENTID, DATEADDED, EventCode FROM coded_events WHERE EventCode IN {SANCTION_CODE_LIST}
+"""
+
+SANCTIONS_BY_DESCRIPTION_SQL = """
+SELECT e.GLOBALEVENTID, e.DATEADDED, e.EventCode, p.EventDescription
+FROM coded_events e JOIN (SELECT DISTINCT EventCode, EventDescription FROM cameo_codes
+                          WHERE contains(EventDescription, 'sanction')) p ON e.EventCode = p.EventCode
+"""
+
+WITH_BOTH_COUNTRIES_SQL = """
+SELECT GLOBALEVENTID, DATEADDED, Actor1CountryCode, Actor2CountryCode FROM coded_events
+WHERE Actor1CountryCode IS NOT NULL AND Actor2CountryCode IS NOT NULL
+"""
+
+ACTOR_COUNTRY_EVENTS_SQL = """
+SELECT GLOBALEVENTID, DATEADDED, Year, AvgTone FROM coded_events WHERE Actor1CountryCode = 'RUS'
+"""
+
+LOAD_CODE_LOOKUP_SQL = """
+SELECT DISTINCT EventCode, EventDescription FROM cameo_codes WHERE EventCode <> 'EventCode'
+"""
+
+SANCTION_ACTION_FLAGS_SQL = """
+SELECT GLOBALEVENTID, DATEADDED, EventCode,
+  CASE WHEN EventCode IN ('163', '172') THEN 1 ELSE 0 END AS SanctionActionImpose,
+  CASE WHEN EventCode IN ('1312', '132') THEN 1 ELSE 0 END AS SanctionActionThreaten
+FROM coded_events
+"""
+
+TOTAL_MEDIA_COVERAGE_SQL = f"""
+SELECT GLOBALEVENTID, DATEADDED,
+  CAST({sql_int('NumMentions')} AS BIGINT) + {sql_int('NumSources')} + {sql_int('NumArticles')}
+    AS TotalMediaCoverage
+FROM coded_events
+"""
+
+CONFLICT_FLAGS_SQL = """
+SELECT GLOBALEVENTID, DATEADDED, QuadClass,
+  CASE WHEN QuadClass = 3 THEN 1 ELSE 0 END AS VerbalConflict,
+  CASE WHEN QuadClass = 4 THEN 1 ELSE 0 END AS MaterialConflict
+FROM coded_events
+"""
+
+LABELLED_MODEL_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT GLOBALEVENTID, DATEADDED, {sql_date('SQLDATE')} AS Date, {sql_int('EventRootCode')} AS EventRootCode,
+    QuadClass, {sql_int('NumMentions')} AS NumMentions, {sql_int('NumSources')} AS NumSources,
+    {sql_int('NumArticles')} AS NumArticles, {sql_double('AvgTone')} AS AvgTone, EventCode,
+    {sql_double('GoldsteinScale')} AS GoldsteinScale
+  FROM coded_events
+  WHERE EventCode IN {SANCTION_CODE_LIST} AND Actor1CountryCode IS NOT NULL AND Actor2CountryCode IS NOT NULL
+) WHERE GoldsteinScale IS NOT NULL
+"""
+
+# Model rows: labelled rows whose ten features are all present.
+MODEL_ROWS_CTE = f"""
+WITH m AS (
+  SELECT * FROM ({LABELLED_MODEL_ROWS_SQL})
+  WHERE EventRootCode IS NOT NULL AND NumMentions IS NOT NULL AND NumSources IS NOT NULL
+    AND NumArticles IS NOT NULL AND AvgTone IS NOT NULL
+)
+"""

@@ -88,3 +88,21 @@ def unknown_event_codes(events: DataFrame, codes: DataFrame) -> DataFrame:
     )
     known = bounded_broadcast(codes.select("EventCode").distinct(), LOOKUP_BROADCAST_ROWS)
     return used.join(known, on="EventCode", how="left_anti")
+
+
+# ------------------------------------------------------------- reference SQL
+
+UNKNOWN_EVENT_CODES_SQL = """
+SELECT EventCode, count(*) AS events, min(DATEADDED) AS first_added, max(DATEADDED) AS last_added
+FROM coded_events
+WHERE EventCode IS NOT NULL AND EventCode NOT IN (SELECT EventCode FROM cameo_codes)
+GROUP BY EventCode
+"""
+
+REPEATED_EVENT_REPORT_SQL = """
+SELECT a.GLOBALEVENTID, a.rows, v.versions, a.first_added, a.last_added
+FROM (SELECT GLOBALEVENTID, count(*) AS rows, min(DATEADDED) AS first_added, max(DATEADDED) AS last_added
+      FROM coded_events GROUP BY GLOBALEVENTID HAVING count(*) > 1) a
+JOIN (SELECT GLOBALEVENTID, count(*) AS versions FROM (SELECT DISTINCT * FROM coded_events)
+      GROUP BY GLOBALEVENTID) v ON a.GLOBALEVENTID = v.GLOBALEVENTID
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from sanctionlens.functions import derived
 from sanctionlens.functions.parsing import parse_yyyymmdd
+from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, SANCTION_ROWS_CTE, sql_date, sql_double
 from sanctionlens.operators.prepare import (
     cast_measures,
     for_actor_country,
@@ -312,3 +313,105 @@ def event_lateness_by_day(events: DataFrame) -> DataFrame:
         F.count_if(lag < 0).alias("future"),
         F.count_if(F.col("Date").isNull()).alias("no_date"),
     )
+
+
+# ----------------------------------------------------- reference SQL of the reports
+# Plain SQL over the tables coded_events and cameo_codes stating what each
+# report returns; the tests run them in DuckDB and compare.
+
+SANCTIONS_BY_LOCATION_SQL = SANCTION_ROWS_CTE + """
+SELECT ActionGeo_CountryCode, count(*) AS count FROM s
+WHERE ActionGeo_CountryCode IS NOT NULL GROUP BY ActionGeo_CountryCode
+"""
+
+SANCTIONS_BY_YEAR_SQL = SANCTION_ROWS_CTE + "SELECT Year, count(*) AS count FROM s GROUP BY Year"
+
+TONE_BY_SOURCE_COUNTRY_SQL = SANCTION_ROWS_CTE + """
+SELECT Actor1CountryCode, avg(AvgTone) AS AvgTone FROM s GROUP BY Actor1CountryCode
+"""
+
+KEY_ACTORS_SQL = SANCTION_ROWS_CTE + """
+SELECT Actor1Name, count(*) AS count FROM s WHERE Actor1Name IS NOT NULL GROUP BY Actor1Name
+"""
+
+COUNTRY_TONE_BY_YEAR_SQL = SANCTION_ROWS_CTE + """
+SELECT Year, avg(AvgTone) AS AvgTone FROM s WHERE Actor1CountryCode = 'RUS' GROUP BY Year
+"""
+
+ACTOR_PAIR_COUNTS_SQL = SANCTION_ROWS_CTE + """
+SELECT Actor1Name, Actor2Name, count(*) AS count FROM s
+WHERE Actor1Name IS NOT NULL AND Actor2Name IS NOT NULL AND Actor1Name <> Actor2Name
+GROUP BY Actor1Name, Actor2Name
+"""
+
+QUADCLASS_BY_YEAR_SQL = SANCTION_ROWS_CTE + """
+SELECT Year, QuadClass, count(*) AS count FROM s GROUP BY Year, QuadClass
+"""
+
+MEDIA_ATTENTION_BY_CODE_SQL = SANCTION_ROWS_CTE + """
+SELECT EventCode, avg(NumArticles) AS AvgArticles FROM s GROUP BY EventCode
+"""
+
+GOLDSTEIN_BY_COUNTRY_SQL = SANCTION_ROWS_CTE + """
+SELECT Actor1CountryCode, avg(GoldsteinScale) AS AvgGoldsteinScale FROM s GROUP BY Actor1CountryCode
+"""
+
+TOP_SANCTION_LOCATIONS_SQL = SANCTION_ROWS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, ActionGeo_CountryCode) AS INTEGER) AS rank,
+       ActionGeo_CountryCode, count(*) AS count
+FROM s WHERE ActionGeo_CountryCode IS NOT NULL GROUP BY ActionGeo_CountryCode
+ORDER BY count DESC, ActionGeo_CountryCode LIMIT 20
+"""
+
+MOST_SANCTIONED_COUNTRY_SQL = SANCTION_ROWS_CTE + """
+SELECT ActionGeo_CountryCode, count(*) AS count FROM s WHERE ActionGeo_CountryCode IS NOT NULL
+GROUP BY ActionGeo_CountryCode ORDER BY count DESC, ActionGeo_CountryCode LIMIT 1
+"""
+
+SANCTION_CODE_MIX_BY_TARGET_SQL = f"""
+SELECT Actor2CountryCode,
+  count(*) FILTER (WHERE EventCode = '1312') AS c1312, count(*) FILTER (WHERE EventCode = '132') AS c132,
+  count(*) FILTER (WHERE EventCode = '163') AS c163, count(*) FILTER (WHERE EventCode = '172') AS c172,
+  count(*) FILTER (WHERE EventCode = '1241') AS c1241, count(*) FILTER (WHERE EventCode = '1244') AS c1244,
+  count(*) AS total
+FROM coded_events WHERE EventCode IN {SANCTION_CODE_LIST} GROUP BY Actor2CountryCode
+"""
+
+SANCTION_DATASET_SHAPE_SQL = f"""
+SELECT count(*) AS num_rows, CAST(60 AS INTEGER) AS num_columns
+FROM coded_events WHERE EventCode IN {SANCTION_CODE_LIST}
+"""
+
+COUNTRY_SANCTION_PROFILE_SQL = f"""
+SELECT Actor2CountryCode, count(*) AS events,
+  count(*) FILTER (WHERE EventCode IN ('163', '172')) AS imposed,
+  count(*) FILTER (WHERE EventCode IN ('1312', '132')) AS threatened,
+  count(*) FILTER (WHERE EventCode IN ('1241', '1244')) AS refused,
+  count(DISTINCT Actor1CountryCode) AS source_countries,
+  avg({sql_double('AvgTone')}) AS mean_tone, avg({sql_double('GoldsteinScale')}) AS mean_goldstein,
+  min({sql_date('SQLDATE')}) AS first_date, max({sql_date('SQLDATE')}) AS last_date
+FROM coded_events WHERE EventCode IN {SANCTION_CODE_LIST} AND Actor2CountryCode IS NOT NULL
+GROUP BY Actor2CountryCode
+"""
+
+MONTHLY_SANCTION_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', d) AS DATE) AS month,
+  CASE WHEN EventCode IN ('1312', '132') THEN 'threaten' WHEN EventCode IN ('163', '172') THEN 'impose'
+       ELSE 'refuse' END AS action,
+  count(*) AS events, avg(tone) AS mean_tone
+FROM (SELECT *, {sql_date('SQLDATE')} AS d, {sql_double('AvgTone')} AS tone FROM coded_events
+      WHERE EventCode IN {SANCTION_CODE_LIST})
+WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+EVENT_LATENESS_BY_DAY_SQL = f"""
+SELECT DATEADDED, count(*) AS rows,
+  count(*) FILTER (WHERE lag = 0) AS same_day,
+  count(*) FILTER (WHERE lag BETWEEN 1 AND 7) AS within_week,
+  count(*) FILTER (WHERE lag > 7) AS older,
+  count(*) FILTER (WHERE lag < 0) AS future,
+  count(*) FILTER (WHERE d IS NULL) AS no_date
+FROM (SELECT DATEADDED, {sql_date('SQLDATE')} AS d,
+             date_diff('day', {sql_date('SQLDATE')}, {sql_date('DATEADDED')}) AS lag FROM coded_events)
+GROUP BY DATEADDED
+"""

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sanctionlens.operators.prepare import MODEL_ROW_COLUMNS
+from sanctionlens.operators.prepare import MODEL_ROW_COLUMNS, MODEL_ROWS_CTE
 from sanctionlens.operators.ranking import with_global_position
 
 SPLITS = ["train", "validation", "test"]
@@ -58,3 +58,36 @@ def holdout_remainder(split_rows: DataFrame) -> DataFrame:
     columns = MODEL_ROW_COLUMNS
     train = split_rows.filter(F.col("split") == "train").select(*columns)
     return split_rows.select(*columns).subtract(train)
+
+
+# ------------------------------------------------------------- reference SQL
+# The split stated with a global row_number, for checking in DuckDB.
+
+SPLIT_ROWS_CTE = MODEL_ROWS_CTE + """
+, r AS (
+  SELECT *, row_number() OVER (ORDER BY Date NULLS FIRST, GLOBALEVENTID, DATEADDED) AS rn,
+         count(*) OVER () AS n
+  FROM m
+), sp AS (
+  SELECT *, CASE WHEN rn <= floor(n * CAST(0.7 AS DOUBLE)) THEN 'train'
+                 WHEN rn <= floor(n * (CAST(0.7 AS DOUBLE) + CAST(0.15 AS DOUBLE))) THEN 'validation'
+                 ELSE 'test' END AS split
+  FROM r
+)
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = SPLIT_ROWS_CTE + "SELECT GLOBALEVENTID, DATEADDED, Date, split FROM sp"
+
+SPLIT_SIZES_SQL = SPLIT_ROWS_CTE + """
+SELECT p.split, CAST(count(sp.split) AS BIGINT) AS count
+FROM (VALUES ('train'), ('validation'), ('test')) p(split) LEFT JOIN sp ON sp.split = p.split
+GROUP BY p.split
+"""
+
+HOLDOUT_REMAINDER_SQL = SPLIT_ROWS_CTE + """
+SELECT GLOBALEVENTID, DATEADDED, Date, EventRootCode, QuadClass, NumMentions, NumSources, NumArticles,
+       AvgTone, EventCode, GoldsteinScale FROM sp
+EXCEPT
+SELECT GLOBALEVENTID, DATEADDED, Date, EventRootCode, QuadClass, NumMentions, NumSources, NumArticles,
+       AvgTone, EventCode, GoldsteinScale FROM sp WHERE split = 'train'
+"""
