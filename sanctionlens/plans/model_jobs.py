@@ -229,19 +229,15 @@ def train_goldstein_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     """
     rows = split_rows(spark, data_dir)
     linear = ml.fit_linear(_part(rows, "train"))
-    tuned_result = ml.tune_gbt(_part(rows, "validation"))
-    settings = tuned_result.best
+    # The candidate table is computed once per input folder and kept; the tuned
+    # model is the winner refitted on the whole validation part.
+    settings = best_settings(spark, data_dir, rows)
+    tuned = ml.fit_gbt(_part(rows, "validation"), settings["maxDepth"], settings["maxIter"], settings["stepSize"])
     final = refit_best(rows, settings)
     model_dir = artefact_dir(spark, data_dir, "goldstein-model")
     final.write().overwrite().save(model_dir)
-    records = [
-        (c["maxDepth"], c["maxIter"], float(c["stepSize"]), c["mean_cv_rmse"], c is settings)
-        for c in tuned_result.candidates
-    ]
-    target = artefact_dir(spark, data_dir, "tuning")
-    spark.createDataFrame(records, _CANDIDATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(target)
     report = []
-    for name, model in (("linear", linear), ("tuned", tuned_result.best_model), ("final", final)):
+    for name, model in (("linear", linear), ("tuned", tuned), ("final", final)):
         test = _test_report(model, rows)
         report.append((name, test["rmse"], test["MAPE"], test["mape_rows"]))
     schema = "model string, test_rmse double, test_mape double, mape_rows bigint"
