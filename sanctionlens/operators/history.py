@@ -3,14 +3,17 @@
 The natural plan, ``lag(...) OVER (PARTITION BY Actor2CountryCode ORDER BY ...)``,
 sends every event of one target to one task; a third of all rows have a null
 target, and a few countries dominate the rest.  Here the window is partitioned
-by (target, Date) instead, so no task holds more than one target's events of one
-day.  A small per-(target, day) summary, windowed per target, carries the last
-code of the previous day into each day as a marker row that sorts before the
-day's events, so ``lag`` across the day boundary needs no join.
+by (target, Date, id block) instead, where an id block is a range of 2^20
+consecutive event ids, so a window partition never holds more than one block of
+one target's events of one day, however hot the target or the day.  A small
+summary with one row per (target, Date, block), windowed per target, carries the
+last code of the preceding block into each block as a marker row that sorts
+before the block's events, so ``lag`` across block boundaries needs no join.
 
 Rows are ordered by Date (nulls first), GLOBALEVENTID, DATEADDED and then
 EventCode; rows equal in the first three are interchangeable, the code only
-makes the choice among them consistent.
+makes the choice among them consistent.  The block is a function of the id, so
+ordering by (Date, block, id) is ordering by (Date, id).
 """
 
 from __future__ import annotations
@@ -35,33 +38,40 @@ def sanction_history_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def with_sanction_history(rows: DataFrame) -> DataFrame:
+# Event ids per window block: 2^20 consecutive ids.
+ID_BLOCK_BITS = 20
+
+
+def with_sanction_history(rows: DataFrame, id_block_bits: int = ID_BLOCK_BITS) -> DataFrame:
     """Add ``PreviousSanction`` and ``HadPreviousSanction`` to sanction rows.
 
     ``rows`` must carry GLOBALEVENTID, DATEADDED, Actor2CountryCode, Date and a
     non-null EventCode; other columns pass through.
     """
+    blocked = rows.withColumn("_block", F.shiftright("GLOBALEVENTID", id_block_bits))
     order_key = F.struct("GLOBALEVENTID", "DATEADDED", "EventCode")
-    days = rows.groupBy(TARGET, "Date").agg(F.max_by("EventCode", order_key).alias("_last"))
-    per_target = Window.partitionBy(TARGET).orderBy(F.asc_nulls_first("Date"))
+    blocks = blocked.groupBy(TARGET, "Date", "_block").agg(
+        F.max_by("EventCode", order_key).alias("_last")
+    )
+    per_target = Window.partitionBy(TARGET).orderBy(F.asc_nulls_first("Date"), "_block")
     markers = (
-        days.select(TARGET, "Date", F.lag("_last").over(per_target).alias("EventCode"))
+        blocks.select(TARGET, "Date", "_block", F.lag("_last").over(per_target).alias("EventCode"))
         .filter(F.col("EventCode").isNotNull())
         .withColumn("_marker", F.lit(True))
     )
-    events = rows.withColumn("_marker", F.lit(False))
+    events = blocked.withColumn("_marker", F.lit(False))
     combined = events.unionByName(markers, allowMissingColumns=True)
-    per_day = Window.partitionBy(TARGET, "Date").orderBy(
+    per_block = Window.partitionBy(TARGET, "Date", "_block").orderBy(
         F.desc("_marker"), "GLOBALEVENTID", "DATEADDED", "EventCode"
     )
-    previous = F.lag("EventCode").over(per_day)
+    previous = F.lag("EventCode").over(per_block)
     flagged = combined.withColumns(
         {
             "PreviousSanction": previous,
             "HadPreviousSanction": F.when(previous.isNotNull(), 1).otherwise(0),
         }
     )
-    return flagged.filter(~F.col("_marker")).drop("_marker")
+    return flagged.filter(~F.col("_marker")).drop("_marker", "_block")
 
 
 def previous_sanction(events: DataFrame) -> DataFrame:

@@ -70,3 +70,17 @@ def test_global_position_equals_row_number(spark):
     assert sorted(map(tuple, got.select("k", "v", "pos").collect())) == sorted(
         map(tuple, expected.select("k", "v", "pos").collect())
     )
+
+
+def test_history_across_many_small_id_blocks(spark):
+    rng = random.Random(11)
+    rows = [
+        (rng.randrange(2000), 20240101, rng.choice([None, "USA"]), dt.date(2024, 1, 1) + dt.timedelta(days=rng.randrange(3)),
+         rng.choice(["163", "172", "1312"]))
+        for _ in range(1500)
+    ]
+    df = spark.createDataFrame(rows, "GLOBALEVENTID long, DATEADDED long, Actor2CountryCode string, Date date, EventCode string")
+    got = history.with_sanction_history(df, id_block_bits=3).select(
+        *history.HISTORY_COLUMNS, "PreviousSanction", "HadPreviousSanction"
+    )
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_force(rows)
