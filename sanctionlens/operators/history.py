@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sanctionlens.operators.prepare import parse_event_date, sanctions_by_code
 from sanctionlens.operators.ranking import with_global_position
 from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, sql_date
+from sanctionlens.schema import IMPOSE_CODES, REFUSE_CODES, THREATEN_CODES
 
 TARGET = "Actor2CountryCode"
 HISTORY_COLUMNS = ["GLOBALEVENTID", "DATEADDED", TARGET, "Date", "EventCode"]
@@ -126,3 +127,47 @@ SELECT row_number() OVER (ORDER BY Actor2CountryCode NULLS FIRST, Date NULLS FIR
          AS position, *
 FROM ({_HISTORY_SQL})
 """
+
+
+def sanction_escalations_by_target(events: DataFrame) -> DataFrame:
+    """Per named target country: sanction events and how often one kind followed another.
+
+    ``escalations`` counts impositions whose previous sanction against the same
+    target was a threat; ``repeat_impositions`` impositions after an imposition;
+    ``refusals_after_imposition`` refusals to ease after an imposition.  Built on
+    the block-partitioned history, so no target is gathered in one task.
+    """
+    flagged = with_sanction_history(sanction_history_rows(events)).filter(F.col(TARGET).isNotNull())
+    prev, code = F.col("PreviousSanction"), F.col("EventCode")
+    return flagged.groupBy(TARGET).agg(
+        F.count(F.lit(1)).alias("sanction_events"),
+        F.count_if(prev.isin(THREATEN_CODES) & code.isin(IMPOSE_CODES)).alias("escalations"),
+        F.count_if(prev.isin(IMPOSE_CODES) & code.isin(IMPOSE_CODES)).alias("repeat_impositions"),
+        F.count_if(prev.isin(IMPOSE_CODES) & code.isin(REFUSE_CODES)).alias("refusals_after_imposition"),
+    )
+
+
+def target_sanction_streaks(events: DataFrame) -> DataFrame:
+    """Per named target country: days with sanction events and the longest run of consecutive days.
+
+    Days are first reduced to distinct (target, Date) pairs, so each target's
+    window holds at most one row per calendar day.
+    """
+    days = (
+        sanction_history_rows(events)
+        .filter(F.col(TARGET).isNotNull() & F.col("Date").isNotNull())
+        .select(TARGET, "Date")
+        .distinct()
+    )
+    ordered = Window.partitionBy(TARGET).orderBy("Date")
+    islands = days.withColumn(
+        "_island", F.date_sub(F.col("Date"), F.row_number().over(ordered).cast("int"))
+    )
+    runs = islands.groupBy(TARGET, "_island").agg(
+        F.count(F.lit(1)).alias("length"), F.min("Date").alias("start"), F.max("Date").alias("end")
+    )
+    return runs.groupBy(TARGET).agg(
+        F.sum("length").alias("active_days"),
+        F.max("length").alias("longest_streak"),
+        F.min_by("start", F.struct(-F.col("length"), F.col("start"))).alias("longest_streak_start"),
+    )

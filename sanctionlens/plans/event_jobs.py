@@ -222,3 +222,11 @@ def had_previous_sanction_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sanction_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.sanction_timeline(read_events(spark, data_dir))
+
+
+def sanction_escalations_by_target_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.sanction_escalations_by_target(read_events(spark, data_dir))
+
+
+def target_sanction_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.target_sanction_streaks(read_events(spark, data_dir))

@@ -300,11 +300,11 @@ def score_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_scoring_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate requests; rejected ones are written to a quarantine folder."""
+    """Validate requests in one pass, stored by validity; ``valid=false`` is the quarantine."""
     parsed = requests.parse_scoring_requests(read_scoring_requests(spark, data_dir))
-    folder = new_run_dir(spark, "request-quarantine")
-    parsed.filter(~F.col("valid")).write.parquet(folder)
-    return parsed
+    folder = new_run_dir(spark, "parsed-requests")
+    parsed.write.partitionBy("valid").parquet(folder)
+    return spark.read.parquet(folder).select(*requests.REQUEST_COLUMNS)
 
 
 def score_request_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:

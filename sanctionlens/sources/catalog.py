@@ -87,7 +87,11 @@ def publish_event_table(events: DataFrame, codes: DataFrame, table: str, locatio
 def archive_event_rows(archives: DataFrame, codes: DataFrame, fail_on_unreadable: bool = True) -> DataFrame:
     """Typed, described event rows of export archives, with the archive's day and path."""
     lines = zip_entries(archives, EXPORT_MEMBER_SUFFIX, fail_on_unreadable)
-    lines = lines.filter(F.col("error").isNull())
+    return event_rows_from_lines(lines.filter(F.col("error").isNull()), codes)
+
+
+def event_rows_from_lines(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    """Typed, described event rows from unpacked export lines, with the archive day."""
     rows = apply_event_schema(lines, keep=["path"])
     # The archive day is a function of the path, so no join back to the listing.
     digits = F.regexp_extract(file_name(), EXPORT_ARCHIVE_PATTERN, 1)

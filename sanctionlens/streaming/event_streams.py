@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from sanctionlens.functions.parsing import parse_yyyymmdd
 from sanctionlens.learning.requests import score_requests, validate_requests
 from sanctionlens.operators.prepare import parse_event_date, sanctions_by_code, sanctions_by_description
 from sanctionlens.operators.history import HISTORY_COLUMNS, TARGET
+from sanctionlens.schema import EXPORT_MEMBER_SUFFIX
 from sanctionlens.sources import archives, catalog
 from sanctionlens.workspace import bounded_broadcast
 
@@ -229,11 +231,20 @@ def ingest_archives_stream(files: DataFrame, codes: DataFrame, checkpoint: str,
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.select("path", "length", "content")
-        rows = catalog.all_export_archive_rows(landed, codes).withColumn("batch_id", F.lit(batch_id))
-        with catalog.dynamic_partition_overwrite(batch.sparkSession):
-            rows.write.mode("overwrite").partitionBy("archive_date", "batch_id").parquet(f"{folder}/events")
-        bad = archives.unreadable_archives(archives.export_archives(landed))
-        bad.write.mode("overwrite").parquet(_batch_dir(f"{folder}/unreadable", batch_id))
+        landed = archives.export_archives(batch.select("path", "length", "content"))
+        # Each archive is unpacked once: lines and error rows are kept on disk
+        # for the two writes of this batch, then released.
+        entries = archives.zip_entries(landed, EXPORT_MEMBER_SUFFIX).persist(StorageLevel.DISK_ONLY)
+        try:
+            lines = entries.filter(F.col("error").isNull()).drop("error")
+            rows = catalog.event_rows_from_lines(lines, codes).withColumn("batch_id", F.lit(batch_id))
+            with catalog.dynamic_partition_overwrite(batch.sparkSession):
+                rows.select(*catalog.PUBLISHED_COLUMNS, "batch_id").write.mode("overwrite").partitionBy(
+                    "archive_date", "batch_id"
+                ).parquet(f"{folder}/events")
+            bad = entries.filter(F.col("error").isNotNull()).select("path", "error")
+            bad.write.mode("overwrite").parquet(_batch_dir(f"{folder}/unreadable", batch_id))
+        finally:
+            entries.unpersist()
 
     run_to_end(files, checkpoint, sink)

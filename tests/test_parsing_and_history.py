@@ -84,3 +84,41 @@ def test_history_across_many_small_id_blocks(spark):
         *history.HISTORY_COLUMNS, "PreviousSanction", "HadPreviousSanction"
     )
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_force(rows)
+
+
+def test_escalations_and_streaks_match_brute_force(spark):
+    from pyspark.sql import types as T
+
+    from sanctionlens.schema import EVENT_SCHEMA
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        target = rng.choice([None, "USA", "RUS"])
+        day = dt.date(2024, 3, 1) + dt.timedelta(days=rng.randrange(12))
+        code = rng.choice(["1312", "132", "163", "172", "1241", "1244", "010"])
+        rows.append((i, int(day.strftime("%Y%m%d")), target, code))
+    schema = T.StructType([f for f in EVENT_SCHEMA.fields if f.name in ("GLOBALEVENTID", "SQLDATE", "Actor2CountryCode", "EventCode")])
+    events = spark.createDataFrame(rows, schema).withColumn("DATEADDED", F.lit(20240320).cast("long"))
+
+    sanction = [r for r in rows if r[3] in ("1312", "132", "163", "172", "1241", "1244") and r[2] is not None]
+    expected_esc, expected_streak = {}, {}
+    for target in {r[2] for r in sanction}:
+        ordered = sorted((r for r in sanction if r[2] == target), key=lambda r: (r[1], r[0]))
+        pairs = list(zip(ordered, ordered[1:]))
+        esc = sum(1 for a, b in pairs if a[3] in ("1312", "132") and b[3] in ("163", "172"))
+        rep = sum(1 for a, b in pairs if a[3] in ("163", "172") and b[3] in ("163", "172"))
+        ref = sum(1 for a, b in pairs if a[3] in ("163", "172") and b[3] in ("1241", "1244"))
+        expected_esc[target] = (len(ordered), esc, rep, ref)
+        days = sorted({dt.datetime.strptime(str(r[1]), "%Y%m%d").date() for r in ordered})
+        best, run, start, best_start = 0, 0, None, None
+        for i, d in enumerate(days):
+            run = run + 1 if i and (d - days[i - 1]).days == 1 else 1
+            start = d if run == 1 else start
+            if run > best:
+                best, best_start = run, start
+        expected_streak[target] = (len(days), best, best_start)
+
+    esc = {r[0]: tuple(r[1:]) for r in history.sanction_escalations_by_target(events).collect()}
+    streaks = {r[0]: tuple(r[1:]) for r in history.target_sanction_streaks(events).collect()}
+    assert esc == expected_esc and streaks == expected_streak
