@@ -6,12 +6,13 @@ per run, and return what they stored read back from storage.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sanctionlens.schema import EVENT_COLUMNS
+from sanctionlens.schema import EVENT_COLUMNS, EXPORT_MEMBER_SUFFIX
 from sanctionlens.sources import archives, catalog, links
 from sanctionlens.sources.event_lines import apply_event_schema, read_inferred_events
 from sanctionlens.sources.tables import (
@@ -21,7 +22,9 @@ from sanctionlens.sources.tables import (
     read_index_pages,
     read_loaded_archives,
 )
-from sanctionlens.workspace import new_run_dir
+from sanctionlens.workspace import checkpointed, new_run_dir
+
+log = logging.getLogger(__name__)
 
 # The default ingest range: four landed days, both ends inclusive.
 DEFAULT_START = "2024-08-10"
@@ -63,8 +66,19 @@ def pending_archives_job(
     )
 
 
+def _unpacked_lines(spark: SparkSession, data_dir: str, member_suffix: str | None = None) -> DataFrame:
+    """Unpack the landed zip files once; write and log the unreadable ones; return the lines."""
+    files = archives.zip_files(read_archive_files(spark, data_dir))
+    entries = checkpointed(archives.zip_entries(files, member_suffix))
+    bad = entries.filter(F.col("error").isNotNull()).select("path", "error")
+    bad.write.parquet(new_run_dir(spark, "unreadable-archives"))
+    for row in bad.collect():
+        log.warning("unreadable archive %s: %s", row["path"], row["error"])
+    return entries.filter(F.col("error").isNull()).drop("error")
+
+
 def read_zipped_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archives.read_zipped_lines(read_archive_files(spark, data_dir))
+    return _unpacked_lines(spark, data_dir)
 
 
 def unreadable_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +86,7 @@ def unreadable_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_event_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = archives.read_zipped_lines(read_archive_files(spark, data_dir), member_suffix="export.CSV")
+    lines = _unpacked_lines(spark, data_dir, member_suffix=EXPORT_MEMBER_SUFFIX)
     return apply_event_schema(lines, keep=["path", "member"])
 
 
