@@ -50,12 +50,8 @@ def publish(df: DataFrame, table: str, partition_by: list[str], location: str |
     spark = df.sparkSession
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
-    # Range-cluster rows by partition value (then id) so each task writes one or
-    # two partitions' files instead of one file per partition; a day holding
-    # many rows is still split across tasks by the id range.
-    tie = ["GLOBALEVENTID"] if "GLOBALEVENTID" in df.columns else []
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df = df.repartitionByRange(shuffle_partitions, *partition_by, *tie)
+    # No shuffle before the write: event files arrive clustered by delivery day,
+    # so each task already holds few days and writes few partition files.
     if not spark.catalog.tableExists(table):
         writer = df.write.format("parquet").partitionBy(*partition_by)
         if location is not None:
