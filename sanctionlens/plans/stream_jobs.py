@@ -43,6 +43,7 @@ def stream_dedupe_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/events").select(*schema.names)
 
 
+
 def stream_previous_sanction_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-history")
     events = _stream(spark, data_dir, "coded_events", read_events(spark, data_dir).schema)

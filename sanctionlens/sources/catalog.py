@@ -188,10 +188,12 @@ def upsert_event_revisions(batch: DataFrame, folder: str, id_block: int = 1 << 2
     spark = batch.sparkSession
     columns = [c for c in batch.columns if c != "id_block"]
     incoming = batch.withColumn("id_block", F.floor(F.col("GLOBALEVENTID") / id_block).cast("bigint"))
+    # The touched blocks are few (one per 2^20 ids); listing them lets the read
+    # of the existing table skip every other block's files.
+    touched = [r[0] for r in incoming.select("id_block").distinct().collect()]
     try:
         existing = spark.read.parquet(folder)
-        touched = incoming.select("id_block").distinct()
-        current = existing.join(touched, on="id_block", how="left_semi")
+        current = existing.filter(F.col("id_block").isin(touched))
         combined = current.select(*columns, "id_block").unionByName(incoming.select(*columns, "id_block"))
     except Exception:
         existing = None

@@ -107,24 +107,29 @@ def first_delivery_per_id(rows: DataFrame) -> DataFrame:
     return best.select("_row.*")
 
 
-def dedupe_events_stream(events: DataFrame, checkpoint: str, folder: str) -> None:
+def dedupe_events_stream(events: DataFrame, checkpoint: str, folder: str, id_block_bits: int = 20) -> None:
     """Pass each event id on once, keeping its first delivery.
 
     The ids already passed on are the stream's state: the output folder,
-    partitioned by batch.  A batch keeps the first delivery of each id it holds
-    and drops ids an earlier batch passed on; a replayed batch overwrites its
-    own partition, so no id is ever emitted twice.
+    partitioned by batch and by id block (2^20 consecutive ids).  A batch keeps
+    the first delivery of each id it holds and drops ids an earlier batch passed
+    on, reading back only the id blocks the batch touches; a replayed batch
+    overwrites its own partition, so no id is ever emitted twice.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        best = first_delivery_per_id(batch)
+        best = first_delivery_per_id(batch).withColumn(
+            "id_block", F.shiftright("GLOBALEVENTID", id_block_bits)
+        )
+        touched = [r[0] for r in best.select("id_block").distinct().collect()]
         try:
-            seen = spark.read.parquet(folder).filter(F.col("batch_id") != batch_id).select("GLOBALEVENTID")
-            fresh = best.join(seen, on="GLOBALEVENTID", how="left_anti")
+            emitted = spark.read.parquet(folder)
+            seen = emitted.filter((F.col("batch_id") != batch_id) & F.col("id_block").isin(touched))
+            fresh = best.join(seen.select("GLOBALEVENTID"), on="GLOBALEVENTID", how="left_anti")
         except Exception:
             fresh = best
-        fresh.write.mode("overwrite").parquet(_batch_dir(folder, batch_id))
+        fresh.write.mode("overwrite").partitionBy("id_block").parquet(_batch_dir(folder, batch_id))
 
     run_to_end(events, checkpoint, sink)
 
