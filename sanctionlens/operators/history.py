@@ -89,15 +89,16 @@ def had_previous_sanction(events: DataFrame) -> DataFrame:
     )
 
 
-def sanction_timeline(events: DataFrame) -> DataFrame:
+def event_timeline(rows: DataFrame, by_target: bool = True) -> DataFrame:
+    """Rows numbered by ``position`` in (target,) Date, id, added order, nulls first."""
+    order = [F.asc_nulls_first(TARGET)] if by_target else []
+    order += [F.asc_nulls_first("Date"), F.asc("GLOBALEVENTID"), F.asc("DATEADDED")]
+    return with_global_position(rows, order, "position")
+
+
+def sanction_timeline(events: DataFrame, by_target: bool = True) -> DataFrame:
     """Sanction events numbered in (target, Date, id, added) order, nulls first."""
-    order = [
-        F.asc_nulls_first(TARGET),
-        F.asc_nulls_first("Date"),
-        F.asc("GLOBALEVENTID"),
-        F.asc("DATEADDED"),
-    ]
-    positioned = with_global_position(sanction_history_rows(events), order, "position")
+    positioned = event_timeline(sanction_history_rows(events), by_target)
     return positioned.select("position", *HISTORY_COLUMNS)
 
 

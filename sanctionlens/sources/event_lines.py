@@ -58,3 +58,40 @@ def read_inferred_events(spark: SparkSession, lines: DataFrame, folder: str) ->
     width = min(len(inferred.columns), len(EVENT_COLUMNS))
     renamed = inferred.select(*[F.col(f"_c{i}").alias(EVENT_COLUMNS[i]) for i in range(width)])
     return renamed
+
+
+def read_export_files(spark: SparkSession, folder: str, name_glob: str = "*export.CSV") -> DataFrame:
+    """Typed event rows from unpacked export files anywhere under ``folder``.
+
+    Files are read as plain lines (tabs only, quotes ordinary, CR at line end
+    removed) and typed like archive lines, so header lines added by repeated
+    loads are dropped wherever they occur.  Adds the source file as ``path``.
+    """
+    raw = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", name_glob)
+        .text(folder)
+        .select(F.regexp_replace("value", "\r$", "").alias("line"), F.col("_metadata.file_path").alias("path"))
+    )
+    lines = raw.withColumn("member", F.substring_index("path", "/", -1))
+    return apply_event_schema(lines, keep=["path"])
+
+
+def read_export_files_inferred(spark: SparkSession, folder: str, name_glob: str = "*export.CSV") -> DataFrame:
+    """Unpacked export files read with column types inferred from the data (an extra pass)."""
+    inferred = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", name_glob)
+        .csv(folder, sep="\t", quote="", header=False, inferSchema=True)
+    )
+    width = min(len(inferred.columns), len(EVENT_COLUMNS))
+    named = inferred.select(*[F.col(f"_c{i}").alias(EVENT_COLUMNS[i]) for i in range(width)])
+    return named.filter(F.col(EVENT_COLUMNS[0]).cast("string") != HEADER_FIRST_FIELD)
+
+
+def read_code_lookup_file(spark: SparkSession, path: str) -> DataFrame:
+    """The event-code lookup from its tab-separated text file with a header line.
+
+    Codes stay text, so leading zeros survive.
+    """
+    return spark.read.csv(path, sep="\t", header=True, schema="EventCode string, EventDescription string")

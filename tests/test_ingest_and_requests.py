@@ -128,3 +128,23 @@ def test_request_reasons(spark):
     got = {r["request_id"]: r for r in parse_scoring_requests(df).collect()}
     assert got[1]["valid"] and got[1]["NumSources"] == 1 and got[1]["GoldsteinScale"] == -8.0
     assert [got[i]["reason"] for i in (2, 3, 4, 5)] == ["EventCode", "NumMentions", "bad_json", "AvgTone"]
+
+
+def test_text_export_files_round_trip(spark, landed, tmp_path):
+    from sanctionlens.sources.event_lines import read_code_lookup_file, read_export_files
+
+    lines = archives.read_zipped_lines(landed, member_suffix="export.CSV")
+    expected = apply_event_schema(lines).collect()
+    for i, (path, member) in enumerate(lines.select("path", "member").distinct().collect()):
+        text = "\n".join(r["line"] for r in lines.filter((F.col("path") == path) & (F.col("member") == member))
+                         .orderBy("line_number").collect())
+        folder = tmp_path / f"day{i}" / "nested"
+        folder.mkdir(parents=True)
+        (folder / f"{i}.export.CSV").write_text(text + "\r\n" if text else "")
+    got = read_export_files(spark, str(tmp_path)).drop("path").collect()
+    key = lambda r: repr(tuple(r))
+    assert sorted(got, key=key) == sorted(expected, key=key)
+
+    lookup = tmp_path / "cameo.csv"
+    lookup.write_text("EventCode\tEventDescription\n085\tEase economic sanctions\n")
+    assert [tuple(r) for r in read_code_lookup_file(spark, str(lookup)).collect()] == [("085", "Ease economic sanctions")]
