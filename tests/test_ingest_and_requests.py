@@ -148,3 +148,31 @@ def test_text_export_files_round_trip(spark, landed, tmp_path):
     lookup = tmp_path / "cameo.csv"
     lookup.write_text("EventCode\tEventDescription\n085\tEase economic sanctions\n")
     assert [tuple(r) for r in read_code_lookup_file(spark, str(lookup)).collect()] == [("085", "Ease economic sanctions")]
+
+
+def test_republishing_replaces(spark, data_root):
+    from sanctionlens.sources.tables import read_code_table, read_events
+
+    small = f"{data_root}/sf0.001"
+    events, codes = read_events(spark, small), read_code_table(spark, small)
+    table = "gdelt.events_test_publish"
+    catalog.publish_event_table(events, codes, table, tempfile.mkdtemp(prefix="pub-") + "/t")
+    first = spark.table(table).count()
+    catalog.publish_event_table(events, codes, table)
+    assert spark.table(table).count() == first == catalog.typed_described_events(events, codes).count()
+
+
+def test_resume_after_a_stop_between_write_and_log(spark, landed):
+    codes = spark.createDataFrame(CODES, "EventCode string, EventDescription string")
+    folder = tempfile.mkdtemp(prefix="resume-stop-")
+    log = f"{folder}/log"
+    spark.createDataFrame([], "path string, file_name string, archive_date date, loaded_at timestamp, row_count long").write.parquet(log)
+    table = "gdelt.events_test_resume_stop"
+    # A first run stored one archive's rows and stopped before logging it.
+    one = archives.export_archives_in_range(landed, "2024-08-11", "2024-08-11")
+    rows = catalog.archive_event_rows(one, codes).withColumn("archive", catalog.archive_key())
+    catalog.publish(rows.select(*catalog.PUBLISHED_COLUMNS, "archive"), table, ["archive_date", "archive"], f"{folder}/t")
+    stored_once = spark.table(table).count()
+    catalog.resume_ingest(landed, spark.read.parquet(log), codes, "2024-08-10", "2024-08-13", table, log)
+    expected = catalog.archive_event_rows(archives.export_archives_in_range(landed, "2024-08-10", "2024-08-13"), codes)
+    assert spark.table(table).count() == expected.count() > stored_once
