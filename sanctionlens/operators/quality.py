@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sanctionlens.functions.parsing import parse_double, parse_yyyymmdd
 from sanctionlens.operators.prepare import LOOKUP_BROADCAST_ROWS
-from sanctionlens.workspace import bounded_broadcast
+from sanctionlens.workspace import bounded_broadcast, checked_size
 
 _DIGITS_TRIMMED = r"^\s*[+-]?[0-9]+\s*$"
 COUNT_COLUMNS = ["NumMentions", "NumSources", "NumArticles"]
@@ -51,11 +51,18 @@ def validate_event_rows(events: DataFrame) -> DataFrame:
     return quarantined.select("GLOBALEVENTID", "source_file", "reasons")
 
 
+# Largest set of repeated ids that is broadcast to pre-filter the events.
+REPEATED_ID_BROADCAST_ROWS = 5_000_000
+
+
 def repeated_event_report(events: DataFrame) -> DataFrame:
     """Event ids delivered more than once: rows, distinct versions, first and last add day.
 
-    The id-level counts are a cheap partial aggregation; only rows of repeated
-    ids go through the all-column distinct that counts versions.
+    Row counts and add days come from one aggregation per id.  Versions come
+    from an aggregation over all columns (exact copies, however many, combine
+    map-side before the shuffle) followed by a count per id.  When the set of
+    repeated ids passes a size check it is broadcast to keep only their rows
+    before that aggregation; beyond the check every row goes through it.
     """
     key = "GLOBALEVENTID"
     per_id = events.groupBy(key).agg(
@@ -64,9 +71,11 @@ def repeated_event_report(events: DataFrame) -> DataFrame:
         F.max("DATEADDED").alias("last_added"),
     )
     repeated = per_id.filter(F.col("rows") > 1)
+    ids, small = checked_size(repeated.select(key), REPEATED_ID_BROADCAST_ROWS)
+    candidates = events.join(F.broadcast(ids), on=key, how="left_semi") if small else events
     versions = (
-        events.join(repeated.select(key), on=key, how="left_semi")
-        .distinct()
+        candidates.groupBy(*events.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("versions"))
     )

@@ -119,10 +119,11 @@ def dedupe_events_stream(events: DataFrame, checkpoint: str, folder: str, id_blo
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        best = first_delivery_per_id(batch).withColumn(
-            "id_block", F.shiftright("GLOBALEVENTID", id_block_bits)
-        )
-        touched = [r[0] for r in best.select("id_block").distinct().collect()]
+        block = F.shiftright("GLOBALEVENTID", id_block_bits)
+        best = first_delivery_per_id(batch).withColumn("id_block", block)
+        # The touched blocks come from the batch's ids alone (a narrow scan), not
+        # from the per-id reduction, which then runs once, for the write.
+        touched = [r[0] for r in batch.select(block.alias("b")).distinct().collect()]
         try:
             emitted = spark.read.parquet(folder)
             seen = emitted.filter((F.col("batch_id") != batch_id) & F.col("id_block").isin(touched))

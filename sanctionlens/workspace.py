@@ -45,6 +45,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/sanctionlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def checked_size(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """``df`` cached, and whether it has at most ``max_rows`` rows."""
+    cached = df.cache()
+    return cached, cached.count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it is small.
 
@@ -52,10 +58,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     unmarked, so the join falls back to a shuffle join (with adaptive skew
     handling) instead of shipping an unbounded table to every task.
     """
-    cached = df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
+    cached, small = checked_size(df, max_rows)
+    return F.broadcast(cached) if small else cached
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
