@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sanctionlens.operators.multiplicity import COPIES, collapse_copies, expand_copies
 from sanctionlens.operators.prepare import parse_event_date, sanctions_by_code
 from sanctionlens.operators.ranking import with_global_position
 from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, sql_date
@@ -47,8 +48,33 @@ def with_sanction_history(rows: DataFrame, id_block_bits: int = ID_BLOCK_BITS) -
     """Add ``PreviousSanction`` and ``HadPreviousSanction`` to sanction rows.
 
     ``rows`` must carry GLOBALEVENTID, DATEADDED, Actor2CountryCode, Date and a
-    non-null EventCode; other columns pass through.
+    non-null EventCode; other columns pass through.  Identical rows are
+    collapsed to one row with a count before the window (so even a huge group
+    of copies is one row there) and expanded afterwards: the first copy takes
+    the computed values, the others follow it directly, so their previous code
+    is their own and their flag is 1.
     """
+    distinct = collapse_copies(rows)
+    flagged = _history_of_distinct_rows(distinct, id_block_bits)
+    first = F.struct(
+        F.lit(1).cast("long").alias(COPIES),
+        F.col("PreviousSanction").alias("PreviousSanction"),
+        F.col("HadPreviousSanction").alias("HadPreviousSanction"),
+    )
+    others = F.when(
+        F.col(COPIES) > 1,
+        F.struct(
+            (F.col(COPIES) - 1).alias(COPIES),
+            F.col("EventCode").alias("PreviousSanction"),
+            F.lit(1).alias("HadPreviousSanction"),
+        ),
+    )
+    passthrough = [c for c in rows.columns]
+    parts = flagged.select(*passthrough, F.inline(F.array_compact(F.array(first, others))))
+    return expand_copies(parts).select(*passthrough, "PreviousSanction", "HadPreviousSanction")
+
+
+def _history_of_distinct_rows(rows: DataFrame, id_block_bits: int) -> DataFrame:
     blocked = rows.withColumn("_block", F.shiftright("GLOBALEVENTID", id_block_bits))
     order_key = F.struct("GLOBALEVENTID", "DATEADDED", "EventCode")
     blocks = blocked.groupBy(TARGET, "Date", "_block").agg(

@@ -26,7 +26,11 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     arbitrary order.  The sorted rows are checkpointed once, so the positions
     stay fixed however often the result is read.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # A per-row tie-break lets the range partitioner split even a group of
+    # identical rows; rows equal in ``order`` are interchangeable anyway.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    sorted_rows = tied.orderBy(*order, F.asc("_tie")).drop("_tie")
+    sorted_rows = sorted_rows.withColumn("_mid", F.monotonically_increasing_id())
     stored = checkpointed(sorted_rows).withColumns(
         {
             "_part": F.shiftrightunsigned("_mid", _INDEX_BITS),

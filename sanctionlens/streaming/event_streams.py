@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,23 +145,25 @@ def first_keys(history: DataFrame) -> DataFrame:
 
 
 def flags_from_first_keys(history: DataFrame, firsts: DataFrame) -> DataFrame:
-    """HadPreviousSanction from per-target first keys: 0 for exactly one first row."""
+    """HadPreviousSanction from per-target first keys: 0 for exactly one first row.
+
+    ``history`` carries a unique, stable row id ``_rid``; among the rows equal
+    to their target's first key (copies of the first event), the one with the
+    least id gets 0.  The pick is an aggregation, so even a huge group of
+    copies is combined map-side.
+    """
     key = F.struct(F.col("Date").isNotNull().alias("dated"), "Date", "GLOBALEVENTID", "DATEADDED")
+    target_key = ["_tn", "_tk"]
     tagged = history.withColumns({"_tn": F.col(TARGET).isNull(), "_tk": F.coalesce(F.col(TARGET), F.lit(""))})
     firsts = firsts.select(
         F.col(TARGET).isNull().alias("_tn"), F.coalesce(F.col(TARGET), F.lit("")).alias("_tk"), "first_key"
     )
-    joined = tagged.join(bounded_broadcast(firsts), on=["_tn", "_tk"], how="left")
+    joined = tagged.join(bounded_broadcast(firsts), on=target_key, how="left")
     is_first = key == F.col("first_key")
-    candidates = joined.filter(is_first)
-    others = joined.filter(~is_first).withColumn("HadPreviousSanction", F.lit(1))
-    pick = candidates.withColumn(
-        "_n",
-        F.row_number().over(
-            Window.partitionBy("_tn", "_tk").orderBy("EventCode")
-        ),
-    ).withColumn("HadPreviousSanction", F.when(F.col("_n") == 1, 0).otherwise(1)).drop("_n")
-    return others.unionByName(pick).select(*HISTORY_COLUMNS, "HadPreviousSanction")
+    chosen = joined.filter(is_first).groupBy(*target_key).agg(F.min("_rid").alias("_chosen"))
+    picked = joined.join(bounded_broadcast(chosen), on=target_key, how="left")
+    flag = F.when(is_first & (F.col("_rid") == F.col("_chosen")), 0).otherwise(1)
+    return picked.select(*HISTORY_COLUMNS, flag.alias("HadPreviousSanction"))
 
 
 def previous_sanction_flags_stream(events: DataFrame, checkpoint: str, folder: str) -> None:
@@ -195,7 +197,11 @@ def previous_sanction_flags_stream(events: DataFrame, checkpoint: str, folder: s
 
 def current_previous_sanction_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The flags as of the latest processed batch."""
-    history = spark.read.parquet(f"{folder}/history").drop("batch_id")
+    stored = spark.read.parquet(f"{folder}/history")
+    # File and row position identify a stored row stably across reads.
+    history = stored.select(
+        *HISTORY_COLUMNS, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_rid")
+    )
     state = spark.read.parquet(f"{folder}/state")
     last = state.agg(F.max("batch_id")).first()[0]
     return flags_from_first_keys(history, state.filter(F.col("batch_id") == last).drop("batch_id"))

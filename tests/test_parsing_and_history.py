@@ -122,3 +122,27 @@ def test_escalations_and_streaks_match_brute_force(spark):
     esc = {r[0]: tuple(r[1:]) for r in history.sanction_escalations_by_target(events).collect()}
     streaks = {r[0]: tuple(r[1:]) for r in history.target_sanction_streaks(events).collect()}
     assert esc == expected_esc and streaks == expected_streak
+
+
+def test_history_with_a_huge_group_of_copies(spark):
+    from sanctionlens.operators import multiplicity
+
+    rows = [(1, 20240101, "USA", dt.date(2024, 1, 1), "163")] * 5000
+    rows += [(2, 20240101, "USA", dt.date(2024, 1, 1), "1312"), (0, 20240101, "USA", dt.date(2024, 1, 1), "172")]
+    df = spark.createDataFrame(rows, "GLOBALEVENTID long, DATEADDED long, Actor2CountryCode string, Date date, EventCode string")
+    original = multiplicity.CHUNK_ROWS
+    try:
+        multiplicity.CHUNK_ROWS = 300  # forces the chunked, spread expansion
+        got = history.with_sanction_history(df).select(*history.HISTORY_COLUMNS, "PreviousSanction", "HadPreviousSanction")
+        got_rows = sorted((tuple(r) for r in got.collect()), key=repr)
+    finally:
+        multiplicity.CHUNK_ROWS = original
+    assert got_rows == _brute_force(rows)
+
+
+def test_expand_copies_restores_counts(spark):
+    from sanctionlens.operators.multiplicity import collapse_copies, expand_copies
+
+    df = spark.createDataFrame([("a",)] * 1000 + [("b",)] * 3 + [(None,)] * 2, "k string")
+    back = expand_copies(collapse_copies(df), chunk_rows=64)
+    assert sorted(back.groupBy("k").count().collect(), key=repr) == sorted(df.groupBy("k").count().collect(), key=repr)
