@@ -52,12 +52,13 @@ def split_sizes(split_rows: DataFrame) -> DataFrame:
 def holdout_remainder(split_rows: DataFrame) -> DataFrame:
     """Distinct model rows equal to no train row (nulls compare equal).
 
-    ``subtract`` is EXCEPT DISTINCT: a null-safe anti-join on all columns plus
-    a distinct, both keyed by every column, so no key is hot.
+    Both sides are made distinct first (aggregations that combine copies
+    map-side), so the null-safe anti-join keyed by every column never sees a
+    group of copies.
     """
     columns = MODEL_ROW_COLUMNS
-    train = split_rows.filter(F.col("split") == "train").select(*columns)
-    return split_rows.select(*columns).subtract(train)
+    train = split_rows.filter(F.col("split") == "train").select(*columns).distinct()
+    return split_rows.select(*columns).distinct().subtract(train)
 
 
 # ------------------------------------------------------------- reference SQL
