@@ -99,6 +99,27 @@ def actor_pair_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def actor_pair_degrees(rows: DataFrame) -> DataFrame:
+    """Per named actor in the directed pair network: distinct partners and events each way.
+
+    Built from the pair counts (one row per directed pair), so each side is an
+    aggregation over pairs, and the two sides meet in a join keyed by actor.
+    """
+    pairs = actor_pair_counts(rows)
+    out_side = pairs.groupBy(F.col("Actor1Name").alias("actor")).agg(
+        F.count(F.lit(1)).alias("out_partners"), F.sum("count").alias("out_events")
+    )
+    in_side = pairs.groupBy(F.col("Actor2Name").alias("actor")).agg(
+        F.count(F.lit(1)).alias("in_partners"), F.sum("count").alias("in_events")
+    )
+    joined = out_side.join(in_side, on="actor", how="full")
+    return joined.select(
+        "actor",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("out_partners", "in_partners", "out_events", "in_events")],
+    )
+
+
 def quadclass_by_year(rows: DataFrame) -> DataFrame:
     """Long-form counts per (Year, QuadClass), nulls as groups; ordered by year."""
     return (
@@ -344,6 +365,19 @@ WHERE Actor1Name IS NOT NULL AND Actor2Name IS NOT NULL AND Actor1Name <> Actor2
 GROUP BY Actor1Name, Actor2Name
 """
 
+ACTOR_PAIR_DEGREES_SQL = SANCTION_ROWS_CTE + """
+, actor_pairs AS (
+  SELECT Actor1Name, Actor2Name, count(*) AS n FROM s
+  WHERE Actor1Name IS NOT NULL AND Actor2Name IS NOT NULL AND Actor1Name <> Actor2Name
+  GROUP BY Actor1Name, Actor2Name
+), o AS (SELECT Actor1Name AS actor, count(*) AS out_partners, sum(n) AS out_events FROM actor_pairs GROUP BY 1),
+i AS (SELECT Actor2Name AS actor, count(*) AS in_partners, sum(n) AS in_events FROM actor_pairs GROUP BY 1)
+SELECT coalesce(o.actor, i.actor) AS actor,
+  CAST(coalesce(out_partners, 0) AS BIGINT) AS out_partners, CAST(coalesce(in_partners, 0) AS BIGINT) AS in_partners,
+  CAST(coalesce(out_events, 0) AS BIGINT) AS out_events, CAST(coalesce(in_events, 0) AS BIGINT) AS in_events
+FROM o FULL OUTER JOIN i ON o.actor = i.actor
+"""
+
 QUADCLASS_BY_YEAR_SQL = SANCTION_ROWS_CTE + """
 SELECT Year, QuadClass, count(*) AS count FROM s GROUP BY Year, QuadClass
 """

@@ -130,6 +130,10 @@ def actor_pair_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.actor_pair_counts(_sanction_rows(spark, data_dir))
 
 
+def actor_pair_degrees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.actor_pair_degrees(_sanction_rows(spark, data_dir))
+
+
 def quadclass_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quadclass_by_year(_sanction_rows(spark, data_dir))
 

@@ -25,6 +25,7 @@ CASES = [
     (event_jobs.country_tone_by_year_job, reports.COUNTRY_TONE_BY_YEAR_SQL),
     (event_jobs.actor_pair_counts_job, reports.ACTOR_PAIR_COUNTS_SQL),
     (event_jobs.quadclass_by_year_job, reports.QUADCLASS_BY_YEAR_SQL),
+    (event_jobs.actor_pair_degrees_job, reports.ACTOR_PAIR_DEGREES_SQL),
     (event_jobs.media_attention_by_code_job, reports.MEDIA_ATTENTION_BY_CODE_SQL),
     (event_jobs.goldstein_by_country_job, reports.GOLDSTEIN_BY_COUNTRY_SQL),
     (event_jobs.top_sanction_locations_job, reports.TOP_SANCTION_LOCATIONS_SQL),
