@@ -22,7 +22,7 @@ from sanctionlens.sources.tables import (
     read_index_pages,
     read_loaded_archives,
 )
-from sanctionlens.workspace import checkpointed, new_run_dir
+from sanctionlens.workspace import checkpointed, new_run_dir, work_root
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,10 @@ DEFAULT_RELOAD_DAY = "2024-08-11"
 DATABASE = "gdelt"
 
 
-def _table_name(label: str) -> str:
+def _table_name(spark: SparkSession, label: str) -> str:
+    """A fresh table name in the events database, which lives under the work root."""
+    location = f"{work_root(spark)}/sanctionlens/warehouse/{DATABASE}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION '{location}'")
     return f"{DATABASE}.{label}_{uuid.uuid4().hex[:8]}"
 
 
@@ -113,7 +116,7 @@ def _published(spark: SparkSession, table: str) -> DataFrame:
 def ingest_archive_range_job(
     spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
-    table = _table_name("events")
+    table = _table_name(spark, "events")
     catalog.ingest_archive_range(
         read_archive_files(spark, data_dir),
         read_code_table(spark, data_dir),
@@ -127,7 +130,7 @@ def ingest_archive_range_job(
 
 def reload_archive_day_job(spark: SparkSession, data_dir: str, day: str = DEFAULT_RELOAD_DAY) -> DataFrame:
     """Load the default range, then rebuild one day; returns that day's rows."""
-    table = _table_name("events")
+    table = _table_name(spark, "events")
     files, codes = read_archive_files(spark, data_dir), read_code_table(spark, data_dir)
     catalog.ingest_archive_range(files, codes, DEFAULT_START, DEFAULT_END, table, new_run_dir(spark, "events-table"))
     catalog.reload_archive_day(files, codes, day, table)
@@ -141,7 +144,7 @@ def resume_ingest_job(
     run = new_run_dir(spark, "resume-ingest")
     log_folder = f"{run}/load-log"
     read_loaded_archives(spark, data_dir).write.parquet(log_folder)
-    table = _table_name("events_resumable")
+    table = _table_name(spark, "events_resumable")
     catalog.resume_ingest(
         read_archive_files(spark, data_dir),
         spark.read.parquet(log_folder),
@@ -156,7 +159,7 @@ def resume_ingest_job(
 
 
 def publish_event_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = _table_name("events")
+    table = _table_name(spark, "events")
     catalog.publish_event_table(
         read_events(spark, data_dir), read_code_table(spark, data_dir), table, new_run_dir(spark, "events-table")
     )
@@ -176,11 +179,11 @@ ORDER BY events DESC, ActionGeo_CountryCode
 
 def ask_events_sql_job(spark: SparkSession, data_dir: str, sql: str = MOST_AFFECTED_COUNTRY_SQL) -> DataFrame:
     """Publish the events and run a caller's SQL question over the table."""
-    table = _table_name("events")
+    table = _table_name(spark, "events")
     catalog.publish_event_table(
         read_events(spark, data_dir), read_code_table(spark, data_dir), table, new_run_dir(spark, "events-table")
     )
-    return catalog.query_events(spark, sql, {"events_table": table})
+    return catalog.query_events(spark, sql, {"events_table": table}, read_only=True)
 
 
 def upsert_event_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,6 +208,13 @@ def upsert_event_revisions(batch: DataFrame, folder: str, id_block: int = 1 << 2
         staged.write.mode("overwrite").partitionBy("id_block").parquet(folder)
 
 
-def query_events(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
-    """Run a caller's SQL over the published table (for trusted callers)."""
+def query_events(spark: SparkSession, sql: str, args: dict | None = None, read_only: bool = False) -> DataFrame:
+    """Run a caller's SQL over the published table, for trusted callers.
+
+    ``read_only`` wraps the text as a subquery, so statements that change
+    tables or the catalog are rejected; it guards against accidents, not
+    against hostile SQL (functions such as ``reflect`` still run).
+    """
+    if read_only:
+        return spark.sql(f"SELECT * FROM ({sql.strip().rstrip(';')}) AS answer", args or {})
     return spark.sql(sql, args or {})

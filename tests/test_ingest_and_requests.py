@@ -176,3 +176,12 @@ def test_resume_after_a_stop_between_write_and_log(spark, landed):
     catalog.resume_ingest(landed, spark.read.parquet(log), codes, "2024-08-10", "2024-08-13", table, log)
     expected = catalog.archive_event_rows(archives.export_archives_in_range(landed, "2024-08-10", "2024-08-13"), codes)
     assert spark.table(table).count() == expected.count() > stored_once
+
+
+def test_read_only_questions_reject_changes(spark):
+    spark.createDataFrame([(1, "US")], "id long, ActionGeo_CountryCode string").createOrReplaceTempView("answers_probe")
+    got = catalog.query_events(spark, "SELECT count(*) AS n FROM answers_probe;", read_only=True).first()["n"]
+    assert got == 1
+    with pytest.raises(Exception):
+        catalog.query_events(spark, "DROP VIEW answers_probe", read_only=True)
+    assert spark.catalog.tableExists("answers_probe")
