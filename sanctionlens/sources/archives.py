@@ -200,3 +200,19 @@ def gkg_raw_lines(files: DataFrame) -> DataFrame:
         }
     )
     return named.select("path", "kind", "archive_date", "member", "line_number", "fields")
+
+
+# ------------------------------------------------------------- reference SQL
+# Pending archives stated in SQL over archive_files and loaded_archives.
+
+PENDING_ARCHIVES_SQL = f"""
+SELECT path, file_name, archive_date, length FROM (
+  SELECT path, length,
+    regexp_extract(name, '{EXPORT_ARCHIVE_PATTERN}', 0) AS file_name,
+    CAST(try_strptime(regexp_extract(name, '{EXPORT_ARCHIVE_PATTERN}', 1), '%Y%m%d') AS DATE) AS archive_date
+  FROM (SELECT *, regexp_extract(path, '[^/]*$', 0) AS name FROM archive_files)
+  WHERE regexp_matches(name, '{EXPORT_ARCHIVE_PATTERN}')
+)
+WHERE archive_date BETWEEN DATE '2024-08-10' AND DATE '2024-08-13'
+  AND path NOT IN (SELECT path FROM loaded_archives)
+"""

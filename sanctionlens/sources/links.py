@@ -44,3 +44,28 @@ def parse_archive_names(links: DataFrame) -> DataFrame:
 def filter_archive_dates(archives: DataFrame, start: str, end: str) -> DataFrame:
     """Archives whose day lies in [start, end]; every link is tested on its own."""
     return archives.filter(F.col("archive_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+# ------------------------------------------------------------- reference SQL
+# The link scan stated in SQL over the table index_pages, for checking in DuckDB.
+
+_SQL_LINK_PATTERN = LINK_PATTERN.replace("'", "''")
+
+EXTRACT_LINKS_SQL = f"""
+SELECT page_url, href, regexp_extract(page_url, '^(.*/)', 1) || href AS url
+FROM (SELECT page_url, unnest(regexp_extract_all(html, '{_SQL_LINK_PATTERN}', 1)) AS href FROM index_pages)
+"""
+
+PARSE_ARCHIVE_NAMES_SQL = f"""
+SELECT page_url, href, url,
+  regexp_extract(href, '{ARCHIVE_NAME_PATTERN}', 0) AS file_name,
+  regexp_extract(href, '{ARCHIVE_NAME_PATTERN}', 2) AS kind,
+  CAST(try_strptime(regexp_extract(href, '{ARCHIVE_NAME_PATTERN}', 1), '%Y%m%d') AS DATE) AS archive_date
+FROM ({EXTRACT_LINKS_SQL})
+WHERE regexp_matches(href, '{ARCHIVE_NAME_PATTERN}')
+"""
+
+FILTER_ARCHIVE_DATES_SQL = f"""
+SELECT * FROM ({PARSE_ARCHIVE_NAMES_SQL})
+WHERE archive_date BETWEEN DATE '2024-08-10' AND DATE '2024-08-13'
+"""

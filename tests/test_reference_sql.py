@@ -3,7 +3,8 @@
 import pytest
 
 from sanctionlens.operators import history, metrics, prepare, quality, reports, split
-from sanctionlens.plans import event_jobs, model_jobs
+from sanctionlens.plans import event_jobs, ingest_jobs, model_jobs
+from sanctionlens.sources import archives, links
 from tests.helpers import as_multiset, duckdb_rows, spark_rows
 
 CASES = [
@@ -63,3 +64,21 @@ def test_repeated_report_without_broadcast_matches(spark, data_root, monkeypatch
     monkeypatch.setattr(quality, "REPEATED_ID_BROADCAST_ROWS", 0)
     got = as_multiset(spark_rows(event_jobs.repeated_event_report_job(spark, data_dir)))
     assert got == as_multiset(duckdb_rows(data_dir, quality.REPEATED_EVENT_REPORT_SQL))
+
+
+
+LANDING_CASES = [
+    (ingest_jobs.extract_links_job, links.EXTRACT_LINKS_SQL),
+    (ingest_jobs.parse_archive_names_job, links.PARSE_ARCHIVE_NAMES_SQL),
+    (ingest_jobs.filter_archive_dates_job, links.FILTER_ARCHIVE_DATES_SQL),
+    (ingest_jobs.pending_archives_job, archives.PENDING_ARCHIVES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LANDING_CASES, ids=[c[0].__name__ for c in LANDING_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landing_query_matches_reference_sql(spark, data_root, folder, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    got = as_multiset(spark_rows(job(spark, data_dir)))
+    expected = as_multiset(duckdb_rows(data_dir, sql, tables=("index_pages", "archive_files", "loaded_archives")))
+    assert got == expected
