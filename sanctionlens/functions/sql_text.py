@@ -32,6 +32,7 @@ WITH pairs AS (
   WHERE contains(EventDescription, 'sanction')
 ), s AS (
   SELECT e.GLOBALEVENTID, e.DATEADDED, e.Year, e.QuadClass, e.EventCode, e.Actor1Name, e.Actor2Name,
+         e.Actor2CountryCode, e.SQLDATE,
          e.Actor1CountryCode, e.ActionGeo_CountryCode, p.EventDescription,
          {sql_double('e.AvgTone')} AS AvgTone,
          {sql_double('e.GoldsteinScale')} AS GoldsteinScale,

@@ -198,3 +198,29 @@ def target_sanction_streaks(events: DataFrame) -> DataFrame:
         F.max("length").alias("longest_streak"),
         F.min_by("start", F.struct(-F.col("length"), F.col("start"))).alias("longest_streak_start"),
     )
+
+SANCTION_ESCALATIONS_BY_TARGET_SQL = f"""
+SELECT Actor2CountryCode, count(*) AS sanction_events,
+  count(*) FILTER (WHERE prev IN ('1312', '132') AND EventCode IN ('163', '172')) AS escalations,
+  count(*) FILTER (WHERE prev IN ('163', '172') AND EventCode IN ('163', '172')) AS repeat_impositions,
+  count(*) FILTER (WHERE prev IN ('163', '172') AND EventCode IN ('1241', '1244')) AS refusals_after_imposition
+FROM (SELECT *, lag(EventCode) OVER (PARTITION BY Actor2CountryCode
+                                     ORDER BY Date NULLS FIRST, GLOBALEVENTID, DATEADDED, EventCode) AS prev
+      FROM ({_HISTORY_SQL}))
+WHERE Actor2CountryCode IS NOT NULL GROUP BY Actor2CountryCode
+"""
+
+TARGET_SANCTION_STREAKS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT Actor2CountryCode, Date FROM ({_HISTORY_SQL})
+  WHERE Actor2CountryCode IS NOT NULL AND Date IS NOT NULL
+), runs AS (
+  SELECT Actor2CountryCode, count(*) AS length, min(Date) AS start
+  FROM (SELECT *, Date - CAST(row_number() OVER (PARTITION BY Actor2CountryCode ORDER BY Date) AS INTEGER) AS island
+        FROM d)
+  GROUP BY Actor2CountryCode, island
+)
+SELECT Actor2CountryCode, CAST(sum(length) AS BIGINT) AS active_days, max(length) AS longest_streak,
+  arg_min(start, (-length, start)) AS longest_streak_start
+FROM runs GROUP BY Actor2CountryCode
+"""

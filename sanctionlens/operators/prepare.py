@@ -239,3 +239,9 @@ WITH m AS (
     AND NumArticles IS NOT NULL AND AvgTone IS NOT NULL
 )
 """
+
+ENRICH_WITH_DESCRIPTIONS_SQL = """
+SELECT e.*, p.EventDescription
+FROM coded_events e LEFT JOIN (SELECT DISTINCT EventCode, EventDescription FROM cameo_codes) p
+  ON e.EventCode = p.EventCode
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanctionlens.functions.parsing import parse_double, parse_yyyymmdd
+from sanctionlens.functions.sql_text import sql_date, sql_double
 from sanctionlens.operators.prepare import LOOKUP_BROADCAST_ROWS
 from sanctionlens.workspace import bounded_broadcast, checked_size
 
@@ -115,3 +116,24 @@ FROM (SELECT GLOBALEVENTID, count(*) AS rows, min(DATEADDED) AS first_added, max
 JOIN (SELECT GLOBALEVENTID, count(*) AS versions FROM (SELECT DISTINCT * FROM coded_events)
       GROUP BY GLOBALEVENTID) v ON a.GLOBALEVENTID = v.GLOBALEVENTID
 """
+
+_DIGITS_SQL = r"'^\s*[+-]?[0-9]+\s*$'"
+
+VALIDATE_EVENT_ROWS_SQL = f"""
+SELECT GLOBALEVENTID, source_file, reasons FROM (
+  SELECT GLOBALEVENTID, source_file, list_sort(list_filter([
+    CASE WHEN {sql_date('SQLDATE')} IS NULL THEN 'bad_sqldate' END,
+    CASE WHEN EventCode IS NULL THEN 'null_event_code' END,
+    CASE WHEN EventRootCode IS NULL OR NOT regexp_matches(EventRootCode, {_DIGITS_SQL}) THEN 'bad_root_code' END,
+    CASE WHEN EventRootCode IS NOT NULL AND EventCode IS NOT NULL AND EventRootCode <> substr(EventCode, 1, 2)
+         THEN 'root_mismatch' END,
+    CASE WHEN (NumMentions IS NOT NULL AND NOT regexp_matches(NumMentions, {_DIGITS_SQL}))
+           OR (NumSources IS NOT NULL AND NOT regexp_matches(NumSources, {_DIGITS_SQL}))
+           OR (NumArticles IS NOT NULL AND NOT regexp_matches(NumArticles, {_DIGITS_SQL})) THEN 'bad_count' END,
+    CASE WHEN GoldsteinScale IS NOT NULL AND coalesce({sql_double('GoldsteinScale')} NOT BETWEEN -10 AND 10, true)
+         THEN 'bad_score' END,
+    CASE WHEN AvgTone IS NOT NULL AND {sql_double('AvgTone')} IS NULL THEN 'bad_tone' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM coded_events
+) WHERE len(reasons) > 0
+"""

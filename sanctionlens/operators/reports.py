@@ -449,3 +449,19 @@ FROM (SELECT DATEADDED, {sql_date('SQLDATE')} AS d,
              date_diff('day', {sql_date('SQLDATE')}, {sql_date('DATEADDED')}) AS lag FROM coded_events)
 GROUP BY DATEADDED
 """
+
+SANCTION_REPORT_SUITE_SQL = SANCTION_ROWS_CTE + """
+SELECT 'by_location' AS report, ActionGeo_CountryCode AS key1, NULL AS key2, CAST(count(*) AS DOUBLE) AS value
+  FROM s WHERE ActionGeo_CountryCode IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'by_year', CAST(Year AS VARCHAR), NULL, count(*) FROM s GROUP BY Year
+UNION ALL SELECT 'tone_by_country', Actor1CountryCode, NULL, avg(AvgTone) FROM s GROUP BY 2
+UNION ALL SELECT 'key_actors', Actor1Name, NULL, count(*) FROM s WHERE Actor1Name IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'rus_tone_by_year', CAST(Year AS VARCHAR), NULL, avg(AvgTone)
+  FROM s WHERE Actor1CountryCode = 'RUS' GROUP BY Year
+UNION ALL SELECT 'actor_pairs', Actor1Name, Actor2Name, count(*) FROM s
+  WHERE Actor1Name IS NOT NULL AND Actor2Name IS NOT NULL AND Actor1Name <> Actor2Name GROUP BY 2, 3
+UNION ALL SELECT 'quadclass_by_year', CAST(Year AS VARCHAR), CAST(QuadClass AS VARCHAR), count(*)
+  FROM s GROUP BY Year, QuadClass
+UNION ALL SELECT 'articles_by_code', EventCode, NULL, avg(NumArticles) FROM s GROUP BY 2
+UNION ALL SELECT 'goldstein_by_country', Actor1CountryCode, NULL, avg(GoldsteinScale) FROM s GROUP BY 2
+"""

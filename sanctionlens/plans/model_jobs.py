@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from sanctionlens.learning import model as ml
 from sanctionlens.learning import requests
+from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, sql_date, sql_double, sql_int
 from sanctionlens.operators import history, metrics, prepare, split
+from sanctionlens.operators.prepare import MODEL_ROWS_CTE
 from sanctionlens.schema import FEATURES, LABEL, SCORING_INPUTS
 from sanctionlens.sources.tables import read_events, read_scoring_requests
 from sanctionlens.workspace import new_run_dir, work_root
@@ -314,3 +316,45 @@ def score_request_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
         artefact_dir(spark, data_dir, "goldstein-model"),
         new_run_dir(spark, "scored-requests"),
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# Feature rows stated in SQL over coded_events, for checking in DuckDB.
+
+MODEL_FEATURE_TABLE_SQL = f"""
+WITH h AS (
+  SELECT *, {sql_date('SQLDATE')} AS Date FROM coded_events WHERE EventCode IN {SANCTION_CODE_LIST}
+), f AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY Actor2CountryCode
+                                         ORDER BY Date NULLS FIRST, GLOBALEVENTID, DATEADDED) = 1
+                 THEN 0 ELSE 1 END AS HadPreviousSanction
+  FROM h
+), t AS (
+  SELECT GLOBALEVENTID, DATEADDED, Date, Actor2CountryCode, EventCode, HadPreviousSanction,
+    {sql_int('EventRootCode')} AS EventRootCode, {sql_int('NumMentions')} AS NumMentions,
+    {sql_int('NumSources')} AS NumSources, {sql_int('NumArticles')} AS NumArticles,
+    {sql_double('AvgTone')} AS AvgTone, QuadClass, {sql_double('GoldsteinScale')} AS GoldsteinScale
+  FROM f WHERE Actor1CountryCode IS NOT NULL AND Actor2CountryCode IS NOT NULL
+)
+SELECT GLOBALEVENTID, DATEADDED, Date, Actor2CountryCode, EventCode, HadPreviousSanction, EventRootCode,
+  NumMentions, NumSources, NumArticles, AvgTone,
+  CASE WHEN EventCode IN ('163', '172') THEN 1 ELSE 0 END AS SanctionActionImpose,
+  CASE WHEN EventCode IN ('1312', '132') THEN 1 ELSE 0 END AS SanctionActionThreaten,
+  CAST(NumMentions AS BIGINT) + NumSources + NumArticles AS TotalMediaCoverage,
+  CASE WHEN QuadClass = 3 THEN 1 ELSE 0 END AS VerbalConflict,
+  CASE WHEN QuadClass = 4 THEN 1 ELSE 0 END AS MaterialConflict,
+  GoldsteinScale
+FROM t WHERE GoldsteinScale IS NOT NULL
+"""
+
+ASSEMBLE_FEATURES_SQL = MODEL_ROWS_CTE + """
+SELECT GLOBALEVENTID, DATEADDED, Date,
+  [CAST(EventRootCode AS DOUBLE), NumMentions, NumSources, NumArticles, AvgTone,
+   CASE WHEN EventCode IN ('163', '172') THEN 1 ELSE 0 END,
+   CASE WHEN EventCode IN ('1312', '132') THEN 1 ELSE 0 END,
+   CAST(NumMentions AS BIGINT) + NumSources + NumArticles,
+   CASE WHEN QuadClass = 3 THEN 1 ELSE 0 END,
+   CASE WHEN QuadClass = 4 THEN 1 ELSE 0 END]::DOUBLE[] AS features,
+  GoldsteinScale
+FROM m
+"""

@@ -26,6 +26,7 @@ from sanctionlens.sources.archives import (
 )
 from sanctionlens.sources.event_lines import apply_event_schema
 from sanctionlens.functions.parsing import parse_yyyymmdd
+from sanctionlens.functions.sql_text import sql_double, sql_int
 
 PUBLISHED_COLUMNS = EVENT_COLUMNS + ["EventDescription", "archive_date"]
 
@@ -218,3 +219,37 @@ def query_events(spark: SparkSession, sql: str, args: dict | None = None, read_o
     if read_only:
         return spark.sql(f"SELECT * FROM ({sql.strip().rstrip(';')}) AS answer", args or {})
     return spark.sql(sql, args or {})
+
+
+# ------------------------------------------------------------- reference SQL
+
+
+def _typed_event_columns_sql() -> str:
+    parsed = {name: sql_int(name) for name in ("NumMentions", "NumSources", "NumArticles", "EventRootCode")}
+    parsed.update({name: sql_double(name) for name in ("GoldsteinScale", "AvgTone")})
+    return ", ".join(f"{parsed[c]} AS {c}" if c in parsed else f"e.{c}" for c in EVENT_COLUMNS)
+
+
+PUBLISH_EVENT_TABLE_SQL = f"""
+SELECT {_typed_event_columns_sql()}, p.EventDescription,
+  CAST(try_strptime(substr(e.source_file, 1, 8), '%Y%m%d') AS DATE) AS archive_date
+FROM coded_events e LEFT JOIN (SELECT DISTINCT EventCode, EventDescription FROM cameo_codes) p
+  ON e.EventCode = p.EventCode
+"""
+
+
+def _latest_row_sql(direction: str) -> str:
+    keys = ", ".join(f"CAST({c} AS VARCHAR) {direction} NULLS {'LAST' if direction == 'DESC' else 'FIRST'}"
+                     for c in EVENT_COLUMNS + ["source_file"])
+    return f"""
+SELECT {', '.join(EVENT_COLUMNS + ['source_file'])} FROM (
+  SELECT *, row_number() OVER (PARTITION BY GLOBALEVENTID ORDER BY DATEADDED {direction}, {keys}) AS rn
+  FROM coded_events
+) WHERE rn = 1
+"""
+
+
+# Latest revision per id (greatest DATEADDED, then last as text with nulls first).
+UPSERT_EVENT_REVISIONS_SQL = _latest_row_sql("DESC")
+# First delivery per id (least DATEADDED, then first as text with nulls first).
+FIRST_DELIVERY_PER_ID_SQL = _latest_row_sql("ASC")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sanctionlens.functions.parsing import parse_yyyymmdd
+from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, sql_date
 from sanctionlens.learning.requests import score_requests, validate_requests
 from sanctionlens.operators.prepare import parse_event_date, sanctions_by_code, sanctions_by_description
 from sanctionlens.operators.history import HISTORY_COLUMNS, TARGET
@@ -260,3 +261,15 @@ def ingest_archives_stream(files: DataFrame, codes: DataFrame, checkpoint: str,
             entries.unpersist()
 
     run_to_end(files, checkpoint, sink)
+
+
+# ------------------------------------------------------------- reference SQL
+# The final answer of the daily counts stream, stated in SQL over coded_events.
+
+DAILY_SANCTION_COUNTS_SQL = f"""
+SELECT Date, EventCode, count(*) AS count FROM (
+  SELECT {sql_date('SQLDATE')} AS Date, {sql_date('DATEADDED')} AS arrival, EventCode
+  FROM coded_events WHERE EventCode IN {SANCTION_CODE_LIST}
+) WHERE Date IS NOT NULL AND Date >= arrival - INTERVAL 7 DAY
+GROUP BY Date, EventCode
+"""

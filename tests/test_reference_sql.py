@@ -3,8 +3,9 @@
 import pytest
 
 from sanctionlens.operators import history, metrics, prepare, quality, reports, split
-from sanctionlens.plans import event_jobs, ingest_jobs, model_jobs
-from sanctionlens.sources import archives, links
+from sanctionlens.plans import event_jobs, ingest_jobs, model_jobs, stream_jobs
+from sanctionlens.sources import archives, catalog, links
+from sanctionlens.streaming import event_streams
 from tests.helpers import as_multiset, duckdb_rows, spark_rows
 
 CASES = [
@@ -47,6 +48,19 @@ CASES = [
     (model_jobs.absolute_percentage_errors_job, metrics.ABSOLUTE_PERCENTAGE_ERRORS_SQL),
     (model_jobs.mean_predictor_rmse_job, metrics.MEAN_PREDICTOR_RMSE_SQL),
     (model_jobs.mean_predictor_mape_job, metrics.MEAN_PREDICTOR_MAPE_SQL),
+    (event_jobs.validate_event_rows_job, quality.VALIDATE_EVENT_ROWS_SQL),
+    (event_jobs.enrich_with_descriptions_job, prepare.ENRICH_WITH_DESCRIPTIONS_SQL),
+    (event_jobs.sanction_report_suite_job, reports.SANCTION_REPORT_SUITE_SQL),
+    (event_jobs.sanction_escalations_by_target_job, history.SANCTION_ESCALATIONS_BY_TARGET_SQL),
+    (event_jobs.target_sanction_streaks_job, history.TARGET_SANCTION_STREAKS_SQL),
+    (model_jobs.model_feature_table_job, model_jobs.MODEL_FEATURE_TABLE_SQL),
+    (model_jobs.assemble_features_job, model_jobs.ASSEMBLE_FEATURES_SQL),
+    (ingest_jobs.publish_event_table_job, catalog.PUBLISH_EVENT_TABLE_SQL),
+    (ingest_jobs.upsert_event_revisions_job, catalog.UPSERT_EVENT_REVISIONS_SQL),
+    (stream_jobs.stream_dedupe_events_job, catalog.FIRST_DELIVERY_PER_ID_SQL),
+    (stream_jobs.stream_sanctions_by_location_job, reports.SANCTIONS_BY_LOCATION_SQL),
+    (stream_jobs.stream_previous_sanction_flags_job, history.HAD_PREVIOUS_SANCTION_SQL),
+    (stream_jobs.stream_daily_sanction_counts_job, event_streams.DAILY_SANCTION_COUNTS_SQL),
 ]
 
 
