@@ -306,7 +306,8 @@ def parse_scoring_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = requests.parse_scoring_requests(read_scoring_requests(spark, data_dir))
     folder = new_run_dir(spark, "parsed-requests")
     parsed.write.partitionBy("valid").parquet(folder)
-    return spark.read.parquet(folder).select(*requests.REQUEST_COLUMNS)
+    stored = spark.read.parquet(folder).withColumn("valid", F.col("valid").cast("boolean"))
+    return stored.select(*requests.REQUEST_COLUMNS)
 
 
 def score_request_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:

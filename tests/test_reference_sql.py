@@ -96,3 +96,13 @@ def test_landing_query_matches_reference_sql(spark, data_root, folder, job, sql)
     got = as_multiset(spark_rows(job(spark, data_dir)))
     expected = as_multiset(duckdb_rows(data_dir, sql, tables=("index_pages", "archive_files", "loaded_archives")))
     assert got == expected
+
+
+def test_request_parsing_matches_reference_sql(spark, data_root):
+    from sanctionlens.learning import requests
+
+    for folder in ("sf0.01", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        got = as_multiset(spark_rows(model_jobs.parse_scoring_requests_job(spark, data_dir)))
+        expected = as_multiset(duckdb_rows(data_dir, requests.PARSE_SCORING_REQUESTS_SQL, tables=("scoring_requests",)))
+        assert got == expected
