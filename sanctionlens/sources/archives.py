@@ -37,8 +37,16 @@ def file_name(path_col: str = "path") -> F.Column:
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    """Range-partition landed files by path, about one file per task."""
+    """Landed files spread over tasks, about one file per task.
+
+    A listing that already has a partition per file or more (a ``binaryFile``
+    listing, a table of many row groups) is used as it is; only a listing packed
+    into fewer partitions is range-partitioned by path, which moves the file
+    bytes once.
+    """
     n = max(1, files.select("path").count())
+    if files.rdd.getNumPartitions() >= n:
+        return files
     return files.repartitionByRange(n, "path")
 
 

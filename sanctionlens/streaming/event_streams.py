@@ -39,7 +39,7 @@ def file_stream(
     folder: str,
     schema: T.StructType,
     name_glob: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = 64,
 ) -> DataFrame:
     """A stream of the rows of Parquet files as they land in ``folder``.
 
