@@ -50,3 +50,10 @@ def test_tuning_scores_every_candidate(spark, sf001):
     result = ml.tune_gbt(_part(rows, "validation"), grid=grid)
     assert len(result.candidates) == 2
     assert result.best["mean_cv_rmse"] == min(c["mean_cv_rmse"] for c in result.candidates)
+
+
+def test_large_training_sets_checkpoint_tree_state():
+    assert ml.checkpoint_interval(10_000) == -1
+    assert ml.checkpoint_interval(50_000_000) == 10
+    regressor = ml.gbt_regressor(5, 20, 0.1, interval=ml.checkpoint_interval(50_000_000))
+    assert regressor.getCheckpointInterval() == 10 and regressor.getCacheNodeIds()
