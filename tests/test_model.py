@@ -52,7 +52,7 @@ def test_tuning_scores_every_candidate(spark, sf001):
     assert result.best["mean_cv_rmse"] == min(c["mean_cv_rmse"] for c in result.candidates)
 
 
-def test_large_training_sets_checkpoint_tree_state():
+def test_large_training_sets_checkpoint_tree_state(spark):
     assert ml.checkpoint_interval(10_000) == -1
     assert ml.checkpoint_interval(50_000_000) == 10
     regressor = ml.gbt_regressor(5, 20, 0.1, interval=ml.checkpoint_interval(50_000_000))
