@@ -124,9 +124,28 @@ def _zip_inventory_udtf(member_suffix: str, header_word: str, field_count: int):
 
 
 def zip_entries(files: DataFrame, member_suffix: str | None = None, fail_on_unreadable: bool = False) -> DataFrame:
-    """Lines of the members of landed files, plus an error row per unreadable file."""
+    """Lines of the members of landed files, plus an error row per unreadable file.
+
+    Unpacking one archive is one task.  When the listing's lengths show one
+    archive holding an outsized share of all bytes, the unpacked lines are
+    spread round-robin over the cluster, so their typing, joins and writes do
+    not stay in that one task.
+    """
     spread = _spread(files.select("path", "content"))
-    return _zip_lines_udtf(member_suffix, fail_on_unreadable)(spread.asTable())
+    entries = _zip_lines_udtf(member_suffix, fail_on_unreadable)(spread.asTable())
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if _has_hot_archive(files, parallelism):
+        entries = entries.repartition(parallelism)
+    return entries
+
+
+def _has_hot_archive(files: DataFrame, parallelism: int) -> bool:
+    """Whether one file holds more than twice its fair share of the listing's bytes."""
+    stats = files.agg(F.max("length").alias("largest"), F.sum("length").alias("total"), F.count(F.lit(1)).alias("n")).first()
+    if not stats["n"] or stats["n"] < 2 or not stats["total"]:
+        return False
+    fair_share = stats["total"] / min(stats["n"], parallelism)
+    return stats["largest"] > 2 * fair_share
 
 
 def zip_files(files: DataFrame) -> DataFrame:

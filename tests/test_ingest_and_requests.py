@@ -185,3 +185,13 @@ def test_read_only_questions_reject_changes(spark):
     with pytest.raises(Exception):
         catalog.query_events(spark, "DROP VIEW answers_probe", read_only=True)
     assert spark.catalog.tableExists("answers_probe")
+
+
+def test_hot_archive_lines_are_spread(spark):
+    big = _zip({"20240810.export.CSV": "\n".join(_line(i) for i in range(3000))})
+    small = _zip({"20240811.export.CSV": _line(9)})
+    files = _files(spark, [("/l/a/20240810.export.CSV.zip", big), ("/l/b/20240811.export.CSV.zip", small),
+                           ("/l/c/20240812.export.CSV.zip", small)])
+    entries = archives.zip_entries(files, "export.CSV")
+    assert "RoundRobinPartitioning" in entries._jdf.queryExecution().executedPlan().toString()
+    assert entries.filter(F.col("error").isNull()).count() == 3002
