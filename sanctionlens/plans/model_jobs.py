@@ -157,12 +157,19 @@ def _mean_rmse(rows: DataFrame) -> float:
 
 
 def _fit_report(spark: SparkSession, rows: DataFrame, name: str, model: PipelineModel) -> DataFrame:
-    sizes = {r["split"]: r["count"] for r in split.split_sizes(rows).collect()}
-    test = _test_report(model, rows)
-    return spark.createDataFrame(
-        [(name, sizes["train"], sizes["test"], test["rmse"], _mean_rmse(rows))],
-        "model string, train_rows bigint, test_rows bigint, test_rmse double, mean_rmse double",
+    """Part sizes, the model's test RMSE and the train-mean test RMSE from one aggregation."""
+    mean = metrics.train_mean(rows)
+    scored = model.transform(rows.drop(*DERIVED_FEATURES)).withColumn("_mean", F.lit(mean).cast("double"))
+    is_test = F.col("split") == "test"
+    error = F.when(is_test, F.pow(F.col(LABEL) - F.col("prediction"), 2))
+    mean_error = F.when(is_test, F.pow(F.col(LABEL) - F.col("_mean"), 2))
+    summary = scored.agg(
+        F.count_if(F.col("split") == "train").alias("train_rows"),
+        F.count_if(is_test).alias("test_rows"),
+        F.sqrt(F.avg(error)).alias("test_rmse"),
+        F.sqrt(F.avg(mean_error)).alias("mean_rmse"),
     )
+    return summary.select(F.lit(name).alias("model"), "train_rows", "test_rows", "test_rmse", "mean_rmse")
 
 
 def fit_linear_baseline_job(spark: SparkSession, data_dir: str) -> DataFrame:
