@@ -57,3 +57,14 @@ def test_large_training_sets_checkpoint_tree_state(spark):
     assert ml.checkpoint_interval(50_000_000) == 10
     regressor = ml.gbt_regressor(5, 20, 0.1, interval=ml.checkpoint_interval(50_000_000))
     assert regressor.getCheckpointInterval() == 10 and regressor.getCacheNodeIds()
+
+
+def test_split_is_unchanged_by_repartitioning(spark, sf001):
+    from sanctionlens.operators import prepare
+    from sanctionlens.sources.tables import read_events
+
+    model_rows = prepare.model_rows(read_events(spark, sf001))
+    columns = ["GLOBALEVENTID", "DATEADDED", "Date", "split"]
+    first = split.chronological_split(model_rows).select(*columns).collect()
+    second = split.chronological_split(model_rows.repartition(7, "EventCode")).select(*columns).collect()
+    assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)

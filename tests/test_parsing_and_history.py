@@ -146,3 +146,15 @@ def test_expand_copies_restores_counts(spark):
     df = spark.createDataFrame([("a",)] * 1000 + [("b",)] * 3 + [(None,)] * 2, "k string")
     back = expand_copies(collapse_copies(df), chunk_rows=64)
     assert sorted(back.groupBy("k").count().collect(), key=repr) == sorted(df.groupBy("k").count().collect(), key=repr)
+
+
+def test_rule_split_keeps_every_row_once(spark, odd):
+    from sanctionlens.operators import quality
+    from sanctionlens.sources.tables import read_events
+
+    events = read_events(spark, odd)
+    passed, quarantined = quality.split_by_rules(events)
+    assert passed.count() + quarantined.count() == events.count()
+    assert passed.columns == events.columns
+    assert quarantined.filter(F.size("reasons") == 0).count() == 0
+    assert events.exceptAll(passed.unionByName(quarantined.drop("reasons"))).count() == 0
