@@ -187,10 +187,7 @@ def ask_events_sql_job(spark: SparkSession, data_dir: str, sql: str = MOST_AFFEC
 
 
 def upsert_event_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the event deliveries in two batches; returns the keyed table."""
+    """Merge the event deliveries into a table keyed by event id; returns the table."""
     folder = new_run_dir(spark, "event-revisions")
-    events = read_events(spark, data_dir)
-    half = F.pmod(F.xxhash64("source_file"), F.lit(2))
-    for part in (1, 0):
-        catalog.upsert_event_revisions(events.filter(half == part), folder)
+    catalog.upsert_event_revisions(read_events(spark, data_dir), folder)
     return spark.read.parquet(folder).select(*EVENT_COLUMNS, "source_file")
