@@ -30,8 +30,9 @@ from sanctionlens.workspace import bounded_broadcast
 
 # How late a sanction event may arrive, in days after it happened, and still be counted.
 LATENESS_DAYS = 7
-# How late a scoring request may arrive; retries come within minutes.
-REQUEST_DELAY = "6 hours"
+# How late a scoring request may arrive: requests come up to six hours out of
+# order (retries within minutes); one hour of slack keeps boundary rows.
+REQUEST_DELAY = "7 hours"
 
 
 def file_stream(
