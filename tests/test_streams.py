@@ -57,3 +57,23 @@ def test_dedupe_keeps_first_delivery_once(spark, sf001):
     # A restart on the same checkpoint emits nothing new.
     streams.dedupe_events_stream(_stream(spark, folder, events.schema), f"{run}/c", f"{run}/out")
     assert spark.read.parquet(f"{run}/out").count() == out.count()
+
+
+def test_request_stream_scores_each_request_once(spark, sf001):
+    from sanctionlens.learning import model as ml
+    from sanctionlens.learning import requests as req
+    from sanctionlens.plans.model_jobs import DERIVED_FEATURES, split_rows
+
+    rows = split_rows(spark, sf001)
+    model = ml.fit_linear(rows.filter("split = 'train'").drop(*DERIVED_FEATURES))
+    table = spark.read.parquet(f"{sf001}/scoring_requests.parquet")
+    folder = tempfile.mkdtemp(prefix="requests-")
+    cut = F.when(F.col("received_at") < "2024-01-01", 0).when(F.col("received_at") < "2024-05-01", 1).otherwise(2)
+    for i in range(3):
+        table.filter(cut == i).coalesce(1).write.parquet(f"{folder}/part-{i}")
+    run = tempfile.mkdtemp(prefix="request-stream-")
+    streams.score_requests_stream(_stream(spark, folder, table.schema), model, f"{run}/c", f"{run}/sink")
+    got = spark.read.parquet(f"{run}/sink/scored").unionByName(spark.read.parquet(f"{run}/sink/quarantine")).drop("batch_id")
+    assert got.count() == got.select("request_id").distinct().count() == table.select("request_id").distinct().count()
+    expected = req.score_requests(req.parse_scoring_requests(table), model)
+    assert as_multiset(spark_rows(got)) == as_multiset(spark_rows(expected.select(*got.columns)))
