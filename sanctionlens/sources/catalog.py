@@ -205,8 +205,8 @@ def upsert_event_revisions(batch: DataFrame, folder: str, id_block: int = 1 << 2
     )
     merged = latest.select("_row.*", "id_block")
     staged = merged.checkpoint(eager=True) if existing is not None else merged
-    with dynamic_partition_overwrite(spark):
-        staged.write.mode("overwrite").partitionBy("id_block").parquet(folder)
+    # Only the touched id blocks are replaced.
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(folder)
 
 
 def query_events(spark: SparkSession, sql: str, args: dict | None = None, read_only: bool = False) -> DataFrame:

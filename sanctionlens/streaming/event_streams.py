@@ -252,10 +252,10 @@ def ingest_archives_stream(files: DataFrame, codes: DataFrame, checkpoint: str,
         try:
             lines = entries.filter(F.col("error").isNull()).drop("error")
             rows = catalog.event_rows_from_lines(lines, codes).withColumn("batch_id", F.lit(batch_id))
-            with catalog.dynamic_partition_overwrite(batch.sparkSession):
-                rows.select(*catalog.PUBLISHED_COLUMNS, "batch_id").write.mode("overwrite").partitionBy(
-                    "archive_date", "batch_id"
-                ).parquet(f"{folder}/events")
+            # Only this batch's (archive_date, batch_id) partitions are replaced.
+            rows.select(*catalog.PUBLISHED_COLUMNS, "batch_id").write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).partitionBy("archive_date", "batch_id").parquet(f"{folder}/events")
             bad = entries.filter(F.col("error").isNotNull()).select("path", "error")
             bad.write.mode("overwrite").parquet(_batch_dir(f"{folder}/unreadable", batch_id))
         finally:

@@ -77,3 +77,22 @@ def test_request_stream_scores_each_request_once(spark, sf001):
     assert got.count() == got.select("request_id").distinct().count() == table.select("request_id").distinct().count()
     expected = req.score_requests(req.parse_scoring_requests(table), model)
     assert as_multiset(spark_rows(got)) == as_multiset(spark_rows(expected.select(*got.columns)))
+
+
+def test_archive_stream_loads_each_line_once(spark, sf001):
+    from sanctionlens.sources import catalog
+
+    files = spark.read.parquet(f"{sf001}/archive_files.parquet")
+    codes = spark.read.parquet(f"{sf001}/cameo_codes.parquet")
+    folder = tempfile.mkdtemp(prefix="archives-")
+    part = F.pmod(F.xxhash64("path"), F.lit(3))
+    for i in range(3):
+        files.filter(part == i).coalesce(1).write.parquet(f"{folder}/part-{i}")
+    run = tempfile.mkdtemp(prefix="archive-stream-")
+    for _ in range(2):  # the second run restarts from the checkpoint and finds nothing new
+        streams.ingest_archives_stream(_stream(spark, folder, files.schema), codes, f"{run}/c", f"{run}/sink")
+    got = spark.read.parquet(f"{run}/sink/events").drop("batch_id").select(*catalog.PUBLISHED_COLUMNS)
+    expected = catalog.all_export_archive_rows(files, codes)
+    assert as_multiset(spark_rows(got)) == as_multiset(spark_rows(expected))
+    unreadable = [r["path"] for r in spark.read.parquet(f"{run}/sink/unreadable").collect()]
+    assert unreadable == ["/landing/drop-000/20240630/20240630.export.CSV.zip"]
