@@ -96,3 +96,15 @@ def test_archive_stream_loads_each_line_once(spark, sf001):
     assert as_multiset(spark_rows(got)) == as_multiset(spark_rows(expected))
     unreadable = [r["path"] for r in spark.read.parquet(f"{run}/sink/unreadable").collect()]
     assert unreadable == ["/landing/drop-000/20240630/20240630.export.CSV.zip"]
+
+
+def test_daily_counts_over_batches(spark, sf001, data_root):
+    import duckdb
+
+    events, folder = _land_in_batches(spark, sf001)
+    run = tempfile.mkdtemp(prefix="daily-")
+    streams.daily_sanction_counts_stream(_stream(spark, folder, events.schema), f"{run}/c", f"{run}/counts")
+    got = as_multiset(spark_rows(spark.read.parquet(f"{run}/counts")))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW coded_events AS SELECT * FROM read_parquet('{sf001}/coded_events.parquet')")
+    assert got == as_multiset(con.execute(streams.DAILY_SANCTION_COUNTS_SQL).fetchall())
