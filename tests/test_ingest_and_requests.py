@@ -195,3 +195,19 @@ def test_hot_archive_lines_are_spread(spark):
     entries = archives.zip_entries(files, "export.CSV")
     assert "RoundRobinPartitioning" in entries._jdf.queryExecution().executedPlan().toString()
     assert entries.filter(F.col("error").isNull()).count() == 3002
+
+
+def test_reload_keeps_other_days_and_rerun_is_idempotent(spark, landed):
+    from tests.helpers import as_multiset, spark_rows
+
+    codes = spark.createDataFrame(CODES, "EventCode string, EventDescription string")
+    table = "gdelt.events_test_rerun"
+    catalog.ingest_archive_range(landed, codes, "2024-08-10", "2024-08-13", table, tempfile.mkdtemp(prefix="rr-") + "/t")
+    before = as_multiset(spark_rows(spark.table(table)))
+    others = lambda: as_multiset(spark_rows(spark.table(table).filter(F.col("archive_date") != dt.date(2024, 8, 11))))
+    other_days = others()
+    catalog.reload_archive_day(landed, codes, "2024-08-11", table)
+    catalog.reload_archive_day(landed, codes, "2024-08-11", table)
+    assert others() == other_days
+    catalog.ingest_archive_range(landed, codes, "2024-08-10", "2024-08-13", table)
+    assert as_multiset(spark_rows(spark.table(table))) == before
