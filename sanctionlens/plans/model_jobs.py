@@ -366,3 +366,23 @@ SELECT GLOBALEVENTID, DATEADDED, Date,
   GoldsteinScale
 FROM m
 """
+
+
+def score_drift_by_month(events: DataFrame, model: PipelineModel) -> DataFrame:
+    """Per event month of the model rows: rows, mean label, mean prediction and RMSE.
+
+    A month whose error or mean gap grows shows the saved model drifting away
+    from recent events.  One scoring pass and one aggregation by month.
+    """
+    rows = prepare.model_rows(events).filter(F.col("Date").isNotNull()).drop(*DERIVED_FEATURES)
+    scored = model.transform(rows)
+    return scored.groupBy(F.trunc("Date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(LABEL).alias("mean_label"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2))).alias("rmse"),
+    )
+
+
+def score_drift_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_drift_by_month(read_events(spark, data_dir), goldstein_model(spark, data_dir))

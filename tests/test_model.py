@@ -68,3 +68,17 @@ def test_split_is_unchanged_by_repartitioning(spark, sf001):
     first = split.chronological_split(model_rows).select(*columns).collect()
     second = split.chronological_split(model_rows.repartition(7, "EventCode")).select(*columns).collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, second), key=repr)
+
+
+def test_score_drift_counts_every_dated_model_row(spark, sf001):
+    from sanctionlens.operators import prepare
+    from sanctionlens.plans.model_jobs import score_drift_by_month
+    from sanctionlens.sources.tables import read_events
+
+    rows = split_rows(spark, sf001)
+    model = ml.fit_linear(_part(rows, "train"))
+    events = read_events(spark, sf001)
+    drift = score_drift_by_month(events, model)
+    dated = prepare.model_rows(events).filter(F.col("Date").isNotNull()).count()
+    assert drift.agg(F.sum("rows")).first()[0] == dated
+    assert drift.filter(F.col("rmse").isNull()).count() == 0
