@@ -21,9 +21,10 @@ def _flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
-def is_sanction_code(code: str | Column = "EventCode") -> Column:
+def is_sanction_code(code: str | Column = "EventCode", codes: list[str] = SANCTION_CODES) -> Column:
+    """True for one of the sanction codes (exact text); false or null otherwise."""
     c = F.col(code) if isinstance(code, str) else code
-    return c.isin(SANCTION_CODES)
+    return c.isin(codes)
 
 
 def sanction_impose_flag(code: str | Column = "EventCode") -> Column:

@@ -95,7 +95,7 @@ def sanctions_by_description(
 
 def sanctions_by_code(events: DataFrame, codes: list[str] = SANCTION_CODES) -> DataFrame:
     """The model's sanction events: one of the six sanction codes, exact text."""
-    return events.filter(F.col("EventCode").isin(codes))
+    return events.filter(derived.is_sanction_code("EventCode", codes))
 
 
 def with_both_countries(events: DataFrame) -> DataFrame:

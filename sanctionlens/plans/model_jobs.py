@@ -152,10 +152,6 @@ def _test_report(model: PipelineModel, rows: DataFrame) -> dict:
     return summary.asDict()
 
 
-def _mean_rmse(rows: DataFrame) -> float:
-    return metrics.mean_predictor_rmse(rows).filter(F.col("split") == "test").first()["rmse"]
-
-
 def _fit_report(spark: SparkSession, rows: DataFrame, name: str, model: PipelineModel) -> DataFrame:
     """Part sizes, the model's test RMSE and the train-mean test RMSE from one aggregation."""
     mean = metrics.train_mean(rows)

@@ -77,16 +77,22 @@ def read_export_files(spark: SparkSession, folder: str, name_glob: str = "*expor
     return apply_event_schema(lines, keep=["path"])
 
 
-def read_export_files_inferred(spark: SparkSession, folder: str, name_glob: str = "*export.CSV") -> DataFrame:
-    """Unpacked export files read with column types inferred from the data (an extra pass)."""
-    inferred = (
+def read_export_files_inferred(
+    spark: SparkSession, folder: str, landing_folder: str, name_glob: str = "*export.CSV"
+) -> DataFrame:
+    """Unpacked export files read with column types inferred from the data.
+
+    Header lines are dropped before inference (a repeated header would turn
+    every column into text), so the data lines are landed once in
+    ``landing_folder`` and inferred there; see ``read_inferred_events``.
+    """
+    lines = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", name_glob)
-        .csv(folder, sep="\t", quote="", header=False, inferSchema=True)
+        .text(folder)
+        .select(F.regexp_replace("value", "\r$", "").alias("line"), F.lit(EXPORT_MEMBER_SUFFIX).alias("member"))
     )
-    width = min(len(inferred.columns), len(EVENT_COLUMNS))
-    named = inferred.select(*[F.col(f"_c{i}").alias(EVENT_COLUMNS[i]) for i in range(width)])
-    return named.filter(F.col(EVENT_COLUMNS[0]).cast("string") != HEADER_FIRST_FIELD)
+    return read_inferred_events(spark, lines, landing_folder)
 
 
 def read_code_lookup_file(spark: SparkSession, path: str) -> DataFrame:

@@ -211,3 +211,13 @@ def test_reload_keeps_other_days_and_rerun_is_idempotent(spark, landed):
     assert others() == other_days
     catalog.ingest_archive_range(landed, codes, "2024-08-10", "2024-08-13", table)
     assert as_multiset(spark_rows(spark.table(table))) == before
+
+
+def test_inferred_reader_turns_codes_into_numbers(spark, tmp_path):
+    from sanctionlens.sources.event_lines import read_export_files_inferred
+
+    header = "\t".join(EVENT_COLUMNS)
+    (tmp_path / "20240810.export.CSV").write_text(f"{header}\n{_line(1, '085')}\n{header}\n{_line(2, '085')}\n")
+    inferred = read_export_files_inferred(spark, str(tmp_path), str(tmp_path / "landed"))
+    rows = inferred.select("GLOBALEVENTID", "EventCode").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 85), (2, 85)]

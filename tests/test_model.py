@@ -82,3 +82,18 @@ def test_score_drift_counts_every_dated_model_row(spark, sf001):
     dated = prepare.model_rows(events).filter(F.col("Date").isNotNull()).count()
     assert drift.agg(F.sum("rows")).first()[0] == dated
     assert drift.filter(F.col("rmse").isNull()).count() == 0
+
+
+def test_in_memory_records_score_and_missing_inputs_fail(spark, sf001):
+    import pytest
+
+    from sanctionlens.learning.requests import score_records
+
+    rows = split_rows(spark, sf001)
+    model = ml.fit_linear(_part(rows, "train"))
+    record = {"EventCode": "163", "EventRootCode": 16, "QuadClass": 4, "NumMentions": 3, "NumSources": 1,
+              "NumArticles": 2, "AvgTone": -2.5}
+    scored = score_records(spark, [record], model).first()
+    assert scored["prediction"] is not None and scored["GoldsteinScale"] is None
+    with pytest.raises(ValueError, match="AvgTone"):
+        score_records(spark, [{**record, "AvgTone": None}], model)
