@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sanctionlens.operators.multiplicity import COPIES, collapse_copies, expand_copies
 from sanctionlens.operators.prepare import parse_event_date, sanctions_by_code
 from sanctionlens.operators.ranking import with_global_position
+from sanctionlens.workspace import checkpointed
 from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, sql_date
 from sanctionlens.schema import IMPOSE_CODES, REFUSE_CODES, THREATEN_CODES
 
@@ -70,7 +71,9 @@ def with_sanction_history(rows: DataFrame, id_block_bits: int = ID_BLOCK_BITS) -
         ),
     )
     passthrough = [c for c in rows.columns]
-    parts = flagged.select(*passthrough, F.inline(F.array_compact(F.array(first, others))))
+    # Stored once, so expanding small and large counts reads the windowed rows
+    # instead of computing the window twice.
+    parts = checkpointed(flagged.select(*passthrough, F.inline(F.array_compact(F.array(first, others)))))
     return expand_copies(parts).select(*passthrough, "PreviousSanction", "HadPreviousSanction")
 
 
