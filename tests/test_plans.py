@@ -22,7 +22,12 @@ def test_lookup_is_broadcast(spark, sf001):
 
 
 def test_history_window_is_not_keyed_by_target_alone(spark, sf001):
-    plan = _plan(event_jobs.previous_sanction_job(spark, sf001))
+    from sanctionlens.operators import history
+    from sanctionlens.operators.multiplicity import collapse_copies
+    from sanctionlens.sources.tables import read_events
+
+    rows = collapse_copies(history.sanction_history_rows(read_events(spark, sf001)))
+    plan = _plan(history._history_of_distinct_rows(rows, history.ID_BLOCK_BITS))
     assert "hashpartitioning(Actor2CountryCode" in plan
     for line in plan.splitlines():
         if "Window [lag(EventCode" in line and "_marker" in line:
