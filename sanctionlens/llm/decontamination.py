@@ -131,7 +131,7 @@ def find_contamination(
         windows = reduce(DataFrame.unionByName, [_windows(texts, part, width) for part in parts]).distinct()
         found.append(_similar_pairs(windows, sized, width, min_similarity, radius))
     if not found:
-        return documents.crossJoin(benchmark.limit(0)).selectExpr("doc_id", "item_id", "0D AS similarity", "0 AS start")
+        return documents.where("false").selectExpr("doc_id", "0L AS item_id", "0D AS similarity", "0 AS start")
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy("doc_id", "item_id")
