@@ -8,8 +8,9 @@ counting bits, and the estimate is corrected for minima that agree by chance.
 Pairs that this cannot rule out are confirmed on the full shingle sets.
 
 A band shared by a large group is not expanded into all pairs.  Its members are
-compared with a few leaders at a time; those found to be connected already need
-no further comparison, and the rest go on to the next round.
+first compared with the one text that shares most bands with others.  Texts that
+this connects need no comparison among each other; only those left outside the
+largest connected part of their band are compared with all of its members.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sanctionlens.llm.components import connected_components
@@ -174,8 +175,12 @@ def near_duplicate_groups(
     classes = checkpointed(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
     nodes = signed.join(classes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     in_bands = nodes.select("doc_id", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = checkpointed(in_bands.join(shared, "band").withColumnRenamed("doc_id", "node"))
+    shared = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    sized = in_bands.join(shared, "band").withColumnRenamed("doc_id", "node")
+    # Edited copies resemble their original more than each other, and it shares more bands.
+    members = checkpointed(
+        sized.withColumn("centrality", F.sum("n").over(Window.partitionBy("node"))).select("band", "node", "centrality")
+    )
     involved = checkpointed(members.select(F.col("node").alias("doc_id")).distinct())
     signatures = checkpointed(nodes.join(involved, "doc_id").select("doc_id", "signature"))
     sets = checkpointed(
@@ -184,36 +189,34 @@ def near_duplicate_groups(
         .mapInArrow(lambda batches: _list_shingles(batches, n_words), "doc_id long, shingles array<long>")
     )
 
-    links = None
-    components = involved.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
-    leaders_per_band = 1
-    while True:
-        placed = members.join(components, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component")
-        )
-        # A band whose members are all connected has nothing left to find.
-        split = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-        placed = checkpointed(placed.join(split.select("band"), "band"))
-        if placed.isEmpty():
-            break
-        leaders = (
-            placed.groupBy("band", F.pmod(F.xxhash64("node"), F.lit(leaders_per_band)).alias("part"))
-            .agg(F.min(F.struct("node", "component")).alias("leader"))
-            .select("band", F.col("leader.node").alias("leader"), F.col("leader.component").alias("leader_component"))
-        )
+    def compare(placed: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Links between the leaders of each band and its members in other components."""
+        leading = leaders.select("band", F.col("node").alias("leader"), F.col("component").alias("leader_component"))
         pairs = (
-            placed.join(leaders, "band")
+            placed.join(leading, "band")
             .where("component <> leader_component")
             .select(F.least("node", "leader").alias("u"), F.greatest("node", "leader").alias("v"))
             .distinct()
         )
-        found = _confirmed(pairs, signatures, sets, similar_percent)
-        links = checkpointed(found if links is None else links.unionByName(found))
-        components = checkpointed(connected_components(links))
-        # Leaders have met every member of their band.
-        members = placed.join(leaders, F.expr("node = leader") & (placed["band"] == leaders["band"]), "left_anti")
-        members = members.select("band", "node")
-        leaders_per_band *= 4
+        return checkpointed(_confirmed(pairs, signatures, sets, similar_percent))
+
+    # First every band's most central member meets the others.
+    alone = members.withColumn("component", F.col("node"))
+    most_central = alone.groupBy("band").agg(F.max(F.struct("centrality", "node", "component")).alias("m"))
+    links = compare(alone, most_central.select("band", "m.node", "m.component"))
+    components = checkpointed(connected_components(links))
+
+    # Then whoever is outside the band's largest component does. Members of one component need no
+    # comparison, so no pair that could still join two components is left out.
+    placed = members.join(components, "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("component")
+    )
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("parts"))
+    divided = largest.where("parts > 1").select("band", F.col("m.component").alias("largest"))
+    placed = checkpointed(placed.join(divided, "band"))
+    links = links.unionByName(compare(placed, placed.where("component <> largest")))
+    components = checkpointed(connected_components(links))
 
     of_class = classes.join(components, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
