@@ -21,10 +21,6 @@ from sanctionlens.schema import (
     SANCTION_CODES,
     SANCTION_TERM,
 )
-from sanctionlens.workspace import bounded_broadcast
-
-# Largest code lookup that is broadcast; the real table has a few hundred rows.
-LOOKUP_BROADCAST_ROWS = 100_000
 
 
 # --------------------------------------------------------------------------- typing
@@ -69,11 +65,10 @@ def enrich_with_descriptions(events: DataFrame, codes: DataFrame) -> DataFrame:
     """Left-join each event to the lookup on exact EventCode text.
 
     Unknown and null codes keep a null description; a code with k distinct
-    descriptions gives k rows.  The lookup is broadcast after a size check, so
-    the event side is never shuffled.
+    descriptions gives k rows.  Spark broadcasts the lookup as long as its files
+    are small, so the event side is not shuffled.
     """
-    lookup = bounded_broadcast(code_pairs(codes), LOOKUP_BROADCAST_ROWS)
-    joined = events.join(lookup, on="EventCode", how="left")
+    joined = events.join(code_pairs(codes), on="EventCode", how="left")
     return joined.select(*events.columns, "EventDescription")
 
 
@@ -88,8 +83,7 @@ def sanctions_by_description(
     An inner join with the matching lookup pairs, so an event counts once per
     matching pair and events with unknown or null codes drop out.
     """
-    pairs = bounded_broadcast(sanction_code_pairs(codes, term), LOOKUP_BROADCAST_ROWS)
-    joined = events.join(pairs, on="EventCode", how="inner")
+    joined = events.join(sanction_code_pairs(codes, term), on="EventCode", how="inner")
     return joined.select(*events.columns, "EventDescription")
 
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from sanctionlens.functions.parsing import parse_double, parse_yyyymmdd
 from sanctionlens.functions.sql_text import sql_date, sql_double
-from sanctionlens.operators.prepare import LOOKUP_BROADCAST_ROWS
-from sanctionlens.workspace import bounded_broadcast, checked_size
 
 _DIGITS_TRIMMED = r"^\s*[+-]?[0-9]+\s*$"
 COUNT_COLUMNS = ["NumMentions", "NumSources", "NumArticles"]
@@ -52,37 +50,27 @@ def validate_event_rows(events: DataFrame) -> DataFrame:
     return quarantined.select("GLOBALEVENTID", "source_file", "reasons")
 
 
-# Largest set of repeated ids that is broadcast to pre-filter the events.
-REPEATED_ID_BROADCAST_ROWS = 5_000_000
-
-
 def repeated_event_report(events: DataFrame) -> DataFrame:
     """Event ids delivered more than once: rows, distinct versions, first and last add day.
 
-    Row counts and add days come from one aggregation per id.  Versions come
-    from an aggregation over all columns (exact copies, however many, combine
-    map-side before the shuffle) followed by a count per id.  When the set of
-    repeated ids passes a size check it is broadcast to keep only their rows
-    before that aggregation; beyond the check every row goes through it.
+    Versions are told apart by a digest of the whole row, so one pass shuffles an
+    id, a digest and the counts instead of every column.  In the JSON text behind
+    the digest a null field is missing and an empty one is not, so the two differ.
     """
     key = "GLOBALEVENTID"
-    per_id = events.groupBy(key).agg(
-        F.count(F.lit(1)).alias("rows"),
+    digest = F.sha2(F.to_json(F.struct(*events.columns)), 256)
+    versions = events.groupBy(key, digest.alias("version")).agg(
+        F.count(F.lit(1)).alias("copies"),
         F.min("DATEADDED").alias("first_added"),
         F.max("DATEADDED").alias("last_added"),
     )
-    repeated = per_id.filter(F.col("rows") > 1)
-    ids, small = checked_size(repeated.select(key), REPEATED_ID_BROADCAST_ROWS)
-    candidates = events.join(F.broadcast(ids), on=key, how="left_semi") if small else events
-    versions = (
-        candidates.groupBy(*events.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("versions"))
-    )
-    return repeated.join(versions, on=key, how="inner").select(
-        key, "rows", "versions", "first_added", "last_added"
+    per_id = versions.groupBy(key).agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("first_added").alias("first_added"),
+        F.max("last_added").alias("last_added"),
     )
+    return per_id.filter(F.col("rows") > 1)
 
 
 def unknown_event_codes(events: DataFrame, codes: DataFrame) -> DataFrame:
@@ -96,7 +84,7 @@ def unknown_event_codes(events: DataFrame, codes: DataFrame) -> DataFrame:
             F.max("DATEADDED").alias("last_added"),
         )
     )
-    known = bounded_broadcast(codes.select("EventCode").distinct(), LOOKUP_BROADCAST_ROWS)
+    known = codes.select("EventCode").distinct()
     return used.join(known, on="EventCode", how="left_anti")
 
 

@@ -16,13 +16,14 @@ from sanctionlens.schema import EVENT_COLUMNS, EXPORT_MEMBER_SUFFIX
 from sanctionlens.sources import archives, catalog, links
 from sanctionlens.sources.event_lines import apply_event_schema, read_inferred_events
 from sanctionlens.sources.tables import (
+    files_mark,
     read_archive_files,
     read_code_table,
     read_events,
     read_index_pages,
     read_loaded_archives,
 )
-from sanctionlens.workspace import checkpointed, new_run_dir, work_root
+from sanctionlens.workspace import checkpointed, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +31,13 @@ log = logging.getLogger(__name__)
 DEFAULT_START = "2024-08-10"
 DEFAULT_END = "2024-08-13"
 DEFAULT_RELOAD_DAY = "2024-08-11"
-DATABASE = "gdelt"
+# The lasting table of events already read, which questions are asked of.
+EVENT_TABLE = "gdelt.events"
 
 
-def _table_name(spark: SparkSession, label: str) -> str:
-    """A fresh table name in the events database, which lives under the work root."""
-    location = f"{work_root(spark)}/sanctionlens/warehouse/{DATABASE}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE} LOCATION '{location}'")
-    return f"{DATABASE}.{label}_{uuid.uuid4().hex[:8]}"
+def _own_table() -> str:
+    """A table name of its own for a load whose table the caller did not name."""
+    return f"gdelt.events_{uuid.uuid4().hex[:8]}"
 
 
 # ------------------------------------------------------------------ index pages
@@ -114,38 +114,36 @@ def _published(spark: SparkSession, table: str) -> DataFrame:
 
 
 def ingest_archive_range_job(
-    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, table: str | None = None
 ) -> DataFrame:
-    table = _table_name(spark, "events")
-    catalog.ingest_archive_range(
-        read_archive_files(spark, data_dir),
-        read_code_table(spark, data_dir),
-        start,
-        end,
-        table,
-        new_run_dir(spark, "events-table"),
-    )
-    return _published(spark, table)
+    """Load a range of days into ``table`` and return what it then holds for them."""
+    table = table or _own_table()
+    files, codes = read_archive_files(spark, data_dir), read_code_table(spark, data_dir)
+    catalog.ingest_archive_range(files, codes, start, end, table, new_run_dir(spark, "events-table"))
+    return _published(spark, table).filter(F.col("archive_date").between(start, end))
 
 
-def reload_archive_day_job(spark: SparkSession, data_dir: str, day: str = DEFAULT_RELOAD_DAY) -> DataFrame:
-    """Load the default range, then rebuild one day; returns that day's rows."""
-    table = _table_name(spark, "events")
+def reload_archive_day_job(
+    spark: SparkSession, data_dir: str, day: str = DEFAULT_RELOAD_DAY, table: str | None = None
+) -> DataFrame:
+    """Rebuild one day of ``table`` and return its rows; without a table, load the default range first."""
     files, codes = read_archive_files(spark, data_dir), read_code_table(spark, data_dir)
-    catalog.ingest_archive_range(files, codes, DEFAULT_START, DEFAULT_END, table, new_run_dir(spark, "events-table"))
+    if table is None:
+        table = _own_table()
+        catalog.ingest_archive_range(files, codes, DEFAULT_START, DEFAULT_END, table, new_run_dir(spark, "events-table"))
     catalog.reload_archive_day(files, codes, day, table)
     return _published(spark, table).filter(F.col("archive_date") == F.lit(day).cast("date"))
 
 
 def resume_ingest_job(
-    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END
+    spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, table: str | None = None
 ) -> DataFrame:
-    """Load the archives the load log does not list yet; returns the rows this run added."""
+    """Load the archives the load log does not list yet into ``table``; returns the rows this run added."""
     run = new_run_dir(spark, "resume-ingest")
     log_folder = f"{run}/load-log"
     read_loaded_archives(spark, data_dir).write.parquet(log_folder)
-    table = _table_name(spark, "events_resumable")
-    catalog.resume_ingest(
+    table = table or _own_table()
+    loaded = catalog.resume_ingest(
         read_archive_files(spark, data_dir),
         spark.read.parquet(log_folder),
         read_code_table(spark, data_dir),
@@ -155,14 +153,20 @@ def resume_ingest_job(
         log_folder,
         location=f"{run}/table",
     )
-    return _published(spark, table)
+    added = spark.createDataFrame([(path,) for path in loaded], "path string").select(catalog.archive_key().alias("added"))
+    stored = spark.table(table).join(added, F.col("archive") == F.col("added"), "left_semi")
+    return stored.select(*catalog.PUBLISHED_COLUMNS)
 
 
-def publish_event_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = _table_name(spark, "events")
-    catalog.publish_event_table(
-        read_events(spark, data_dir), read_code_table(spark, data_dir), table, new_run_dir(spark, "events-table")
-    )
+def _publish_events(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Publish the events of ``data_dir`` and note on the table which files they came from."""
+    events = read_events(spark, data_dir)
+    catalog.publish_event_table(events, read_code_table(spark, data_dir), table, new_run_dir(spark, "events-table"))
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('events.files' = '{files_mark(events)}')")
+
+
+def publish_event_table_job(spark: SparkSession, data_dir: str, table: str = EVENT_TABLE) -> DataFrame:
+    _publish_events(spark, data_dir, table)
     return _published(spark, table)
 
 
@@ -177,12 +181,15 @@ ORDER BY events DESC, ActionGeo_CountryCode
 """
 
 
-def ask_events_sql_job(spark: SparkSession, data_dir: str, sql: str = MOST_AFFECTED_COUNTRY_SQL) -> DataFrame:
-    """Publish the events and run a caller's SQL question over the table."""
-    table = _table_name(spark, "events")
-    catalog.publish_event_table(
-        read_events(spark, data_dir), read_code_table(spark, data_dir), table, new_run_dir(spark, "events-table")
-    )
+def ask_events_sql_job(
+    spark: SparkSession, data_dir: str, sql: str = MOST_AFFECTED_COUNTRY_SQL, table: str = EVENT_TABLE
+) -> DataFrame:
+    """Run a caller's SQL question over the published table, which is brought up to date only if the events changed."""
+    mark = files_mark(read_events(spark, data_dir))
+    if not spark.catalog.tableExists(table) or mark not in [
+        row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
+    ]:
+        _publish_events(spark, data_dir, table)
     return catalog.query_events(spark, sql, {"events_table": table}, read_only=True)
 
 

@@ -1,15 +1,13 @@
 """Jobs that prepare model rows, split them by time, and train, tune and apply models.
 
-Trained artefacts (the candidate table of the tuning run and the final model)
-are stored under the work root, keyed by the input folder, so that scoring jobs
-load the model that training saved instead of training again.
+Training always computes from the current events and saves the final model to a
+lasting folder.  Scoring loads the model from there, in the same session or a
+later one; it trains only if no model was saved for these events yet.
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,18 +20,25 @@ from sanctionlens.operators import history, metrics, prepare, split
 from sanctionlens.operators.prepare import MODEL_ROWS_CTE
 from sanctionlens.schema import FEATURES, LABEL, SCORING_INPUTS
 from sanctionlens.sources.tables import read_events, read_scoring_requests
-from sanctionlens.workspace import new_run_dir, work_root
+from sanctionlens.workspace import new_run_dir, read_stored
 
 log = logging.getLogger(__name__)
 
 
-def _fingerprint(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+def model_dir(spark: SparkSession, data_dir: str) -> str:
+    """The lasting folder of the score model for the events in ``data_dir``.
 
-
-def artefact_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Stable location of a trained artefact for one input folder."""
-    return f"{work_root(spark)}/sanctionlens/artefacts-{_fingerprint(data_dir)}/{name}"
+    It lies under ``spark.sanctionlens.models.dir``, or else in the warehouse, and
+    is named after the rows the model learns from, so new events mean a new model.
+    """
+    columns = ["GLOBALEVENTID", "SQLDATE", "EventCode", "DATEADDED", *SCORING_INPUTS[1:], LABEL]
+    rows = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in columns])
+    seen = prepare.sanctions_by_code(read_events(spark, data_dir)).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.pmod(rows, F.lit(1 << 31))), F.lit(0)).alias("sum")
+    )
+    mark = seen.first()
+    root = spark.conf.get("spark.sanctionlens.models.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/models"
+    return f"{root.rstrip('/')}/goldstein-{mark['n']}-{mark['sum']:x}"
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,29 +188,22 @@ def fit_gbt_job(spark: SparkSession, data_dir: str) -> DataFrame:
 _CANDIDATE_SCHEMA = "max_depth int, max_iter int, step_size double, mean_cv_rmse double, is_best boolean"
 
 
-def tuning_table(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
-    """Cross-validation RMSE of every candidate on the validation part, stored once."""
-    target = artefact_dir(spark, data_dir, "tuning")
-    try:
-        return spark.read.parquet(target)
-    except Exception:
-        pass
-    rows = rows if rows is not None else split_rows(spark, data_dir)
+def tuning_table(rows: DataFrame) -> DataFrame:
+    """Cross-validation RMSE of every candidate on the validation part of ``rows``."""
     result = ml.tune_gbt(_part(rows, "validation"))
     records = [
         (c["maxDepth"], c["maxIter"], float(c["stepSize"]), c["mean_cv_rmse"], c is result.best)
         for c in result.candidates
     ]
-    spark.createDataFrame(records, _CANDIDATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return rows.sparkSession.createDataFrame(records, _CANDIDATE_SCHEMA)
 
 
 def tune_gbt_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tuning_table(spark, data_dir)
+    return tuning_table(split_rows(spark, data_dir))
 
 
-def best_settings(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> dict:
-    best = tuning_table(spark, data_dir, rows).filter("is_best").first()
+def best_settings(rows: DataFrame) -> dict:
+    best = tuning_table(rows).filter("is_best").first()
     return {"maxDepth": best["max_depth"], "maxIter": best["max_iter"], "stepSize": best["step_size"]}
 
 
@@ -215,7 +213,7 @@ def refit_best(rows: DataFrame, settings: dict) -> PipelineModel:
 
 def refit_best_gbt_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_rows(spark, data_dir)
-    settings = best_settings(spark, data_dir, rows)
+    settings = best_settings(rows)
     model = refit_best(rows, settings)
     model.write().overwrite().save(new_run_dir(spark, "refit-gbt-model"))
     test = _test_report(model, rows)
@@ -227,47 +225,47 @@ def refit_best_gbt_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_goldstein_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """Fit the linear baseline, tune the trees, refit the winner, save it.
+def train_goldstein_model(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Fit the linear baseline, tune the trees, refit the winner, save it to ``folder``.
 
-    Returns the per-model test report and the folder of the saved final model.
+    Returns the test errors of each model.
     """
     rows = split_rows(spark, data_dir)
     linear = ml.fit_linear(_part(rows, "train"))
-    # The candidate table is computed once per input folder and kept; the tuned
-    # model is the winner refitted on the whole validation part.
-    settings = best_settings(spark, data_dir, rows)
+    # The tuned model is the winner refitted on the whole validation part.
+    settings = best_settings(rows)
     tuned = ml.fit_gbt(_part(rows, "validation"), settings["maxDepth"], settings["maxIter"], settings["stepSize"])
     final = refit_best(rows, settings)
-    model_dir = artefact_dir(spark, data_dir, "goldstein-model")
-    final.write().overwrite().save(model_dir)
+    final.write().overwrite().save(folder)
     report = []
     for name, model in (("linear", linear), ("tuned", tuned), ("final", final)):
         test = _test_report(model, rows)
         report.append((name, test["rmse"], test["MAPE"], test["mape_rows"]))
     schema = "model string, test_rmse double, test_mape double, mape_rows bigint"
-    return spark.createDataFrame(report, schema), model_dir
+    return spark.createDataFrame(report, schema)
 
 
 def train_goldstein_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    report, _ = train_goldstein_model(spark, data_dir)
-    return report
+    return train_goldstein_model(spark, data_dir, model_dir(spark, data_dir))
+
+
+def saved_model_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the saved model for ``data_dir``; trained and saved first if there is none."""
+    folder = model_dir(spark, data_dir)
+    if read_stored(spark, f"{folder}/stages/*/data") is None:
+        train_goldstein_model(spark, data_dir, folder)
+    return folder
 
 
 def goldstein_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved final model for ``data_dir``; trained and saved first if missing."""
-    model_dir = artefact_dir(spark, data_dir, "goldstein-model")
-    try:
-        return PipelineModel.load(model_dir)
-    except Exception:
-        train_goldstein_model(spark, data_dir)
-        return PipelineModel.load(model_dir)
+    """The saved model for ``data_dir``, loaded."""
+    return PipelineModel.load(saved_model_dir(spark, data_dir))
 
 
 def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the refitted model before saving and after loading in a new session."""
     rows = split_rows(spark, data_dir)
-    model = refit_best(rows, best_settings(spark, data_dir, rows))
+    model = refit_best(rows, best_settings(rows))
     folder = new_run_dir(spark, "roundtrip-model")
     model.write().save(folder)
     test = _part(rows, "test")
@@ -314,10 +312,9 @@ def parse_scoring_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_request_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    goldstein_model(spark, data_dir)
     return requests.score_request_batch(
         read_scoring_requests(spark, data_dir),
-        artefact_dir(spark, data_dir, "goldstein-model"),
+        saved_model_dir(spark, data_dir),
         new_run_dir(spark, "scored-requests"),
     )
 

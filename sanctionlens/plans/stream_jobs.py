@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from sanctionlens.plans.model_jobs import goldstein_model
 from sanctionlens.sources import catalog
 from sanctionlens.sources.tables import read_archive_files, read_code_table, read_events, read_scoring_requests
@@ -18,8 +17,11 @@ from sanctionlens.workspace import new_run_dir
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """Stream the landed files of table ``name`` in ``data_dir``."""
-    return streams.file_stream(spark, data_dir, schema, name_glob=f"{name}.parquet")
+    """Stream table ``name`` of ``data_dir``, be it one file or a folder of part files.
+
+    A file stream needs a folder or a pattern, and this pattern matches just the table.
+    """
+    return streams.file_stream(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def stream_sanctions_by_location_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,6 @@ def stream_dedupe_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/events").select(*schema.names)
 
 
-
 def stream_previous_sanction_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-history")
     events = _stream(spark, data_dir, "coded_events", read_events(spark, data_dir).schema)

@@ -1,10 +1,11 @@
 """The published event table: load, reload, resume and merge.
 
-The table is a Parquet catalog table partitioned by ``archive_date``.  Loads
-replace whole day partitions with dynamic partition overwrite, so rerunning a
-load gives the same table and other days stay as they were.  The resumable
-loader nests an archive partition under the day, so an archive that is loaded
-again after a stop replaces its own rows instead of adding them twice.
+The table is a Parquet catalog table partitioned by ``archive_date`` and, below
+it, by ``archive``, a short name for the file that the rows came from.  All loaders
+share this layout, so each can load into a table that another made.  Loading a
+range replaces its days, also those that no archive fills any more; the resumable
+loader and the publisher of rows already read replace the archives they load.
+Either way a rerun gives the same table, and everything else stays as it was.
 """
 
 from __future__ import annotations
@@ -27,16 +28,18 @@ from sanctionlens.sources.archives import (
 from sanctionlens.sources.event_lines import apply_event_schema
 from sanctionlens.functions.parsing import parse_yyyymmdd
 from sanctionlens.functions.sql_text import sql_double, sql_int
+from sanctionlens.workspace import checkpointed, read_stored
 
 PUBLISHED_COLUMNS = EVENT_COLUMNS + ["EventDescription", "archive_date"]
+PARTITION_COLUMNS = ["archive_date", "archive"]
 
 
 @contextlib.contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Overwrite only the partitions present in the written data, then restore the setting."""
+def partition_overwrite(spark: SparkSession, mode: str):
+    """Overwrite partitions in ``mode`` (static: all that match, dynamic: those with new rows) for a while."""
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, mode)
     try:
         yield
     finally:
@@ -46,39 +49,57 @@ def dynamic_partition_overwrite(spark: SparkSession):
             spark.conf.set(key, previous)
 
 
-def publish(df: DataFrame, table: str, partition_by: list[str], location: str | None = None) -> str:
-    """Create ``table`` (and its database) or overwrite the partitions ``df`` holds."""
+def publish(df: DataFrame, table: str, location: str | None = None, replace_all: bool = False) -> str:
+    """Create ``table`` (and its database), or replace its rows or just the archives that ``df`` holds.
+
+    ``df`` needs the published columns and ``archive``.  A table with other columns
+    is refused before anything is written.
+    """
     spark = df.sparkSession
+    rows = df.select(*PUBLISHED_COLUMNS[:-1], *PARTITION_COLUMNS)
     if "." in table:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
-    # No shuffle before the write: event files arrive clustered by delivery day,
-    # so each task already holds few days and writes few partition files.
     if not spark.catalog.tableExists(table):
-        writer = df.write.format("parquet").partitionBy(*partition_by)
+        # One writer per day and file, and more for days that are large.
+        writer = rows.hint("rebalance", *PARTITION_COLUMNS).write.format("parquet").partitionBy(*PARTITION_COLUMNS)
         if location is not None:
             writer = writer.option("path", location)
         writer.saveAsTable(table)
-    else:
-        columns = spark.table(table).columns
-        with dynamic_partition_overwrite(spark):
-            df.select(*columns).write.insertInto(table, overwrite=True)
+        return table
+    if spark.table(table).columns != rows.columns:
+        raise ValueError(f"{table} is not a table of published events: its columns differ")
+    with partition_overwrite(spark, "static" if replace_all else "dynamic"):
+        rows.hint("rebalance", *PARTITION_COLUMNS).write.insertInto(table, overwrite=True)
     return table
 
 
+def clear_days(spark: SparkSession, table: str, start: str, end: str) -> None:
+    """Remove the rows of every stored day from ``start`` to ``end``, both ends included."""
+    stored = spark.table(table)
+    nothing = spark.createDataFrame([], stored.drop("archive_date").schema)
+    days = stored.select("archive_date").where(F.col("archive_date").between(start, end)).distinct()
+    with partition_overwrite(spark, "static"):
+        for (day,) in days.collect():
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (archive_date = DATE '{day}', archive) SELECT * FROM {{nothing}}",
+                nothing=nothing,
+            )
+
+
 def typed_described_events(events: DataFrame, codes: DataFrame) -> DataFrame:
     """Event rows with parsed measures and their code description."""
     return enrich_with_descriptions(cast_measures(events), codes)
 
 
 def publish_event_table(events: DataFrame, codes: DataFrame, table: str, location: str | None = None) -> str:
-    """Publish already-read event rows, typed and described, by archive day.
+    """Make ``table`` hold exactly these event rows, typed and described, by archive day.
 
     The archive day is the first eight characters of ``source_file``.
     """
-    rows = typed_described_events(events, codes).withColumn(
-        "archive_date", parse_yyyymmdd(F.substring("source_file", 1, 8))
+    rows = typed_described_events(events, codes).withColumns(
+        {"archive_date": parse_yyyymmdd(F.substring("source_file", 1, 8)), "archive": archive_key("source_file")}
     )
-    return publish(rows.select(*PUBLISHED_COLUMNS), table, ["archive_date"], location)
+    return publish(rows, table, location, replace_all=True)
 
 
 def archive_event_rows(archives: DataFrame, codes: DataFrame, fail_on_unreadable: bool = True) -> DataFrame:
@@ -101,11 +122,16 @@ def ingest_archive_range(
     """Load every export archive landed for days start..end into ``table``.
 
     An in-range archive that cannot be opened fails the job, naming its path.
-    Days loaded are replaced whole; other days are left as they were.
+    The days of the range are replaced whole, and a day without archives is left
+    empty; other days stay as they were.
     """
-    archives = export_archives_in_range(files, start, end)
-    rows = archive_event_rows(archives, codes)
-    return publish(rows.select(*PUBLISHED_COLUMNS), table, ["archive_date"], location)
+    spark = files.sparkSession
+    rows = archive_event_rows(export_archives_in_range(files, start, end), codes).withColumn("archive", archive_key())
+    if spark.catalog.tableExists(table):
+        # Unpacked and stored first, so that an unreadable archive fails before anything is removed.
+        rows = checkpointed(rows)
+        clear_days(spark, table, start, end)
+    return publish(rows, table, location)
 
 
 def reload_archive_day(files: DataFrame, codes: DataFrame, day: str, table: str, location: str | None = None) -> str:
@@ -141,12 +167,11 @@ def resume_ingest(
     done = loaded_log.select("path").distinct()
     pending = export_archives_in_range(files, start, end).join(done, on="path", how="left_anti")
     paths = [r["path"] for r in pending.select("path").orderBy("path").collect()]
-    columns = PUBLISHED_COLUMNS + ["archive"]
     for i in range(0, len(paths), batch_size):
         batch_paths = paths[i : i + batch_size]
         batch = pending.filter(F.col("path").isin(batch_paths))
         rows = archive_event_rows(batch, codes).withColumn("archive", archive_key())
-        publish(rows.select(*columns), table, ["archive_date", "archive"], location)
+        publish(rows, table, location)
         stored = spark.table(table).filter(F.col("archive").isin([_key(p) for p in batch_paths]))
         counts = stored.groupBy("archive").agg(F.count(F.lit(1)).alias("row_count"))
         log_rows = (
@@ -192,13 +217,11 @@ def upsert_event_revisions(batch: DataFrame, folder: str, id_block: int = 1 << 2
     # The touched blocks are few (one per 2^20 ids); listing them lets the read
     # of the existing table skip every other block's files.
     touched = [r[0] for r in incoming.select("id_block").distinct().collect()]
-    try:
-        existing = spark.read.parquet(folder)
+    existing = read_stored(spark, folder)
+    combined = incoming.select(*columns, "id_block")
+    if existing is not None:
         current = existing.filter(F.col("id_block").isin(touched))
-        combined = current.select(*columns, "id_block").unionByName(incoming.select(*columns, "id_block"))
-    except Exception:
-        existing = None
-        combined = incoming.select(*columns, "id_block")
+        combined = current.select(*columns, "id_block").unionByName(combined)
     rank = F.struct(F.col("DATEADDED"), *[F.col(c).cast("string") for c in columns])
     latest = combined.groupBy("GLOBALEVENTID", "id_block").agg(
         F.max_by(F.struct(*columns), rank).alias("_row")

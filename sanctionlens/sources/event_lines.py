@@ -52,12 +52,15 @@ def read_inferred_events(spark: SparkSession, lines: DataFrame, folder: str) ->
     with Spark's CSV schema inference, the way an exploratory notebook reads
     raw exports; codes such as '085' come back as numbers.  Compare with
     ``apply_event_schema`` to see what inference changes.
+
+    Spark takes the number of columns from the first line it meets, so short
+    lines are landed with their missing fields empty.
     """
-    event_data_lines(lines).select("line").write.mode("errorifexists").text(folder)
+    missing = len(EVENT_COLUMNS) - F.size(F.split("line", "\t", -1))
+    padded = F.concat("line", F.repeat(F.lit("\t"), F.greatest(missing, F.lit(0))))
+    event_data_lines(lines).select(padded).write.mode("errorifexists").text(folder)
     inferred = spark.read.csv(folder, sep="\t", quote="", header=False, inferSchema=True)
-    width = min(len(inferred.columns), len(EVENT_COLUMNS))
-    renamed = inferred.select(*[F.col(f"_c{i}").alias(EVENT_COLUMNS[i]) for i in range(width)])
-    return renamed
+    return inferred.select(*[F.col(f"_c{i}").alias(name) for i, name in enumerate(EVENT_COLUMNS)])
 
 
 def read_export_files(spark: SparkSession, folder: str, name_glob: str = "*export.CSV") -> DataFrame:

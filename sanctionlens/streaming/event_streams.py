@@ -21,35 +21,24 @@ from pyspark.sql import types as T
 
 from sanctionlens.functions.parsing import parse_yyyymmdd
 from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, sql_date
-from sanctionlens.learning.requests import score_requests, validate_requests
+from sanctionlens.learning.requests import first_receipt, score_requests, validate_requests
 from sanctionlens.operators.prepare import parse_event_date, sanctions_by_code, sanctions_by_description
 from sanctionlens.operators.history import HISTORY_COLUMNS, TARGET
 from sanctionlens.schema import EXPORT_MEMBER_SUFFIX
 from sanctionlens.sources import archives, catalog
-from sanctionlens.workspace import bounded_broadcast
+from sanctionlens.workspace import checkpointed, read_stored
 
 # How late a sanction event may arrive, in days after it happened, and still be counted.
 LATENESS_DAYS = 7
-# How late a scoring request may arrive: requests come up to six hours out of
-# order (retries within minutes); one hour of slack keeps boundary rows.
-REQUEST_DELAY = "7 hours"
 
 
-def file_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    name_glob: str | None = None,
-    files_per_batch: int = 64,
-) -> DataFrame:
-    """A stream of the rows of Parquet files as they land in ``folder``.
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 64) -> DataFrame:
+    """A stream of the rows of Parquet files as they land.
 
-    ``name_glob`` keeps only files whose name matches it.
+    ``path`` is a folder or a glob pattern; what matches may be single files or
+    folders of part files.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if name_glob is not None:
-        reader = reader.option("pathGlobFilter", name_glob)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -109,6 +98,10 @@ def first_delivery_per_id(rows: DataFrame) -> DataFrame:
     return best.select("_row.*")
 
 
+# The part of the de-duplicated output that says which ids were passed on.
+_EMITTED_IDS = "GLOBALEVENTID bigint, batch_id bigint, id_block bigint"
+
+
 def dedupe_events_stream(events: DataFrame, checkpoint: str, folder: str, id_block_bits: int = 20) -> None:
     """Pass each event id on once, keeping its first delivery.
 
@@ -126,12 +119,11 @@ def dedupe_events_stream(events: DataFrame, checkpoint: str, folder: str, id_blo
         # The touched blocks come from the batch's ids alone (a narrow scan), not
         # from the per-id reduction, which then runs once, for the write.
         touched = [r[0] for r in batch.select(block.alias("b")).distinct().collect()]
-        try:
-            emitted = spark.read.parquet(folder)
+        emitted = read_stored(spark, folder, _EMITTED_IDS)
+        fresh = best
+        if emitted is not None:
             seen = emitted.filter((F.col("batch_id") != batch_id) & F.col("id_block").isin(touched))
             fresh = best.join(seen.select("GLOBALEVENTID"), on="GLOBALEVENTID", how="left_anti")
-        except Exception:
-            fresh = best
         fresh.write.mode("overwrite").partitionBy("id_block").parquet(_batch_dir(folder, batch_id))
 
     run_to_end(events, checkpoint, sink)
@@ -160,10 +152,10 @@ def flags_from_first_keys(history: DataFrame, firsts: DataFrame) -> DataFrame:
     firsts = firsts.select(
         F.col(TARGET).isNull().alias("_tn"), F.coalesce(F.col(TARGET), F.lit("")).alias("_tk"), "first_key"
     )
-    joined = tagged.join(bounded_broadcast(firsts), on=target_key, how="left")
+    joined = tagged.join(firsts, on=target_key, how="left")
     is_first = key == F.col("first_key")
     chosen = joined.filter(is_first).groupBy(*target_key).agg(F.min("_rid").alias("_chosen"))
-    picked = joined.join(bounded_broadcast(chosen), on=target_key, how="left")
+    picked = joined.join(chosen, on=target_key, how="left")
     flag = F.when(is_first & (F.col("_rid") == F.col("_chosen")), 0).otherwise(1)
     return picked.select(*HISTORY_COLUMNS, flag.alias("HadPreviousSanction"))
 
@@ -183,15 +175,13 @@ def previous_sanction_flags_stream(events: DataFrame, checkpoint: str, folder: s
         rows = sanctions_by_code(batch).transform(parse_event_date).select(*HISTORY_COLUMNS)
         rows.write.mode("overwrite").parquet(_batch_dir(f"{folder}/history", batch_id))
         mins = first_keys(spark.read.parquet(_batch_dir(f"{folder}/history", batch_id)))
-        try:
-            state = spark.read.parquet(f"{folder}/state")
+        state = read_stored(spark, f"{folder}/state")
+        if state is not None:
             previous = state.filter(F.col("batch_id") < batch_id)
             last = previous.agg(F.max("batch_id")).first()[0]
             if last is not None:
                 prior = previous.filter(F.col("batch_id") == last).drop("batch_id")
                 mins = prior.unionByName(mins).groupBy(TARGET).agg(F.min("first_key").alias("first_key"))
-        except Exception:
-            pass
         mins.write.mode("overwrite").parquet(_batch_dir(f"{folder}/state", batch_id))
 
     run_to_end(events, checkpoint, sink)
@@ -212,16 +202,26 @@ def current_previous_sanction_flags(spark: SparkSession, folder: str) -> DataFra
 # --------------------------------------------------------------- request scoring
 
 
+_ANSWERED_IDS = "request_id bigint, batch_id bigint"
+
+
 def score_requests_stream(requests: DataFrame, model: PipelineModel, checkpoint: str, folder: str) -> None:
     """Score requests once per request_id as they arrive; quarantine rejects.
 
-    Retries are dropped by a de-duplication on request_id whose state is kept
-    until the watermark on received_at passes them.
+    Of a request's receipts in one batch the earliest counts, and ids that an
+    earlier batch answered are dropped.  The answers themselves say which those
+    are, so a request is never lost for coming late, in whatever order files land.
     """
-    unique = requests.withWatermark("received_at", REQUEST_DELAY).dropDuplicatesWithinWatermark(["request_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = validate_requests(batch)
+        fresh = first_receipt(batch)
+        for answers in ("scored", "quarantine"):
+            answered = read_stored(batch.sparkSession, f"{folder}/{answers}", _ANSWERED_IDS)
+            if answered is not None:
+                earlier = answered.filter(F.col("batch_id") != batch_id).select("request_id")
+                fresh = fresh.join(earlier, on="request_id", how="left_anti")
+        # Stored once: writing the scores changes what the quarantine would be read against.
+        parsed = checkpointed(validate_requests(fresh))
         results = score_requests(parsed, model)
         results.filter(F.col("status") == "scored").write.mode("overwrite").parquet(
             _batch_dir(f"{folder}/scored", batch_id)
@@ -230,7 +230,7 @@ def score_requests_stream(requests: DataFrame, model: PipelineModel, checkpoint:
             _batch_dir(f"{folder}/quarantine", batch_id)
         )
 
-    run_to_end(unique, checkpoint, sink)
+    run_to_end(requests, checkpoint, sink)
 
 
 # ---------------------------------------------------------------- archive ingest

@@ -1,4 +1,4 @@
-"""Where jobs keep what they write, and how small join sides are broadcast.
+"""Where jobs keep what they write, and how they read it back.
 
 Jobs that store tables, models, checkpoints or stream state put them under the
 shared folder the cluster names in ``spark.checkpoint.dir``.  Only a local
@@ -10,12 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a join side may have to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def work_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for ``DataFrame.checkpoint``.
@@ -45,21 +41,19 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/sanctionlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checked_size(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """``df`` cached, and whether it has at most ``max_rows`` rows."""
-    cached = df.cache()
-    return cached, cached.count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it is small.
+def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there.
 
-    The side is cached and counted first; beyond ``max_rows`` it is returned
-    unmarked, so the join falls back to a shuffle join (with adaptive skew
-    handling) instead of shipping an unbounded table to every task.
+    Any other failure to read is raised: taking it for an empty table would make
+    the next write replace what is stored.
     """
-    cached, small = checked_size(df, max_rows)
-    return F.broadcast(cached) if small else cached
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sanctionlens.learning.requests import parse_scoring_requests
+from sanctionlens.plans import ingest_jobs
 from sanctionlens.schema import EVENT_COLUMNS
 from sanctionlens.sources import archives, catalog
 from sanctionlens.sources.event_lines import apply_event_schema
@@ -171,7 +172,7 @@ def test_resume_after_a_stop_between_write_and_log(spark, landed):
     # A first run stored one archive's rows and stopped before logging it.
     one = archives.export_archives_in_range(landed, "2024-08-11", "2024-08-11")
     rows = catalog.archive_event_rows(one, codes).withColumn("archive", catalog.archive_key())
-    catalog.publish(rows.select(*catalog.PUBLISHED_COLUMNS, "archive"), table, ["archive_date", "archive"], f"{folder}/t")
+    catalog.publish(rows, table, f"{folder}/t")
     stored_once = spark.table(table).count()
     catalog.resume_ingest(landed, spark.read.parquet(log), codes, "2024-08-10", "2024-08-13", table, log)
     expected = catalog.archive_event_rows(archives.export_archives_in_range(landed, "2024-08-10", "2024-08-13"), codes)
@@ -221,3 +222,32 @@ def test_inferred_reader_turns_codes_into_numbers(spark, tmp_path):
     inferred = read_export_files_inferred(spark, str(tmp_path), str(tmp_path / "landed"))
     rows = inferred.select("GLOBALEVENTID", "EventCode").collect()
     assert sorted(tuple(r) for r in rows) == [(1, 85), (2, 85)]
+
+
+def test_loaders_share_one_table(spark, landed):
+    """A day can be emptied, and archives can be added to a table that another loader made."""
+    codes = spark.createDataFrame(CODES, "EventCode string, EventDescription string")
+    table = "gdelt.events_test_shared"
+
+    def rows_by_day():
+        return {str(r[0]): r[1] for r in spark.table(table).groupBy("archive_date").count().collect()}
+
+    catalog.ingest_archive_range(landed, codes, "2024-08-10", "2024-08-10", table, tempfile.mkdtemp(prefix="sh-") + "/t")
+    first = rows_by_day()
+    nothing_loaded, log = spark.createDataFrame([], "path string"), tempfile.mkdtemp(prefix="sh-") + "/log"
+    catalog.resume_ingest(landed, nothing_loaded, codes, "2024-08-11", "2024-08-12", table, log)
+    assert rows_by_day() == first | {"2024-08-11": 4}
+    catalog.reload_archive_day(landed.where("path NOT LIKE '%20240811%'"), codes, "2024-08-11", table)
+    assert rows_by_day() == first and set(first) == {"2024-08-10"}
+
+
+def test_a_question_uses_the_published_table_until_events_change(spark, data_root, monkeypatch):
+    first = ingest_jobs.ask_events_sql_job(spark, f"{data_root}/sf0.001", table="gdelt.events_test_ask").collect()
+    assert first == sorted(first, key=lambda r: (-r.events, r.ActionGeo_CountryCode)) and first
+    published = []
+    original = catalog.publish_event_table
+    monkeypatch.setattr(catalog, "publish_event_table", lambda *a: published.append(1) or original(*a))
+    assert ingest_jobs.ask_events_sql_job(spark, f"{data_root}/sf0.001", table="gdelt.events_test_ask").collect() == first
+    assert not published
+    ingest_jobs.ask_events_sql_job(spark, f"{data_root}/odd", table="gdelt.events_test_ask")
+    assert published

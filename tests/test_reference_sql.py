@@ -73,14 +73,6 @@ def test_query_matches_reference_sql(spark, data_root, folder, job, sql):
     assert got == expected
 
 
-def test_repeated_report_without_broadcast_matches(spark, data_root, monkeypatch):
-    data_dir = f"{data_root}/odd"
-    monkeypatch.setattr(quality, "REPEATED_ID_BROADCAST_ROWS", 0)
-    got = as_multiset(spark_rows(event_jobs.repeated_event_report_job(spark, data_dir)))
-    assert got == as_multiset(duckdb_rows(data_dir, quality.REPEATED_EVENT_REPORT_SQL))
-
-
-
 LANDING_CASES = [
     (ingest_jobs.extract_links_job, links.EXTRACT_LINKS_SQL),
     (ingest_jobs.parse_archive_names_job, links.PARSE_ARCHIVE_NAMES_SQL),
