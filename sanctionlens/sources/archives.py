@@ -1,8 +1,8 @@
 """Landed daily zip archives: listing, unpacking and inventory.
 
 Spark has no zip reader, so unpacking is the one piece of per-row Python in
-the library: a Python UDTF takes each landed file as a table-argument row and
-streams out the lines of its members.  The listing is range-partitioned by path
+the library: each landed file is unpacked in a task and its lines leave it in
+blocks of limited size.  The listing is range-partitioned by path
 first, so tasks hold about one archive each and the work spreads over as many
 tasks as there are archives.  Everything after the unpacking (field splitting,
 typing, joins) is built-in Spark.
@@ -10,9 +10,16 @@ typing, joins) is built-in Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import io
+import itertools
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sanctionlens.functions.parsing import parse_yyyymmdd
 from sanctionlens.schema import (
@@ -23,12 +30,14 @@ from sanctionlens.schema import (
 )
 from sanctionlens.sources.links import archive_name_columns
 
+LANDED_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LINE_SCHEMA = "path string, member string, line_number bigint, line string, error string"
 INVENTORY_SCHEMA = (
     "path string, member string, readable boolean, lines bigint, header_lines bigint, "
     "short_lines bigint"
 )
 EVENT_FIELD_COUNT = 58
+LINES_PER_BLOCK = 10_000
 
 
 def file_name(path_col: str = "path") -> F.Column:
@@ -50,102 +59,94 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.repartitionByRange(n, "path")
 
 
-def _zip_lines_udtf(member_suffix: str | None, fail_on_unreadable: bool):
-    """A UDTF yielding one row per line of each member (or one error row per bad file)."""
-
-    @udtf(returnType=LINE_SCHEMA, useArrow=True)
-    class ZipLines:
-        def eval(self, row):
-            import io
-            import zipfile
-
-            path = row["path"]
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(row["content"]))
-                bad = archive.testzip()
-                if bad is not None:
-                    raise zipfile.BadZipFile(f"bad member {bad}")
-            except Exception as exc:
-                if fail_on_unreadable:
-                    raise RuntimeError(f"cannot open archive {path}: {exc}") from exc
-                yield path, None, None, None, f"{type(exc).__name__}: {exc}"
-                return
-            for info in archive.infolist():
-                if info.is_dir():
-                    continue
-                if member_suffix is not None and not info.filename.endswith(member_suffix):
-                    continue
-                with archive.open(info) as handle:
-                    for number, raw in enumerate(handle, 1):
-                        if raw.endswith(b"\n"):
-                            raw = raw[:-1]
-                        if raw.endswith(b"\r"):
-                            raw = raw[:-1]
-                        yield path, info.filename, number, raw.decode("utf-8", "replace"), None
-
-    return ZipLines
-
-
-def _zip_inventory_udtf(member_suffix: str, header_word: str, field_count: int):
-    """A UDTF yielding per-member line, header and short-line counts."""
-
-    @udtf(returnType=INVENTORY_SCHEMA, useArrow=True)
-    class ZipInventory:
-        def eval(self, row):
-            import io
-            import zipfile
-
-            path = row["path"]
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(row["content"]))
-                if archive.testzip() is not None:
-                    raise zipfile.BadZipFile("bad member")
-            except Exception:
-                yield path, None, False, None, None, None
-                return
-            header = header_word.encode()
-            for info in archive.infolist():
-                if info.is_dir():
-                    continue
-                is_export = info.filename.endswith(member_suffix)
-                lines = headers = short = 0
-                with archive.open(info) as handle:
-                    for raw in handle:
-                        lines += 1
-                        text = raw[:-1] if raw.endswith(b"\n") else raw
-                        text = text[:-1] if text.endswith(b"\r") else text
-                        if text.split(b"\t", 1)[0] == header:
-                            headers += 1
-                        elif is_export and text != b"" and text.count(b"\t") + 1 < field_count:
-                            short += 1
-                yield path, info.filename, True, lines, headers, short if is_export else None
-
-    return ZipInventory
+def _open_zip(content: bytes) -> zipfile.ZipFile:
+    """The archive in ``content``, with every member's checksum verified."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    bad = archive.testzip()
+    if bad is not None:
+        raise zipfile.BadZipFile(f"bad member {bad}")
+    return archive
+
+
+def _without_line_end(raw: bytes) -> bytes:
+    return raw.removesuffix(b"\n").removesuffix(b"\r")
+
+
+def _archive_lines(path: str, content: bytes, member_suffix: str | None, fail_on_unreadable: bool) -> Iterator[tuple]:
+    """Rows of ``LINE_SCHEMA``: a row per line of each member, or one with the error."""
+    try:
+        archive = _open_zip(content)
+    except Exception as exc:
+        if fail_on_unreadable:
+            raise RuntimeError(f"cannot open archive {path}: {exc}") from exc
+        yield path, None, None, None, f"{type(exc).__name__}: {exc}"
+        return
+    for info in archive.infolist():
+        if info.is_dir() or (member_suffix is not None and not info.filename.endswith(member_suffix)):
+            continue
+        with archive.open(info) as handle:
+            for number, raw in enumerate(handle, 1):
+                yield path, info.filename, number, _without_line_end(raw).decode("utf-8", "replace"), None
+
+
+def _archive_members(path: str, content: bytes) -> Iterator[tuple]:
+    """Rows of ``INVENTORY_SCHEMA``: line, header and short-line counts of each member."""
+    try:
+        archive = _open_zip(content)
+    except Exception:
+        yield path, None, False, None, None, None
+        return
+    for info in archive.infolist():
+        if info.is_dir():
+            continue
+        is_export = info.filename.endswith(EXPORT_MEMBER_SUFFIX)
+        lines = headers = short = 0
+        with archive.open(info) as handle:
+            for text in map(_without_line_end, handle):
+                lines += 1
+                if text.split(b"\t", 1)[0] == HEADER_FIRST_FIELD.encode():
+                    headers += 1
+                elif is_export and text and text.count(b"\t") + 1 < EVENT_FIELD_COUNT:
+                    short += 1
+        yield path, info.filename, True, lines, headers, short if is_export else None
+
+
+def in_blocks(rows: Iterable[tuple], schema: pa.Schema, most_rows: int = LINES_PER_BLOCK) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of at most ``most_rows`` rows, so memory does not grow with the archive."""
+    rows = iter(rows)
+    while block := list(itertools.islice(rows, most_rows)):
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*block), schema)]
+        yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+
+def _unpacked(files: DataFrame, rows_of: Callable[[str, bytes], Iterator[tuple]], schema: str) -> DataFrame:
+    """Apply ``rows_of`` to the path and content of each file, streaming out its rows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                yield from in_blocks(rows_of(path.as_py(), content.as_py()), arrow_schema)
+
+    return _spread(files.select("path", "content")).mapInArrow(unpack, schema)
 
 
 def zip_entries(files: DataFrame, member_suffix: str | None = None, fail_on_unreadable: bool = False) -> DataFrame:
-    """Lines of the members of landed files, plus an error row per unreadable file.
+    """Lines of the members of landed files, plus an error row per unreadable file."""
+    return _unpacked(
+        files, lambda path, content: _archive_lines(path, content, member_suffix, fail_on_unreadable), LINE_SCHEMA
+    )
 
-    Unpacking one archive is one task.  When the listing's lengths show one
-    archive holding an outsized share of all bytes, the unpacked lines are
-    spread round-robin over the cluster, so their typing, joins and writes do
-    not stay in that one task.
-    """
-    spread = _spread(files.select("path", "content"))
-    entries = _zip_lines_udtf(member_suffix, fail_on_unreadable)(spread.asTable())
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    if _has_hot_archive(files, parallelism):
-        entries = entries.repartition(parallelism)
-    return entries
 
+def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in a landing folder and the folders below it: path, modificationTime, length, content."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
-def _has_hot_archive(files: DataFrame, parallelism: int) -> bool:
-    """Whether one file holds more than twice its fair share of the listing's bytes."""
-    stats = files.agg(F.max("length").alias("largest"), F.sum("length").alias("total"), F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"] or stats["n"] < 2 or not stats["total"]:
-        return False
-    fair_share = stats["total"] / min(stats["n"], parallelism)
-    return stats["largest"] > 2 * fair_share
+
+def stream_landed_files(spark: SparkSession, folder: str, files_per_batch: int = 64) -> DataFrame:
+    """The same files as a stream that picks up new ones as they land."""
+    reader = spark.readStream.format("binaryFile").schema(LANDED_SCHEMA).option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
 
 
 def zip_files(files: DataFrame) -> DataFrame:
@@ -165,17 +166,13 @@ def read_zipped_lines(files: DataFrame, member_suffix: str | None = None) -> Dat
 
 def unreadable_archives(files: DataFrame) -> DataFrame:
     """Landed zip files that cannot be opened, with the reason."""
-    spread = _spread(zip_files(files).select("path", "content"))
-    checked = _zip_inventory_udtf(EXPORT_MEMBER_SUFFIX, HEADER_FIRST_FIELD, EVENT_FIELD_COUNT)(spread.asTable())
+    checked = _unpacked(zip_files(files), _archive_members, INVENTORY_SCHEMA)
     return checked.filter(~F.col("readable")).select("path").distinct()
 
 
 def archive_member_inventory(files: DataFrame) -> DataFrame:
     """Every landed file: readable or not, its members and their line counts."""
-    spread = _spread(files.select("path", "content"))
-    inventory = _zip_inventory_udtf(EXPORT_MEMBER_SUFFIX, HEADER_FIRST_FIELD, EVENT_FIELD_COUNT)(
-        spread.asTable()
-    )
+    inventory = _unpacked(files, _archive_members, INVENTORY_SCHEMA)
     named = inventory.withColumns(archive_name_columns(file_name()))
     return named.select(
         "path",

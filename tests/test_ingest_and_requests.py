@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import os
 import tempfile
 import zipfile
 
@@ -13,6 +14,7 @@ from sanctionlens.plans import ingest_jobs
 from sanctionlens.schema import EVENT_COLUMNS
 from sanctionlens.sources import archives, catalog
 from sanctionlens.sources.event_lines import apply_event_schema
+from sanctionlens.streaming import event_streams
 
 CODES = [("163", "Impose embargo, boycott, or sanctions"), ("010", "Make statement"), ("163", "Impose sanctions")]
 
@@ -251,3 +253,28 @@ def test_a_question_uses_the_published_table_until_events_change(spark, data_roo
     assert not published
     ingest_jobs.ask_events_sql_job(spark, f"{data_root}/odd", table="gdelt.events_test_ask")
     assert published
+
+
+def test_a_large_archive_leaves_in_several_blocks():
+    rows = ((f"line {i}", i) for i in range(25_000))
+    schema = archives.pa.schema([("line", archives.pa.string()), ("number", archives.pa.int64())])
+    blocks = list(archives.in_blocks(rows, schema))
+    assert [len(b) for b in blocks] == [10_000, 10_000, 5_000] and blocks[2].column("number")[-1].as_py() == 24_999
+
+
+def test_landing_folders_are_read_and_streamed(spark, landed):
+    """Archives as real files in dated folders give the lines that the stored listing gives."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for row in landed.collect():
+        target = f"{folder}{row['path']}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as handle:
+            handle.write(row["content"])
+    expected = sorted(r["line"] for r in archives.read_zipped_lines(landed).collect())
+    found = archives.read_zipped_lines(archives.read_landed_files(spark, folder))
+    assert sorted(r["line"] for r in found.collect()) == expected
+    run = tempfile.mkdtemp(prefix="landing-stream-")
+    codes = spark.createDataFrame(CODES, "EventCode string, EventDescription string")
+    event_streams.ingest_archives_stream(archives.stream_landed_files(spark, folder), codes, f"{run}/c", f"{run}/sink")
+    stored = spark.read.parquet(f"{run}/sink/events")
+    assert stored.count() == catalog.all_export_archive_rows(landed, codes).count()
