@@ -83,9 +83,23 @@ def _history_of_distinct_rows(rows: DataFrame, id_block_bits: int) -> DataFrame:
     blocks = blocked.groupBy(TARGET, "Date", "_block").agg(
         F.max_by("EventCode", order_key).alias("_last")
     )
-    per_target = Window.partitionBy(TARGET).orderBy(F.asc_nulls_first("Date"), "_block")
+    # The last code before each block: from the block before it in the same month, or carried
+    # over from earlier months. Only the latter looks at a target as a whole, a row a month.
+    blocks = blocks.withColumn("_month", F.trunc("Date", "month"))
+    in_month = Window.partitionBy(TARGET, "_month").orderBy(F.asc_nulls_first("Date"), "_block")
+    blocks = blocks.withColumns({"_before": F.lag("_last").over(in_month), "_place": F.row_number().over(in_month)})
+    by_month = Window.partitionBy(TARGET).orderBy(F.asc_nulls_first("_month"))
+    carried = (
+        blocks.groupBy(TARGET, "_month")
+        .agg(F.max_by("_last", "_place").alias("_month_last"))
+        .select(
+            F.col(TARGET).alias("_target"), F.col("_month").alias("_in"), F.lag("_month_last").over(by_month).alias("_carried")
+        )
+    )
+    opens_month = (F.col("_place") == 1) & F.col(TARGET).eqNullSafe(F.col("_target")) & F.col("_month").eqNullSafe(F.col("_in"))
     markers = (
-        blocks.select(TARGET, "Date", "_block", F.lag("_last").over(per_target).alias("EventCode"))
+        blocks.join(carried, opens_month, "left")
+        .select(TARGET, "Date", "_block", F.coalesce("_before", "_carried").alias("EventCode"))
         .filter(F.col("EventCode").isNotNull())
         .withColumn("_marker", F.lit(True))
     )
