@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
+from array import array
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 import zstandard
 from pyspark import TaskContext
@@ -32,6 +34,7 @@ DICTIONARY_SAMPLE = 500
 DICTIONARY_SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 32 * 1024
 BLOCK_BYTES = 1 << 20
+TEXT_BYTES_AT_ONCE = 1 << 24
 
 _BLOCK_SCHEMA = (
     "part int, tokens_before long, dictionary_hash string, doc_ids array<long>, n_tokens array<long>, "
@@ -42,57 +45,51 @@ _BLOCK_SCHEMA = (
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces seen before.
 
-    Byte-level vocabularies first cut a text into words, and a space between two
-    other visible characters always begins a new one.  Cutting there changes no
-    id, and most pieces of a text have been encoded already.
+    Byte-level vocabularies first cut a text into words.  One always ends where a
+    letter is followed by ASCII white space or punctuation, and where ", " or ". "
+    has its space.  Cutting there changes no id, and most pieces of a text have
+    been encoded already.
     """
 
-    _LONGEST_KEPT = 100
-    _MOST_KEPT = 400_000
-    # A single space between visible characters; these two classes hold no white space by any definition.
-    _CUT = re.compile(r"(?<=[\w!-~])(?= [\w!-~])")
-    # Letters at the start of a piece that ASCII punctuation or a line end follows.
-    _WORD = re.compile(r" ?[^\W\d_]+(?=[!-/:-@\[-`{-~\n])")
+    _MOST_KEPT = 800_000
+    _MARK = "\0"
+    _LETTER_END = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}])([ !-/:-@\[-`{-~\n])"
 
     def __init__(self, path: str):
         self._tokenizer = tokenizers.Tokenizer.from_file(path)
-        # Ids of pieces cut before every space, None for pieces next to further white space.
-        self._pieces: dict[str, bytes | None] = {}
-        self._parts: dict[str, bytes] = {}
+        # Texts that hold one of these are encoded whole: the mark would be lost, special tokens torn.
+        self._uncut = [self._MARK, *[t.content for t in self._tokenizer.get_added_tokens_decoder().values()]]
+        self._known: dict[str, bytes] = {}
 
-    def _encode_all(self, texts: list[str]) -> list[bytes]:
+    def _encode_new(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces, each as a word and the rest behind it."""
-        new = {}
-        for piece in pieces:
-            if not piece or piece[-1].isspace() or piece[1:2].isspace():
-                self._pieces[piece] = None
-            else:
-                word = self._WORD.match(piece)
-                new[piece] = (word[0], piece[word.end() :]) if word else (piece,)
-        unknown = list({part for parts in new.values() for part in parts} - self._parts.keys())
-        self._parts.update(zip(unknown, self._encode_all(unknown)))
-        for piece, parts in new.items():
-            self._pieces[piece] = b"".join([self._parts[part] for part in parts])
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The serialized ids of each text."""
-        if len(self._pieces) > self._MOST_KEPT or len(self._parts) > self._MOST_KEPT:
-            self._pieces, self._parts = {}, {}
-        # The mark only shows split() where to cut; texts that hold it take the careful way below.
-        cut = [text.replace(" ", "\0 ").split("\0") if "\0" not in text else [""] for text in texts]
-        self._learn(set().union(*cut) - self._pieces.keys())
-        ids = []
-        for text, pieces in zip(texts, cut):
-            known = [self._pieces[piece] for piece in pieces]
-            ids.append(self._encode_carefully(text) if None in known else b"".join(known))
-        return ids
-
-    def _encode_carefully(self, text: str) -> bytes:
-        return b"".join(self._encode_all(self._CUT.split(text))) if text else b""
+        return [array("I", e.ids).tobytes() for e in encoded]
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text of a string array without nulls."""
+        cut = pc.replace_substring_regex(texts, self._LETTER_END, rf"\1{self._MARK}\2")
+        for end in (", ", ". "):
+            cut = pc.replace_substring(cut, end, end[0] + self._MARK + end[1])
+        pieces = pc.split_pattern(cut, self._MARK)
+        distinct = pieces.flatten().dictionary_encode()
+        names = distinct.dictionary.to_pylist()
+        if len(self._known) > self._MOST_KEPT:
+            self._known = {}
+        new = [name for name in names if name not in self._known]
+        self._known.update(zip(new, self._encode_new(new)))
+
+        # Put the ids of the distinct pieces in place of the pieces.
+        of_piece = [self._known[name] for name in names]
+        ends = np.cumsum([0, *map(len, of_piece)]) // 4
+        ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(of_piece), np.uint32))
+        placed = ids.take(distinct.indices)
+        starts = placed.offsets.to_numpy()[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
+        encoded = np.split(placed.flatten().to_numpy(), starts[1:-1] - starts[0])
+
+        whole = reduce(pc.or_, [pc.match_substring(texts, pattern) for pattern in self._uncut])
+        for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
+            encoded[i] = np.frombuffer(self._encode_new([texts[int(i)].as_py()])[0], np.uint32)
+        return encoded
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -108,9 +105,15 @@ def _encoder(path: str) -> PieceEncoder:
 
 def train_dictionary(documents: DataFrame, tokenizer_path: str) -> bytes:
     """A compression dictionary from a bounded sample; empty if there is too little text to train on."""
-    short = documents.select("doc_id", "text").where(F.length("text").between(1, DICTIONARY_SAMPLE_CHARS))
-    sample = short.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(DICTIONARY_SAMPLE).collect()
-    ids = _encoder(tokenizer_path).encode([row["text"] for row in sample])
+    # Draws are uniform below 1. The threshold leaves a few times as many as needed, however large the table is.
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    share = 4.0 * DICTIONARY_SAMPLE / max(documents.count(), 1)
+    short = documents.select("doc_id", "text", draw.alias("draw")).where(
+        (F.col("draw") < share) & F.length("text").between(1, DICTIONARY_SAMPLE_CHARS)
+    )
+    sample = short.orderBy("draw", "doc_id", "text").limit(DICTIONARY_SAMPLE).collect()
+    texts = pa.array([row["text"] for row in sample], pa.string())
+    ids = [x.tobytes() for x in _encoder(tokenizer_path).encode(texts)] if sample else []
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
     except zstandard.ZstdError:
@@ -121,6 +124,17 @@ def _with_dictionary(dictionary: bytes) -> dict[str, zstandard.ZstdCompressionDi
     return {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
 
 
+def _slices(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with at most so many bytes of text, or a single longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(batch):
+        before = ends[at - 1] if at else 0
+        to = max(int(np.searchsorted(ends, before + most_bytes, side="right")), at + 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def _pack(
     batches: Iterator[pa.RecordBatch], tokenizer_path: str, dictionary: bytes, end_id: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -137,13 +151,12 @@ def _pack(
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds)], names)
 
     for batch in batches:
-        for at in range(0, len(batch), 64):
-            some = batch.slice(at, 64).to_pydict()
-            for doc_id, ids in zip(some["doc_id"], encoder.encode([text or "" for text in some["text"]])):
-                ids += end
-                frames.append(compressor.compress(ids))
+        for texts in _slices(batch, TEXT_BYTES_AT_ONCE):
+            encoded = encoder.encode(pc.fill_null(texts.column("text"), ""))
+            for doc_id, own in zip(texts.column("doc_id").to_pylist(), encoded):
+                frames.append(compressor.compress(own.tobytes() + end))
                 doc_ids.append(doc_id)
-                counts.append(len(ids) // 4)
+                counts.append(len(own) + 1)
                 size += len(frames[-1])
                 if size >= block_bytes:
                     yield block()
@@ -199,7 +212,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     dictionary = bytes(known["dictionary"])
     blocks = spark.read.parquet(f"{path}/blocks")
     total = F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)
-    # One row per written part, so the window without a key stays small.
+    # One row per task that wrote, so neither the window without a key nor the broadcast grows with the documents.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = blocks.groupBy("part").agg(F.sum(total).alias("n")).select(
         "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start")
@@ -210,7 +223,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     documents = blocks.withColumn("payload", matching).mapInArrow(
         lambda batches: _unpack(batches, dictionary), "doc_id long, part int, start_in_part long, ids binary"
     )
-    return documents.join(parts, "part").select(
+    return documents.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("part_start") + F.col("start_in_part")).alias("start"), "ids"
     )
 
