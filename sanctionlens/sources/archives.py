@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import io
 import itertools
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +32,9 @@ from sanctionlens.schema import (
 )
 from sanctionlens.sources.links import archive_name_columns
 
+# The unpacking functions travel with the job, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LANDED_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LINE_SCHEMA = "path string, member string, line_number bigint, line string, error string"
 INVENTORY_SCHEMA = (
