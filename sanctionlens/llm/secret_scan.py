@@ -49,10 +49,15 @@ class CharacterClass:
 
 _DIGITS = "0123456789"
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
-# Narrow classes first: a token belongs to the first class that holds all its characters.
+# Narrow classes first: a token belongs to the first class that holds all its characters.  The fewer
+# characters a class has, the less entropy its random keys reach.  Hex with hyphens covers UUIDs.
 CHARACTER_CLASSES = (
     CharacterClass(_DIGITS + "abcdef", 3.0),
+    CharacterClass(_DIGITS + "ABCDEF", 3.0),
+    CharacterClass(_DIGITS + "abcdef-", 3.0),
+    CharacterClass(_DIGITS + "ABCDEF-", 3.0),
     CharacterClass(_DIGITS + _LETTERS, 3.6),
+    CharacterClass(_DIGITS + _LETTERS.upper(), 3.4),
     CharacterClass(_DIGITS + _LETTERS + _LETTERS.upper() + "+/_=-", 3.8),
 )
 WINDOW = 20
