@@ -2,8 +2,10 @@
 
 An item is compared with windows of its own size.  Windows are laid only where a
 document shares one of the item's rarest word shingles; so many of these are
-looked up that a window similar enough cannot avoid them all.  Each window gets a
-64-bit SimHash of its words.  Splitting the fingerprint into one block more than
+looked up that a window similar enough cannot avoid them all.  Every window that
+holds such a shingle counts, as the parts of an item may stand in another order;
+those that share too few shingles with the item are passed over.  Each window
+left gets a 64-bit SimHash of its words.  Splitting the fingerprint into one block more than
 the bits that may differ leaves at least one block intact, so an equality join on
 blocks finds every fingerprint within the radius.  The remaining pairs are
 compared exactly, by shingles weighted with how often they occur.
@@ -25,8 +27,8 @@ MIN_SIMILARITY = 0.8
 # Similar windows differ in a ninth of their words at most, about 10 of 64 bits with a deviation below 3.
 HAMMING_RADIUS = 23
 
-# Lookup shingles broadcast at a time; a larger benchmark is looked up in several parts.
-_LOOKUP_ROWS = 1_000_000
+# Words of items broadcast at a time; a larger benchmark is looked up in several parts.
+_LOOKUP_WORDS = 4_000_000
 
 
 def word_shingles(array: str, width: int) -> Column:
@@ -66,40 +68,81 @@ def fingerprint_blocks(fingerprint: Column, radius: int) -> Column:
 
 def _prepared_items(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", words(F.lower("text")).alias("item_words")).where("size(item_words) > 0")
-    return items.select("item_id", "item_words", F.size("item_words").alias("n_words")).distinct()
+    sized = items.select("item_id", "item_words", F.size("item_words").alias("n_words")).distinct()
+    return sized.withColumn("item", F.monotonically_increasing_id())
 
 
 def _lookup_shingles(items: DataFrame, width: int, min_similarity: float) -> DataFrame:
     """The shingles to look an item up by: its rarest, one more than a similar window may lack."""
-    n_shingles = F.size("item_words") - (width - 1)
-    slack = F.floor(n_shingles * ((1 - min_similarity) / (1 + min_similarity)) + 1e-9).cast("int")
-    placed = items.select("item_id", "n_words", slack.alias("slack"), F.posexplode(word_shingles("item_words", width)))
-    rarest = Window.partitionBy("item_id", "n_words").orderBy("shared_by", "col", "pos")
+    # A window cut short by the end of its document may lack the most.
+    may_lack = F.floor((F.size("item_words") - (width - 1)) * (1 - min_similarity) + 1e-9)
+    placed = items.select("item", may_lack.alias("may_lack"), F.posexplode(word_shingles("item_words", width)))
+    rarest = Window.partitionBy("item").orderBy("shared_by", "col", "pos")
     return (
         placed.withColumn("shared_by", F.count("*").over(Window.partitionBy("col")))
         .withColumn("place", F.row_number().over(rarest))
-        .where("place <= slack + 1")
-        .select(F.col("col").alias("shingle"), F.col("pos").alias("at"), "n_words", "slack")
+        .where("place <= may_lack + 1")
+        .select(F.col("col").alias("shingle"), "item")
         .distinct()
     )
 
 
-def _windows(texts: DataFrame, lookup: DataFrame, width: int) -> DataFrame:
-    """Item-sized windows of the documents around every shingle that is looked up."""
+def _promising_starts(shared: Column, last: Column, size: Column, min_similarity: float) -> Column:
+    """Starts from 0 to ``last`` of the windows that share enough shingles to be similar.
+
+    ``shared`` has a 1 for each shingle that the item holds too, else a 0; windows
+    and item have ``size`` shingles.  The number shared is carried from one start to
+    the next.  Repeated shingles may raise it but never lower it.
+    """
+    first = F.struct(
+        F.size(F.filter(F.slice(shared, F.lit(1), size), lambda x: x == 1)).alias("n"),
+        F.expr("cast(array() as array<int>)").alias("starts"),
+        shared.alias("shared"),
+    )
+
+    def step(acc: Column, start: Column) -> Column:
+        in_window = F.least(size, F.size(acc["shared"]) - start)
+        enough = acc["n"] * (1 + min_similarity) + 1e-6 >= (size + in_window) * min_similarity
+        entering = F.coalesce(F.get(acc["shared"], start + size), F.lit(0))
+        return F.struct(
+            (acc["n"] - F.get(acc["shared"], start) + entering).alias("n"),
+            F.when(enough, F.array_append(acc["starts"], start)).otherwise(acc["starts"]).alias("starts"),
+            acc["shared"].alias("shared"),
+        )
+
+    return F.aggregate(F.sequence(F.lit(0), last), first, step, lambda acc: acc["starts"])
+
+
+def _windows(texts: DataFrame, lookup: DataFrame, items: DataFrame, width: int, min_similarity: float) -> DataFrame:
+    """Item-sized windows of the documents that hold a looked-up shingle and enough others of its item."""
+    known = items.select("item", "n_words", word_shingles("item_words", width).alias("item_shingles"))
     # The outer form keeps Spark from filtering on the size of "shingles" before "words" has been
     # computed, which would split the text again for each word.
     hits = (
         texts.select("doc_id", "words", word_shingles("words", width).alias("shingles"))
         .select("doc_id", "words", F.posexplode_outer("shingles").alias("pos", "shingle"))
         .join(F.broadcast(lookup), "shingle")
+        .join(F.broadcast(known), "item")
+    )
+    # The first window ends with the shingle, the last one starts with it.
+    first = F.greatest(F.col("pos") - F.col("n_words") + width, F.lit(0))
+    around = hits.select(
+        "doc_id",
+        "n_words",
+        "item_shingles",
+        first.alias("first"),
+        (F.col("pos") - first).alias("last"),
+        F.slice("words", first + 1, 2 * F.col("n_words") - width).alias("around"),
+    )
+    shared = F.transform(
+        word_shingles("around", width), lambda s: F.array_contains(F.col("item_shingles"), s).cast("int")
     )
-    # Words added or left out before the shingle move the window by up to the slack.
-    start = F.explode(F.sequence(F.col("pos") - F.col("at") - F.col("slack"), F.col("pos") - F.col("at") + F.col("slack")))
-    return hits.select("doc_id", "words", "n_words", start.alias("start")).select(
+    starts = _promising_starts(shared, F.col("last"), F.col("n_words") - (width - 1), min_similarity)
+    return around.select("doc_id", "n_words", "first", "around", F.explode(starts).alias("at")).select(
         "doc_id",
         "n_words",
-        F.greatest("start", F.lit(0)).alias("start"),
-        F.slice("words", F.greatest("start", F.lit(0)) + 1, F.col("n_words")).alias("window_words"),
+        (F.col("first") + F.col("at")).alias("start"),
+        F.slice("around", F.col("at") + 1, F.col("n_words")).alias("window_words"),
     )
 
 
@@ -126,9 +169,10 @@ def find_contamination(
     for width in widths:
         sized = items.where(F.least("n_words", F.lit(shingle_words)) == width)
         lookup = checkpointed(_lookup_shingles(sized, width, min_similarity))
-        n_parts = math.ceil(lookup.count() / _LOOKUP_ROWS)
-        parts = [lookup.where(F.pmod("shingle", F.lit(n_parts)) == part) for part in range(n_parts)]
-        windows = reduce(DataFrame.unionByName, [_windows(texts, part, width) for part in parts]).distinct()
+        n_parts = math.ceil(sized.agg(F.sum("n_words")).first()[0] / _LOOKUP_WORDS)
+        in_part = [F.pmod(F.xxhash64("item"), F.lit(n_parts)) == part for part in range(n_parts)]
+        laid = [_windows(texts, lookup.where(x), sized.where(x), width, min_similarity) for x in in_part]
+        windows = reduce(DataFrame.unionByName, laid).distinct()
         found.append(_similar_pairs(windows, sized, width, min_similarity, radius))
     if not found:
         return documents.where("false").selectExpr("doc_id", "0L AS item_id", "0D AS similarity", "0 AS start")

@@ -1,6 +1,7 @@
 """Benchmark items in documents against every window compared one by one."""
 
 import collections
+import math
 import random
 
 from sanctionlens.llm import decontamination
@@ -46,6 +47,23 @@ def test_pairs_equal_those_of_all_windows(spark):
     assert len(found) == len({(r.doc_id, r.item_id) for r in found})
 
 
+def test_items_with_moved_or_missing_parts(spark):
+    items = {i: prose(300 + i, 30 + 5 * i) for i in range(8)}
+    documents = {}
+    for i, item in items.items():
+        words = item.split()
+        for k, cut in enumerate((len(words) // 2, len(words) - 10, 10)):
+            documents[10 * i + k] = " ".join([prose(400 + i, 7 * k), *words[cut:], *words[:cut], prose(500 + i, 20)])
+        documents[10 * i + 3] = " ".join([prose(600 + i, 9), *words[: math.ceil(0.85 * len(words))]])
+    found = decontamination.find_contamination(
+        spark.createDataFrame(list(documents.items()), "doc_id long, text string"),
+        spark.createDataFrame(list(items.items()), "item_id long, text string"),
+    ).collect()
+    expected = expected_pairs(documents, items)
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+    assert {doc_id % 10 for doc_id, _ in expected} == {0, 1, 2, 3}
+
+
 def test_odd_rows(spark, odd_documents):
     items = [(1, None), (2, ""), (3, prose(1, 120)[:300]), (3, prose(1, 120)[:300])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
