@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sanctionlens.functions import derived
-from sanctionlens.operators import approx, history, prepare, quality, reports
+from sanctionlens.operators import actors, approx, history, prepare, quality, relations, reports
 from sanctionlens.sources.tables import read_code_table, read_events
 from sanctionlens.workspace import new_run_dir
 
@@ -234,3 +234,26 @@ def sanction_escalations_by_target_job(spark: SparkSession, data_dir: str) -> Da
 
 def target_sanction_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.target_sanction_streaks(read_events(spark, data_dir))
+
+
+# -------------------------------------------------------------- countries and actors
+
+
+def relations_around_sanctions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relations.relations_around_sanctions(read_events(spark, data_dir))
+
+
+def sanction_surges_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relations.sanction_surges(read_events(spark, data_dir))
+
+
+def threat_follow_through_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relations.threat_follow_through(read_events(spark, data_dir))
+
+
+def actor_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return actors.actor_influence(reports.actor_pair_counts(_sanction_rows(spark, data_dir)))
+
+
+def resolve_actor_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return actors.resolve_actor_names(read_events(spark, data_dir))

@@ -6,8 +6,8 @@ per run, and return what they stored read back from storage.
 
 from __future__ import annotations
 
+import hashlib
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from sanctionlens.schema import EVENT_COLUMNS, EXPORT_MEMBER_SUFFIX
 from sanctionlens.sources import archives, catalog, links
 from sanctionlens.sources.event_lines import apply_event_schema, read_inferred_events
 from sanctionlens.sources.tables import (
-    files_mark,
     read_archive_files,
     read_code_table,
     read_events,
@@ -31,13 +30,11 @@ log = logging.getLogger(__name__)
 DEFAULT_START = "2024-08-10"
 DEFAULT_END = "2024-08-13"
 DEFAULT_RELOAD_DAY = "2024-08-11"
-# The lasting table of events already read, which questions are asked of.
-EVENT_TABLE = "gdelt.events"
 
 
-def _own_table() -> str:
-    """A table name of its own for a load whose table the caller did not name."""
-    return f"gdelt.events_{uuid.uuid4().hex[:8]}"
+def event_table(data_dir: str) -> str:
+    """The lasting event table of a data folder, which questions are asked of."""
+    return f"gdelt.events_of_{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 # ------------------------------------------------------------------ index pages
@@ -117,7 +114,7 @@ def ingest_archive_range_job(
     spark: SparkSession, data_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END, table: str | None = None
 ) -> DataFrame:
     """Load a range of days into ``table`` and return what it then holds for them."""
-    table = table or _own_table()
+    table = table or catalog.new_table_name()
     files, codes = read_archive_files(spark, data_dir), read_code_table(spark, data_dir)
     catalog.ingest_archive_range(files, codes, start, end, table, new_run_dir(spark, "events-table"))
     return _published(spark, table).filter(F.col("archive_date").between(start, end))
@@ -129,7 +126,7 @@ def reload_archive_day_job(
     """Rebuild one day of ``table`` and return its rows; without a table, load the default range first."""
     files, codes = read_archive_files(spark, data_dir), read_code_table(spark, data_dir)
     if table is None:
-        table = _own_table()
+        table = catalog.new_table_name()
         catalog.ingest_archive_range(files, codes, DEFAULT_START, DEFAULT_END, table, new_run_dir(spark, "events-table"))
     catalog.reload_archive_day(files, codes, day, table)
     return _published(spark, table).filter(F.col("archive_date") == F.lit(day).cast("date"))
@@ -142,7 +139,7 @@ def resume_ingest_job(
     run = new_run_dir(spark, "resume-ingest")
     log_folder = f"{run}/load-log"
     read_loaded_archives(spark, data_dir).write.parquet(log_folder)
-    table = table or _own_table()
+    table = table or catalog.new_table_name()
     loaded = catalog.resume_ingest(
         read_archive_files(spark, data_dir),
         spark.read.parquet(log_folder),
@@ -158,16 +155,11 @@ def resume_ingest_job(
     return stored.select(*catalog.PUBLISHED_COLUMNS)
 
 
-def _publish_events(spark: SparkSession, data_dir: str, table: str) -> None:
-    """Publish the events of ``data_dir`` and note on the table which files they came from."""
-    events = read_events(spark, data_dir)
-    catalog.publish_event_table(events, read_code_table(spark, data_dir), table, new_run_dir(spark, "events-table"))
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('events.files' = '{files_mark(events)}')")
-
-
-def publish_event_table_job(spark: SparkSession, data_dir: str, table: str = EVENT_TABLE) -> DataFrame:
-    _publish_events(spark, data_dir, table)
-    return _published(spark, table)
+def publish_event_table_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Publish the events of ``data_dir`` to its lasting table, or to ``table``, and return them as stored."""
+    table = table or event_table(data_dir)
+    catalog.publish_event_table(read_events(spark, data_dir), read_code_table(spark, data_dir), table)
+    return spark.table(table).where(F.col("archive").startswith(catalog.READ)).select(*catalog.PUBLISHED_COLUMNS)
 
 
 # The chat assistant's sample question, "Which country is most affected by
@@ -182,19 +174,41 @@ ORDER BY events DESC, ActionGeo_CountryCode
 
 
 def ask_events_sql_job(
-    spark: SparkSession, data_dir: str, sql: str = MOST_AFFECTED_COUNTRY_SQL, table: str = EVENT_TABLE
+    spark: SparkSession, data_dir: str, sql: str = MOST_AFFECTED_COUNTRY_SQL, table: str | None = None
 ) -> DataFrame:
-    """Run a caller's SQL question over the published table, which is brought up to date only if the events changed."""
-    mark = files_mark(read_events(spark, data_dir))
-    if not spark.catalog.tableExists(table) or mark not in [
-        row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()
-    ]:
-        _publish_events(spark, data_dir, table)
+    """Run a caller's SQL question over the published table.
+
+    The question only reads.  Just where nothing was ever published, the events of
+    ``data_dir`` are published first.
+    """
+    table = table or event_table(data_dir)
+    if not catalog.table_exists(spark, table):
+        publish_event_table_job(spark, data_dir, table)
     return catalog.query_events(spark, sql, {"events_table": table}, read_only=True)
 
 
-def upsert_event_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the event deliveries into a table keyed by event id; returns the table."""
-    folder = new_run_dir(spark, "event-revisions")
-    catalog.upsert_event_revisions(read_events(spark, data_dir), folder)
+def refresh_events_and_report(
+    spark: SparkSession, folder: str, codes: DataFrame, table: str, start: str = DEFAULT_START, end: str = DEFAULT_END
+) -> DataFrame:
+    """Load what has landed in ``folder`` since ``table`` was last refreshed, then ask which countries sanctions affect most.
+
+    Returns sanction events per action country before and after this load.
+    """
+    files = archives.read_landed_days(spark, folder, start, end)
+    added = catalog.load_new_archives(files, codes, start, end, table)
+    log.info("%d archives added to %s", len(added), table)
+    return catalog.affected_countries(spark, table, added)
+
+
+def upsert_event_revisions_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the event deliveries into the table at ``folder``, or into a new one; returns the table."""
+    folder = folder or new_run_dir(spark, "event-revisions")
+    catalog.merge_by_id(read_events(spark, data_dir), folder)
     return spark.read.parquet(folder).select(*EVENT_COLUMNS, "source_file")
+
+
+def archive_fetch_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which archives the index pages list but neither the landing folders nor the load log hold."""
+    return archives.archive_fetch_plan(
+        read_index_pages(spark, data_dir), read_archive_files(spark, data_dir), read_loaded_archives(spark, data_dir)
+    )

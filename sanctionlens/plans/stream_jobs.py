@@ -57,15 +57,13 @@ def stream_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model = goldstein_model(spark, data_dir)
     requests = _stream(spark, data_dir, "scoring_requests", read_scoring_requests(spark, data_dir).schema)
     streams.score_requests_stream(requests, model, f"{run}/checkpoint", f"{run}/sink")
-    scored = spark.read.parquet(f"{run}/sink/scored").drop("batch_id")
-    rejected = spark.read.parquet(f"{run}/sink/quarantine").drop("batch_id")
-    return scored.unionByName(rejected)
+    return streams.current_answers(spark, f"{run}/sink")
 
 
-def stream_ingest_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream-archives")
+def stream_ingest_archives_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Stream the landed archives into the event table ``table``, or into a new one; returns the table."""
+    run, table = new_run_dir(spark, "stream-archives"), table or catalog.new_table_name()
     files = _stream(spark, data_dir, "archive_files", read_archive_files(spark, data_dir).schema)
-    streams.ingest_archives_stream(files, read_code_table(spark, data_dir), f"{run}/checkpoint", f"{run}/sink")
-    return spark.read.parquet(f"{run}/sink/events").select(*catalog.PUBLISHED_COLUMNS)
-
-
+    codes = read_code_table(spark, data_dir)
+    streams.ingest_archives_stream(files, codes, f"{run}/checkpoint", table, f"{run}/unreadable")
+    return spark.table(table).select(*catalog.PUBLISHED_COLUMNS)

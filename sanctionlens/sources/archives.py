@@ -10,6 +10,7 @@ typing, joins) is built-in Spark.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import itertools
 import sys
@@ -18,6 +19,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,7 +32,7 @@ from sanctionlens.schema import (
     GKG_ARCHIVE_PATTERN,
     HEADER_FIRST_FIELD,
 )
-from sanctionlens.sources.links import archive_name_columns
+from sanctionlens.sources.links import archive_name_columns, extract_links, parse_archive_names
 
 # The unpacking functions travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -116,6 +118,16 @@ def _archive_members(path: str, content: bytes) -> Iterator[tuple]:
         yield path, info.filename, True, lines, headers, short if is_export else None
 
 
+def _archive_opens(path: str, content: bytes) -> Iterator[tuple]:
+    """One row with the path and whether the file is a whole zip archive."""
+    try:
+        _open_zip(content)
+    except Exception:
+        yield path, False
+    else:
+        yield path, True
+
+
 def in_blocks(rows: Iterable[tuple], schema: pa.Schema, most_rows: int = LINES_PER_BLOCK) -> Iterator[pa.RecordBatch]:
     """Arrow batches of at most ``most_rows`` rows, so memory does not grow with the archive."""
     rows = iter(rows)
@@ -148,6 +160,21 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
 
 
+def read_landed_days(spark: SparkSession, folder: str, start: str, end: str) -> DataFrame:
+    """Zip files landed for days start..end: those in ``<folder>/<any drop>/<yyyyMMdd>/``.
+
+    Files of other days are not even listed, let alone read.
+    """
+    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+    days = [f"{first + dt.timedelta(i):%Y%m%d}" for i in range((last - first).days + 1)]
+    try:
+        return spark.read.format("binaryFile").load(f"{folder}/*/{{{','.join(days)}}}/*.zip")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LANDED_SCHEMA)
+
+
 def stream_landed_files(spark: SparkSession, folder: str, files_per_batch: int = 64) -> DataFrame:
     """The same files as a stream that picks up new ones as they land."""
     reader = spark.readStream.format("binaryFile").schema(LANDED_SCHEMA).option("recursiveFileLookup", "true")
@@ -216,6 +243,36 @@ def pending_archives(files: DataFrame, loaded: DataFrame, start: str, end: str)
     return in_range.join(done, on="path", how="left_anti").select("path", "file_name", "archive_date", "length")
 
 
+def archive_fetch_plan(pages: DataFrame, files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Compare index pages, landed files and the load log, one row per archive name.
+
+    ``to_fetch`` marks archives of a real day that a page lists and that neither landed
+    whole nor were loaded; a file that does not open as a zip has to be fetched again.
+    Repeated links and load records count once.
+    """
+    links = parse_archive_names(extract_links(pages)).groupBy("file_name").agg(
+        F.count_distinct("url").alias("listed"), F.min("url").alias("url")
+    )
+    named = files.withColumns(archive_name_columns(file_name())).where("file_name <> ''")
+    opened = _unpacked(named, _archive_opens, "path string, readable boolean")
+    landed = opened.groupBy(archive_name_columns(file_name())["file_name"].alias("file_name")).agg(
+        F.count_if("readable").alias("landed"), F.count_if(~F.col("readable")).alias("damaged")
+    )
+    done = loaded.groupBy("file_name").agg(F.count_distinct("path").alias("loaded"))
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("listed", "landed", "damaged", "loaded")}
+    plan = links.join(landed, "file_name", "full").join(done, "file_name", "left").withColumns(counts)
+    names = archive_name_columns(F.col("file_name"))
+    missing = (F.col("listed") > 0) & names["archive_date"].isNotNull() & (F.col("landed") + F.col("loaded") == 0)
+    return plan.select(
+        "file_name",
+        names["kind"].alias("kind"),
+        names["archive_date"].alias("archive_date"),
+        "url",
+        *counts,
+        missing.alias("to_fetch"),
+    )
+
+
 def gkg_raw_lines(files: DataFrame) -> DataFrame:
     """Knowledge-graph archive lines, split on tabs, with the archive's kind and day."""
     name = file_name()

@@ -2,10 +2,13 @@
 
 The table is a Parquet catalog table partitioned by ``archive_date`` and, below
 it, by ``archive``, a short name for the file that the rows came from.  All loaders
-share this layout, so each can load into a table that another made.  Loading a
-range replaces its days, also those that no archive fills any more; the resumable
-loader and the publisher of rows already read replace the archives they load.
-Either way a rerun gives the same table, and everything else stays as it was.
+share this layout and can fill one table together.  The names tell landed archives from
+rows read elsewhere, and a loader replaces or removes only partitions of its own kind.
+New rows are always stored before partitions that got none are emptied, so a load that
+stops leaves every day's old or new rows, and running it again completes it.
+
+The table lies in a folder named after it, below ``spark.sql.warehouse.dir`` unless another
+location is given.  A session whose catalog does not know it yet finds it there by name.
 """
 
 from __future__ import annotations
@@ -13,11 +16,13 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanctionlens.operators.prepare import cast_measures, enrich_with_descriptions
+from sanctionlens.operators.revisions import one_delivery_per_id
 from sanctionlens.schema import EVENT_COLUMNS, EXPORT_ARCHIVE_PATTERN, EXPORT_MEMBER_SUFFIX
 from sanctionlens.sources.archives import (
     export_archives,
@@ -34,6 +39,54 @@ PUBLISHED_COLUMNS = EVENT_COLUMNS + ["EventDescription", "archive_date"]
 PARTITION_COLUMNS = ["archive_date", "archive"]
 
 
+# Kinds of partitions: rows of landed archives, and rows that were already read.
+LANDED, READ = "landed", "read"
+
+
+def archive_key(path_col: str = "path", kind: str = LANDED) -> F.Column:
+    """A stable partition value naming the file that a row came from."""
+    return F.concat(F.lit(f"{kind}-"), F.sha2(F.col(path_col), 256).substr(1, 20))
+
+
+def new_table_name() -> str:
+    """A name of its own for the table of a load for which none was given."""
+    return f"gdelt.events_{uuid.uuid4().hex[:8]}"
+
+
+def lasting_dir(spark: SparkSession, table: str) -> str:
+    """The folder in which a table of this name lies if its creator named none."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tables/{table}"
+
+
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether there is a table of this name; one that only its folder shows is put into the catalog."""
+    if spark.catalog.tableExists(table):
+        return True
+    location = lasting_dir(spark, table)
+    if not _holds_rows(spark, location):
+        return False
+    _create(spark.read.parquet(location), table, location)
+    return True
+
+
+def _holds_rows(spark: SparkSession, location: str) -> bool:
+    stored = read_stored(spark, location, "GLOBALEVENTID bigint")
+    return stored is not None and not stored.isEmpty()
+
+
+def _create(like: DataFrame, table: str, location: str) -> None:
+    """Put ``table`` into the catalog with the columns of ``like`` and whatever rows its location holds."""
+    spark = like.sparkSession
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in like.schema)
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{location}'"
+    )
+    if _holds_rows(spark, location):
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+
+
 @contextlib.contextmanager
 def partition_overwrite(spark: SparkSession, mode: str):
     """Overwrite partitions in ``mode`` (static: all that match, dynamic: those with new rows) for a while."""
@@ -49,57 +102,63 @@ def partition_overwrite(spark: SparkSession, mode: str):
             spark.conf.set(key, previous)
 
 
-def publish(df: DataFrame, table: str, location: str | None = None, replace_all: bool = False) -> str:
-    """Create ``table`` (and its database), or replace its rows or just the archives that ``df`` holds.
+def publish(df: DataFrame, table: str, location: str | None = None) -> str:
+    """Replace the partitions of ``table`` that ``df`` has rows for, creating the table if it is missing.
 
     ``df`` needs the published columns and ``archive``.  A table with other columns
     is refused before anything is written.
     """
     spark = df.sparkSession
     rows = df.select(*PUBLISHED_COLUMNS[:-1], *PARTITION_COLUMNS)
-    if "." in table:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.rsplit('.', 1)[0]}")
-    if not spark.catalog.tableExists(table):
-        # One writer per day and file, and more for days that are large.
-        writer = rows.hint("rebalance", *PARTITION_COLUMNS).write.format("parquet").partitionBy(*PARTITION_COLUMNS)
-        if location is not None:
-            writer = writer.option("path", location)
-        writer.saveAsTable(table)
-        return table
+    if not table_exists(spark, table):
+        _create(rows, table, location or lasting_dir(spark, table))
     if spark.table(table).columns != rows.columns:
         raise ValueError(f"{table} is not a table of published events: its columns differ")
-    with partition_overwrite(spark, "static" if replace_all else "dynamic"):
+    # One writer per day and file, and more for days that are large.
+    with partition_overwrite(spark, "dynamic"):
         rows.hint("rebalance", *PARTITION_COLUMNS).write.insertInto(table, overwrite=True)
     return table
 
 
-def clear_days(spark: SparkSession, table: str, start: str, end: str) -> None:
-    """Remove the rows of every stored day from ``start`` to ``end``, both ends included."""
-    stored = spark.table(table)
-    nothing = spark.createDataFrame([], stored.drop("archive_date").schema)
-    days = stored.select("archive_date").where(F.col("archive_date").between(start, end)).distinct()
+def empty_partitions(table: str, own: DataFrame, filled: DataFrame) -> None:
+    """Remove the rows of the partitions in ``own`` that are not in ``filled``."""
+    spark = own.sparkSession
+    same = [own[c].eqNullSafe(filled[c]) for c in PARTITION_COLUMNS]
+    nothing = spark.createDataFrame([], spark.table(table).drop(*PARTITION_COLUMNS).schema)
     with partition_overwrite(spark, "static"):
-        for (day,) in days.collect():
+        for day, archive in own.join(filled, same, "left_anti").collect():
+            day = "NULL" if day is None else f"DATE '{day}'"
             spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (archive_date = DATE '{day}', archive) SELECT * FROM {{nothing}}",
+                f"INSERT OVERWRITE TABLE {table} PARTITION (archive_date = {day}, archive = '{archive}') SELECT * FROM {{nothing}}",
                 nothing=nothing,
             )
 
 
+def stored_partitions(spark: SparkSession, table: str, kind: str) -> DataFrame:
+    """Day and name of each partition of one kind that holds rows."""
+    return spark.table(table).where(F.col("archive").startswith(f"{kind}-")).select(*PARTITION_COLUMNS).distinct()
+
+
 def typed_described_events(events: DataFrame, codes: DataFrame) -> DataFrame:
     """Event rows with parsed measures and their code description."""
     return enrich_with_descriptions(cast_measures(events), codes)
 
 
 def publish_event_table(events: DataFrame, codes: DataFrame, table: str, location: str | None = None) -> str:
-    """Make ``table`` hold exactly these event rows, typed and described, by archive day.
+    """Publish rows already read, typed and described, by archive day.
 
-    The archive day is the first eight characters of ``source_file``.
+    They replace all rows that were published this way before; landed archives that
+    other loaders put into the table stay.  The archive day is the first eight
+    characters of ``source_file``.
     """
-    rows = typed_described_events(events, codes).withColumns(
-        {"archive_date": parse_yyyymmdd(F.substring("source_file", 1, 8)), "archive": archive_key("source_file")}
-    )
-    return publish(rows, table, location, replace_all=True)
+    partition = {
+        "archive_date": parse_yyyymmdd(F.substring("source_file", 1, 8)),
+        "archive": archive_key("source_file", READ),
+    }
+    publish(typed_described_events(events, codes).withColumns(partition), table, location)
+    filled = events.select("source_file").distinct().select(*[c.alias(name) for name, c in partition.items()])
+    empty_partitions(table, stored_partitions(events.sparkSession, table, READ), filled)
+    return table
 
 
 def archive_event_rows(archives: DataFrame, codes: DataFrame, fail_on_unreadable: bool = True) -> DataFrame:
@@ -122,16 +181,16 @@ def ingest_archive_range(
     """Load every export archive landed for days start..end into ``table``.
 
     An in-range archive that cannot be opened fails the job, naming its path.
-    The days of the range are replaced whole, and a day without archives is left
-    empty; other days stay as they were.
+    The landed archives of the range are replaced whole, and those that are gone lose
+    their rows; other days, and rows that were not landed as archives, stay.
     """
-    spark = files.sparkSession
     rows = archive_event_rows(export_archives_in_range(files, start, end), codes).withColumn("archive", archive_key())
-    if spark.catalog.tableExists(table):
-        # Unpacked and stored first, so that an unreadable archive fails before anything is removed.
-        rows = checkpointed(rows)
-        clear_days(spark, table, start, end)
-    return publish(rows, table, location)
+    # Unpacked once, for the table and for the list of partitions that have rows.
+    rows = checkpointed(rows)
+    publish(rows, table, location)
+    own = stored_partitions(files.sparkSession, table, LANDED).where(F.col("archive_date").between(start, end))
+    empty_partitions(table, own, rows.select(*PARTITION_COLUMNS).distinct())
+    return table
 
 
 def reload_archive_day(files: DataFrame, codes: DataFrame, day: str, table: str, location: str | None = None) -> str:
@@ -139,11 +198,6 @@ def reload_archive_day(files: DataFrame, codes: DataFrame, day: str, table: str,
     return ingest_archive_range(files, codes, day, day, table, location)
 
 
-def archive_key(path_col: str = "path") -> F.Column:
-    """A stable partition value naming one landed archive."""
-    return F.sha2(F.col(path_col), 256).substr(1, 20)
-
-
 def resume_ingest(
     files: DataFrame,
     loaded_log: DataFrame,
@@ -189,9 +243,36 @@ def resume_ingest(
     return paths
 
 
+LOAD_LOG_SCHEMA = "path string, file_name string, archive_date date, loaded_at timestamp, row_count bigint"
+
+
+def load_log(spark: SparkSession, table: str) -> DataFrame:
+    """Which archives ``table`` holds, as its lasting load log tells; no rows if nothing was recorded yet."""
+    stored = read_stored(spark, lasting_dir(spark, f"{table}_loads"), LOAD_LOG_SCHEMA)
+    return spark.createDataFrame([], LOAD_LOG_SCHEMA) if stored is None else stored
+
+
+def record_loads(loads: DataFrame, table: str) -> None:
+    """Note in the load log that ``table`` holds these archives already."""
+    columns = [name.split()[0] for name in LOAD_LOG_SCHEMA.split(", ")]
+    loads.select(*columns).write.mode("append").parquet(lasting_dir(loads.sparkSession, f"{table}_loads"))
+
+
+def load_new_archives(files: DataFrame, codes: DataFrame, start: str, end: str, table: str) -> list[str]:
+    """Bring ``table`` up to date with the archives landed for days start..end.
+
+    Only archives that the table's lasting load log does not list are read, and each
+    is recorded after its rows are stored.  Returns the paths that were added.
+    """
+    spark = files.sparkSession
+    return resume_ingest(
+        files, load_log(spark, table), codes, start, end, table, lasting_dir(spark, f"{table}_loads")
+    )
+
+
 def _key(path: str) -> str:
     """The value ``archive_key`` gives for ``path``."""
-    return hashlib.sha256(path.encode("utf-8")).hexdigest()[:20]
+    return f"{LANDED}-{hashlib.sha256(path.encode('utf-8')).hexdigest()[:20]}"
 
 
 def all_export_archive_rows(files: DataFrame, codes: DataFrame) -> DataFrame:
@@ -200,36 +281,40 @@ def all_export_archive_rows(files: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.select(*PUBLISHED_COLUMNS)
 
 
-def upsert_event_revisions(batch: DataFrame, folder: str, id_block: int = 1 << 20) -> None:
-    """Merge event deliveries into a table keyed by GLOBALEVENTID at ``folder``.
+def merge_by_id(batch: DataFrame, folder: str, latest: bool = True, id_block: int = 1 << 20) -> None:
+    """Merge event deliveries into the table at ``folder``, which holds each GLOBALEVENTID once.
 
-    Each id keeps the row with the greatest DATEADDED; among different rows
-    with that day, the one that sorts last comparing columns in order as text,
-    nulls first.  The table is partitioned by blocks of consecutive ids, and a
-    merge rewrites only the blocks the batch touches: existing and new rows of
-    those blocks are reduced to one row per id and written back with dynamic
-    partition overwrite.  The reduction is a partial/final aggregation keyed by
-    id, so no task gathers more than one id's versions.
+    Each id keeps its latest delivery, or else its first (see ``one_delivery_per_id``),
+    so neither the order of merges nor repeating one changes the table.  It is
+    partitioned by blocks of consecutive ids, and a merge rewrites only the blocks
+    that the batch touches.
     """
     spark = batch.sparkSession
-    columns = [c for c in batch.columns if c != "id_block"]
     incoming = batch.withColumn("id_block", F.floor(F.col("GLOBALEVENTID") / id_block).cast("bigint"))
     # The touched blocks are few (one per 2^20 ids); listing them lets the read
     # of the existing table skip every other block's files.
     touched = [r[0] for r in incoming.select("id_block").distinct().collect()]
-    existing = read_stored(spark, folder)
-    combined = incoming.select(*columns, "id_block")
-    if existing is not None:
-        current = existing.filter(F.col("id_block").isin(touched))
-        combined = current.select(*columns, "id_block").unionByName(combined)
-    rank = F.struct(F.col("DATEADDED"), *[F.col(c).cast("string") for c in columns])
-    latest = combined.groupBy("GLOBALEVENTID", "id_block").agg(
-        F.max_by(F.struct(*columns), rank).alias("_row")
+    # With its schema given, a table that no row was ever written to can be read as well.
+    existing = read_stored(spark, folder, incoming.schema)
+    if existing is None:
+        merged = one_delivery_per_id(incoming, latest)
+    else:
+        current = existing.filter(F.col("id_block").isin(touched)).select(*incoming.columns)
+        # Stored apart first, as the files it is read from are about to be replaced.
+        merged = checkpointed(one_delivery_per_id(current.unionByName(incoming), latest))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(folder)
+
+
+def affected_countries(spark: SparkSession, table: str, added: list[str]) -> DataFrame:
+    """Sanction events per action country in ``table``, and how many of them the archives ``added`` did not bring.
+
+    A sanction event is one whose description contains "sanction".
+    """
+    is_new = F.col("archive").isin([_key(path) for path in added])
+    rows = spark.table(table).where(F.col("EventDescription").contains("sanction") & F.col("ActionGeo_CountryCode").isNotNull())
+    return rows.groupBy("ActionGeo_CountryCode").agg(
+        F.count_if(~is_new).alias("before"), F.count(F.lit(1)).alias("count")
     )
-    merged = latest.select("_row.*", "id_block")
-    staged = merged.checkpoint(eager=True) if existing is not None else merged
-    # Only the touched id blocks are replaced.
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(folder)
 
 
 def query_events(spark: SparkSession, sql: str, args: dict | None = None, read_only: bool = False) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,14 +10,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def files_mark(table: DataFrame) -> str:
-    """A short text that changes whenever files of a stored table are added, removed or rewritten."""
-    file = [F.col(f"_metadata.{part}") for part in ("file_path", "file_size", "file_modification_time")]
-    seen = table.select(F.xxhash64(*file).alias("file")).distinct()
-    found = seen.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.bit_xor("file"), F.lit(0)).alias("mark")).first()
-    return f"{found['n']}-{found['mark'] & (2**64 - 1):x}"
-
-
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coded events as read from the daily export files (measures still text)."""
     return read_table(spark, data_dir, "coded_events")

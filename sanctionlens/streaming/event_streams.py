@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,9 @@ from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, sql_date
 from sanctionlens.learning.requests import first_receipt, score_requests, validate_requests
 from sanctionlens.operators.prepare import parse_event_date, sanctions_by_code, sanctions_by_description
 from sanctionlens.operators.history import HISTORY_COLUMNS, TARGET
-from sanctionlens.schema import EXPORT_MEMBER_SUFFIX
+from sanctionlens.schema import EXPORT_MEMBER_SUFFIX, LABEL, SCORING_INPUTS
 from sanctionlens.sources import archives, catalog
+from sanctionlens.sources.event_lines import apply_event_schema
 from sanctionlens.workspace import checkpointed, read_stored
 
 # How late a sanction event may arrive, in days after it happened, and still be counted.
@@ -90,43 +90,13 @@ def daily_sanction_counts_stream(events: DataFrame, checkpoint: str, folder: str
 # ------------------------------------------------------------------- de-duplication
 
 
-def first_delivery_per_id(rows: DataFrame) -> DataFrame:
-    """One row per GLOBALEVENTID: least DATEADDED, then first by columns as text, nulls first."""
-    columns = rows.columns
-    order = F.struct(F.col("DATEADDED"), *[F.col(c).cast("string") for c in columns])
-    best = rows.groupBy("GLOBALEVENTID").agg(F.min_by(F.struct(*columns), order).alias("_row"))
-    return best.select("_row.*")
+def dedupe_events_stream(events: DataFrame, checkpoint: str, folder: str) -> None:
+    """Keep each event once in the table at ``folder``, as its first delivery.
 
-
-# The part of the de-duplicated output that says which ids were passed on.
-_EMITTED_IDS = "GLOBALEVENTID bigint, batch_id bigint, id_block bigint"
-
-
-def dedupe_events_stream(events: DataFrame, checkpoint: str, folder: str, id_block_bits: int = 20) -> None:
-    """Pass each event id on once, keeping its first delivery.
-
-    The ids already passed on are the stream's state: the output folder,
-    partitioned by batch and by id block (2^20 consecutive ids).  A batch keeps
-    the first delivery of each id it holds and drops ids an earlier batch passed
-    on, reading back only the id blocks the batch touches; a replayed batch
-    overwrites its own partition, so no id is ever emitted twice.
+    Batches are merged into the table, so a first delivery that lands after a later
+    one takes its place, and a replayed batch changes nothing.
     """
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        block = F.shiftright("GLOBALEVENTID", id_block_bits)
-        best = first_delivery_per_id(batch).withColumn("id_block", block)
-        # The touched blocks come from the batch's ids alone (a narrow scan), not
-        # from the per-id reduction, which then runs once, for the write.
-        touched = [r[0] for r in batch.select(block.alias("b")).distinct().collect()]
-        emitted = read_stored(spark, folder, _EMITTED_IDS)
-        fresh = best
-        if emitted is not None:
-            seen = emitted.filter((F.col("batch_id") != batch_id) & F.col("id_block").isin(touched))
-            fresh = best.join(seen.select("GLOBALEVENTID"), on="GLOBALEVENTID", how="left_anti")
-        fresh.write.mode("overwrite").partitionBy("id_block").parquet(_batch_dir(folder, batch_id))
-
-    run_to_end(events, checkpoint, sink)
+    run_to_end(events, checkpoint, lambda batch, _: catalog.merge_by_id(batch, folder, latest=False))
 
 
 # -------------------------------------------------------------- sanction history
@@ -202,68 +172,122 @@ def current_previous_sanction_flags(spark: SparkSession, folder: str) -> DataFra
 # --------------------------------------------------------------- request scoring
 
 
-_ANSWERED_IDS = "request_id bigint, batch_id bigint"
+_ANSWERED = "request_id bigint, received_at timestamp, batch_id bigint"
 
 
 def score_requests_stream(requests: DataFrame, model: PipelineModel, checkpoint: str, folder: str) -> None:
-    """Score requests once per request_id as they arrive; quarantine rejects.
+    """Score requests as they arrive; quarantine rejects.
 
-    Of a request's receipts in one batch the earliest counts, and ids that an
-    earlier batch answered are dropped.  The answers themselves say which those
-    are, so a request is never lost for coming late, in whatever order files land.
+    Of a request's receipts the earliest counts: later ones are dropped, in whatever
+    batch they come, and one that arrives out of order is answered anew.  Answers are
+    read with ``current_answers``.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = first_receipt(batch)
         for answers in ("scored", "quarantine"):
-            answered = read_stored(batch.sparkSession, f"{folder}/{answers}", _ANSWERED_IDS)
+            answered = read_stored(batch.sparkSession, f"{folder}/{answers}", _ANSWERED)
             if answered is not None:
-                earlier = answered.filter(F.col("batch_id") != batch_id).select("request_id")
-                fresh = fresh.join(earlier, on="request_id", how="left_anti")
+                earlier = answered.filter(F.col("batch_id") != batch_id).alias("answered")
+                is_retry = F.expr("answered.request_id = fresh.request_id AND answered.received_at <= fresh.received_at")
+                fresh = fresh.alias("fresh").join(earlier, is_retry, "left_anti")
         # Stored once: writing the scores changes what the quarantine would be read against.
         parsed = checkpointed(validate_requests(fresh))
-        results = score_requests(parsed, model)
-        results.filter(F.col("status") == "scored").write.mode("overwrite").parquet(
-            _batch_dir(f"{folder}/scored", batch_id)
-        )
-        results.filter(F.col("status") == "rejected").write.mode("overwrite").parquet(
-            _batch_dir(f"{folder}/quarantine", batch_id)
-        )
+        results = score_requests(parsed, model).join(parsed.select("request_id", "received_at"), "request_id")
+        for answers, status in (("scored", "scored"), ("quarantine", "rejected")):
+            results.filter(F.col("status") == status).write.mode("overwrite").parquet(_batch_dir(f"{folder}/{answers}", batch_id))
 
     run_to_end(requests, checkpoint, sink)
 
 
+def current_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """One answer per request: that to its earliest receipt."""
+    answers = spark.read.parquet(f"{folder}/scored").unionByName(spark.read.parquet(f"{folder}/quarantine"))
+    columns = [c for c in answers.columns if c not in ("received_at", "batch_id")]
+    first = F.min_by(F.struct(*columns), F.struct("received_at", "batch_id"))
+    return answers.groupBy(F.col("request_id").alias("_id")).agg(first.alias("_first")).select("_first.*")
+
+
 # ---------------------------------------------------------------- archive ingest
 
 
-def ingest_archives_stream(files: DataFrame, codes: DataFrame, checkpoint: str, folder: str) -> None:
-    """Load each newly landed export archive into the table at ``folder/events``.
+def _unpacked_once(landed: DataFrame, unreadable: str, batch_id: int) -> DataFrame:
+    """Export lines of a batch of archives, stored; those that cannot be opened are listed in ``unreadable``."""
+    entries = checkpointed(archives.zip_entries(archives.export_archives(landed), EXPORT_MEMBER_SUFFIX))
+    bad = entries.filter(F.col("error").isNotNull()).select("path", "error")
+    bad.write.mode("overwrite").parquet(_batch_dir(unreadable, batch_id))
+    return entries.filter(F.col("error").isNull()).drop("error")
+
 
-    Rows go to (archive_date, batch_id) partitions, overwritten per batch, so a
-    replayed batch replaces its own rows; unreadable archives are listed in
-    ``folder/unreadable`` and skipped.
+def ingest_archives_stream(files: DataFrame, codes: DataFrame, checkpoint: str, table: str, unreadable: str) -> None:
+    """Load each newly landed export archive into the event table ``table``.
+
+    An archive's rows replace its own partitions, so a replayed batch loads nothing
+    twice.  Unreadable archives are listed in the folder ``unreadable`` and skipped.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        landed = archives.export_archives(batch.select("path", "length", "content"))
-        # Each archive is unpacked once: lines and error rows are kept on disk
-        # for the two writes of this batch, then released.
-        entries = archives.zip_entries(landed, EXPORT_MEMBER_SUFFIX).persist(StorageLevel.DISK_ONLY)
-        try:
-            lines = entries.filter(F.col("error").isNull()).drop("error")
-            rows = catalog.event_rows_from_lines(lines, codes).withColumn("batch_id", F.lit(batch_id))
-            # Only this batch's (archive_date, batch_id) partitions are replaced.
-            rows.select(*catalog.PUBLISHED_COLUMNS, "batch_id").write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("archive_date", "batch_id").parquet(f"{folder}/events")
-            bad = entries.filter(F.col("error").isNotNull()).select("path", "error")
-            bad.write.mode("overwrite").parquet(_batch_dir(f"{folder}/unreadable", batch_id))
-        finally:
-            entries.unpersist()
+        rows = catalog.event_rows_from_lines(_unpacked_once(batch, unreadable, batch_id), codes)
+        catalog.publish(rows.withColumn("archive", catalog.archive_key()), table)
 
     run_to_end(files, checkpoint, sink)
 
 
+# -------------------------------------------------------------- country outlook
+
+
+_OUTLOOK_SUMS = ["events", "prediction_sum", "labelled", "actual_sum"]
+
+
+def country_outlook_stream(files: DataFrame, model: PipelineModel, checkpoint: str, folder: str) -> None:
+    """Keep the mean predicted score of each target country's sanction events current.
+
+    Every batch of landed archives is scored and summed up by country, and the sums are
+    added to those of the batch before; both lie in ``folder/sums``, by batch.  As a
+    replayed batch starts from the same earlier sums, no file counts twice.  Archives
+    that cannot be opened are listed in ``folder/unreadable``.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        events = apply_event_schema(_unpacked_once(batch, f"{folder}/unreadable", batch_id))
+        usable = sanctions_by_code(events).dropna(subset=["Actor2CountryCode", *SCORING_INPUTS])
+        scored = model.transform(usable.select("Actor2CountryCode", *SCORING_INPUTS, LABEL))
+        sums = scored.groupBy("Actor2CountryCode").agg(
+            F.count(F.lit(1)).alias("events"),
+            F.sum("prediction").alias("prediction_sum"),
+            F.count(LABEL).alias("labelled"),
+            F.coalesce(F.sum(LABEL), F.lit(0.0)).alias("actual_sum"),
+        )
+        before = _sums_before(batch.sparkSession, folder, batch_id)
+        if before is not None:
+            both = sums.unionByName(before)
+            sums = both.groupBy("Actor2CountryCode").agg(*[F.sum(c).alias(c) for c in _OUTLOOK_SUMS])
+        sums.write.mode("overwrite").parquet(_batch_dir(f"{folder}/sums", batch_id))
+
+    run_to_end(files, checkpoint, sink)
+
+
+def _sums_before(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame | None:
+    """The latest stored sums, or the latest before a batch; None if there are none."""
+    stored = read_stored(spark, f"{folder}/sums")
+    if stored is None:
+        return None
+    earlier = stored if batch_id is None else stored.filter(F.col("batch_id") < batch_id)
+    last = earlier.agg(F.max("batch_id")).first()[0]
+    return None if last is None else earlier.filter(F.col("batch_id") == last).drop("batch_id")
+
+
+def current_country_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, mean predicted score and mean actual score per target country, as of the latest batch."""
+    return _sums_before(spark, folder).select(
+        "Actor2CountryCode",
+        "events",
+        (F.col("prediction_sum") / F.col("events")).alias("mean_prediction"),
+        "labelled",
+        F.when(F.col("labelled") > 0, F.col("actual_sum") / F.col("labelled")).alias("mean_actual"),
+    )
+
+
 # ------------------------------------------------------------- reference SQL
 # The final answer of the daily counts stream, stated in SQL over coded_events.
 

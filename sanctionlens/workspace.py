@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
 
 def work_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for ``DataFrame.checkpoint``.
@@ -41,7 +43,7 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/sanctionlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_stored(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was ever written there.
 
     Any other failure to read is raised: taking it for an empty table would make

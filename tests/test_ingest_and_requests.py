@@ -109,9 +109,9 @@ def test_upsert_is_order_independent(spark):
     base = [(1, 20240101, "a"), (1, 20240105, "b"), (2, 20240101, "c"), (2, 20240101, "d"), (3, 20240102, None)]
     df = spark.createDataFrame(base, "GLOBALEVENTID long, DATEADDED long, note string")
     one, two = tempfile.mkdtemp(prefix="up-"), tempfile.mkdtemp(prefix="up-")
-    catalog.upsert_event_revisions(df, f"{one}/t")
+    catalog.merge_by_id(df, f"{one}/t")
     for part in (df.filter("DATEADDED > 20240101"), df.filter("DATEADDED <= 20240101"), df):
-        catalog.upsert_event_revisions(part, f"{two}/t")
+        catalog.merge_by_id(part, f"{two}/t")
     rows = lambda p: sorted(tuple(r) for r in spark.read.parquet(p).select("GLOBALEVENTID", "DATEADDED", "note").collect())
     assert rows(f"{one}/t") == rows(f"{two}/t") == [(1, 20240105, "b"), (2, 20240101, "d"), (3, 20240102, None)]
 
@@ -190,14 +190,13 @@ def test_read_only_questions_reject_changes(spark):
     assert spark.catalog.tableExists("answers_probe")
 
 
-def test_hot_archive_lines_are_spread(spark):
-    big = _zip({"20240810.export.CSV": "\n".join(_line(i) for i in range(3000))})
+def test_a_hot_archive_gives_all_its_lines(spark):
+    big = _zip({"20240810.export.CSV": "\n".join(_line(i) for i in range(30_000))})
     small = _zip({"20240811.export.CSV": _line(9)})
     files = _files(spark, [("/l/a/20240810.export.CSV.zip", big), ("/l/b/20240811.export.CSV.zip", small),
                            ("/l/c/20240812.export.CSV.zip", small)])
-    entries = archives.zip_entries(files, "export.CSV")
-    assert "RoundRobinPartitioning" in entries._jdf.queryExecution().executedPlan().toString()
-    assert entries.filter(F.col("error").isNull()).count() == 3002
+    lines = archives.zip_entries(files, "export.CSV")
+    assert {r["path"][3]: r["count"] for r in lines.groupBy("path").count().collect()} == {"a": 30_000, "b": 1, "c": 1}
 
 
 def test_reload_keeps_other_days_and_rerun_is_idempotent(spark, landed):
@@ -243,16 +242,103 @@ def test_loaders_share_one_table(spark, landed):
     assert rows_by_day() == first and set(first) == {"2024-08-10"}
 
 
-def test_a_question_uses_the_published_table_until_events_change(spark, data_root, monkeypatch):
-    first = ingest_jobs.ask_events_sql_job(spark, f"{data_root}/sf0.001", table="gdelt.events_test_ask").collect()
+def test_a_question_only_reads(spark, data_root, landed, monkeypatch):
+    """Loaded archives are still there after a question, and also after the events are published again."""
+    codes = spark.createDataFrame(CODES, "EventCode string, EventDescription string")
+    table, small = "gdelt.events_test_ask", f"{data_root}/sf0.001"
+    first = ingest_jobs.ask_events_sql_job(spark, small, table=table).collect()
     assert first == sorted(first, key=lambda r: (-r.events, r.ActionGeo_CountryCode)) and first
-    published = []
-    original = catalog.publish_event_table
-    monkeypatch.setattr(catalog, "publish_event_table", lambda *a: published.append(1) or original(*a))
-    assert ingest_jobs.ask_events_sql_job(spark, f"{data_root}/sf0.001", table="gdelt.events_test_ask").collect() == first
-    assert not published
-    ingest_jobs.ask_events_sql_job(spark, f"{data_root}/odd", table="gdelt.events_test_ask")
-    assert published
+    published = spark.table(table).count()
+    catalog.ingest_archive_range(landed, codes, "2024-08-10", "2024-08-13", table)
+    both = spark.table(table).count()
+    assert both > published
+
+    with monkeypatch.context() as patched:
+        patched.setattr(catalog, "publish", lambda *_: pytest.fail("a question must not write"))
+        assert ingest_jobs.ask_events_sql_job(spark, small, table=table).collect() == first
+    assert spark.table(table).count() == both
+    assert ingest_jobs.publish_event_table_job(spark, small, table).count() == published
+    assert spark.table(table).count() == both
+
+
+def test_publishing_fewer_events_empties_only_their_own_days(spark, data_root, landed):
+    events = spark.read.parquet(f"{data_root}/sf0.001/coded_events.parquet")
+    codes = spark.createDataFrame(CODES, "EventCode string, EventDescription string")
+    table = "gdelt.events_test_fewer"
+    catalog.publish_event_table(events, codes, table)
+    catalog.ingest_archive_range(landed, codes, "2024-08-10", "2024-08-13", table)
+    loaded = spark.table(table).where("archive LIKE 'landed-%'").count()
+    # Some of the rows that stay came from a file without a real day in its name.
+    fewer = events.where("DATEADDED % 2 = 0").withColumn(
+        "source_file", F.expr("CASE WHEN DATEADDED % 4 = 0 THEN 'unnamed.export.CSV' ELSE source_file END")
+    )
+    for rows in (fewer, fewer.where("source_file <> 'unnamed.export.CSV'")):
+        catalog.publish_event_table(rows, codes, table)
+        assert spark.table(table).count() == loaded + catalog.typed_described_events(rows, codes).count()
+
+
+def test_a_stopped_range_load_leaves_no_day_empty(spark, landed, monkeypatch):
+    codes = spark.createDataFrame(CODES, "EventCode string, EventDescription string")
+    table = "gdelt.events_test_stopped"
+    catalog.ingest_archive_range(landed, codes, "2024-08-10", "2024-08-13", table)
+    rows = spark.table(table).count()
+    for step in ("publish", "empty_partitions"):
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(catalog, step, lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+            catalog.ingest_archive_range(landed, codes, "2024-08-10", "2024-08-13", table)
+        assert spark.table(table).count() == rows
+
+
+def _as_files(listing, folder):
+    for row in listing.collect():
+        target = f"{folder}{row['path']}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "wb") as handle:
+            handle.write(row["content"])
+
+
+def test_refreshing_adds_each_new_archive_once(spark, landed):
+    """A table known to later sessions by its name alone takes up what has landed since."""
+    codes = spark.createDataFrame(CODES, "EventCode string, EventDescription string")
+    root, table, days = tempfile.mkdtemp(prefix="refresh-"), "gdelt.events_test_refresh", ("2024-08-10", "2024-08-13")
+    _as_files(landed.where("path LIKE '%20240810.%'"), root)
+
+    def refresh(session):
+        files = archives.read_landed_days(session, f"{root}/landing", *days)
+        return catalog.load_new_archives(files, codes, *days, table)
+
+    assert len(refresh(spark)) == 1 and refresh(spark) == []
+    before = spark.table(table).count()
+    _as_files(landed, root)
+    # As if the catalog were that of another application: the name alone leads to the rows.
+    spark.sql(f"DROP TABLE {table}")
+    added = refresh(spark.newSession())
+    assert [os.path.basename(path) for path in added] == ["20240811.export.CSV.zip"]
+    assert spark.table(table).count() == before + 4 and refresh(spark) == []
+    log = catalog.load_log(spark, table).collect()
+    assert len(log) == 2 and sum(r.row_count for r in log) == before + 4
+    assert archives.read_landed_days(spark, f"{root}/landing", "2020-01-01", "2020-01-02").count() == 0
+
+
+def test_fetch_plan_compares_links_files_and_log(spark):
+    whole, names = _zip({}), ["20240810.export.CSV.zip", "20240811.gkg.csv.zip", "20240812.export.CSV.zip"]
+    pages = [
+        ("http://x.org/a/index.html", "".join(f'<a href="{n}">' for n in [*names, "20240231.export.CSV.zip", "20240813.export.CSV.zip"])),
+        ("http://x.org/b/index.html", f'<a href="{names[0]}"><a href="{names[0]}">'),
+    ]
+    files = _files(spark, [(f"/l/a/{names[0]}", whole), (f"/l/b/{names[0]}", b"broken"), (f"/l/a/{names[1]}", b"broken"),
+                           ("/l/a/20240101.export.CSV.zip", whole), ("/l/a/md5sums", b"x")])
+    loaded = spark.createDataFrame([(f"/old/{names[2]}", names[2])] * 2, "path string, file_name string")
+    plan = archives.archive_fetch_plan(spark.createDataFrame(pages, "page_url string, html string"), files, loaded)
+    found = {r.file_name: (r.url, r.listed, r.landed, r.damaged, r.loaded, r.to_fetch) for r in plan.collect()}
+    assert found == {
+        names[0]: (f"http://x.org/a/{names[0]}", 2, 1, 1, 0, False),
+        names[1]: (f"http://x.org/a/{names[1]}", 1, 0, 1, 0, True),
+        names[2]: (f"http://x.org/a/{names[2]}", 1, 0, 0, 1, False),
+        "20240231.export.CSV.zip": ("http://x.org/a/20240231.export.CSV.zip", 1, 0, 0, 0, False),
+        "20240813.export.CSV.zip": ("http://x.org/a/20240813.export.CSV.zip", 1, 0, 0, 0, True),
+        "20240101.export.CSV.zip": (None, 0, 1, 0, 0, False),
+    }
 
 
 def test_a_large_archive_leaves_in_several_blocks():
@@ -265,16 +351,11 @@ def test_a_large_archive_leaves_in_several_blocks():
 def test_landing_folders_are_read_and_streamed(spark, landed):
     """Archives as real files in dated folders give the lines that the stored listing gives."""
     folder = tempfile.mkdtemp(prefix="landing-")
-    for row in landed.collect():
-        target = f"{folder}{row['path']}"
-        os.makedirs(os.path.dirname(target), exist_ok=True)
-        with open(target, "wb") as handle:
-            handle.write(row["content"])
+    _as_files(landed, folder)
     expected = sorted(r["line"] for r in archives.read_zipped_lines(landed).collect())
     found = archives.read_zipped_lines(archives.read_landed_files(spark, folder))
     assert sorted(r["line"] for r in found.collect()) == expected
-    run = tempfile.mkdtemp(prefix="landing-stream-")
+    run, table = tempfile.mkdtemp(prefix="landing-stream-"), "gdelt.events_test_landing"
     codes = spark.createDataFrame(CODES, "EventCode string, EventDescription string")
-    event_streams.ingest_archives_stream(archives.stream_landed_files(spark, folder), codes, f"{run}/c", f"{run}/sink")
-    stored = spark.read.parquet(f"{run}/sink/events")
-    assert stored.count() == catalog.all_export_archive_rows(landed, codes).count()
+    event_streams.ingest_archives_stream(archives.stream_landed_files(spark, folder), codes, f"{run}/c", table, f"{run}/bad")
+    assert spark.table(table).count() == catalog.all_export_archive_rows(landed, codes).count()

@@ -52,11 +52,15 @@ def test_tuning_scores_every_candidate(spark, sf001):
     assert result.best["mean_cv_rmse"] == min(c["mean_cv_rmse"] for c in result.candidates)
 
 
-def test_large_training_sets_checkpoint_tree_state(spark):
-    assert ml.checkpoint_interval(10_000) == -1
-    assert ml.checkpoint_interval(50_000_000) == 10
-    regressor = ml.gbt_regressor(5, 20, 0.1, interval=ml.checkpoint_interval(50_000_000))
-    assert regressor.getCheckpointInterval() == 10 and regressor.getCacheNodeIds()
+def test_a_single_fold_has_no_error(spark, sf001):
+    """All validation rows are deliveries of one event, so none is held out from the others."""
+    rows = split_rows(spark, sf001).withColumn("GLOBALEVENTID", F.lit(7).cast("long"))
+    result = ml.tune_gbt(_part(rows, "validation"), grid={"maxDepth": [2, 3], "maxIter": [2], "stepSize": [0.1]})
+    assert [c["mean_cv_rmse"] for c in result.candidates] == [None, None] and result.best in result.candidates
+
+
+def test_tree_state_is_checkpointed():
+    assert ml.gbt_regressor(5, 20, 0.1).getCheckpointInterval() == 10
 
 
 def test_split_is_unchanged_by_repartitioning(spark, sf001):

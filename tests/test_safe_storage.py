@@ -1,11 +1,13 @@
 """Reads that fail must not cost stored rows, and tables may be files or folders."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from sanctionlens.learning import model as ml
+from sanctionlens.learning import requests
 from sanctionlens.operators import prepare, quality
 from sanctionlens.plans import model_jobs, stream_jobs
 from sanctionlens.schema import EVENT_COLUMNS
@@ -50,15 +52,29 @@ def test_every_request_is_answered_in_whatever_order_files_land(spark, data_root
         table.filter(newest_first == i).coalesce(1).write.parquet(f"{landing}/part-{i}")
     stream = event_streams.file_stream(spark, f"{landing}/part-*", table.schema, files_per_batch=1)
     event_streams.score_requests_stream(stream, model, f"{run}/checkpoint", f"{run}/sink")
-    answers = spark.read.parquet(f"{run}/sink/scored").unionByName(spark.read.parquet(f"{run}/sink/quarantine"))
-    assert sorted(r[0] for r in answers.select("request_id").collect()) == sorted(r[0] for r in table.select("request_id").distinct().collect())
+    answers = event_streams.current_answers(spark, f"{run}/sink")
+    expected = requests.score_requests(requests.parse_scoring_requests(table), model)
+    assert as_multiset(spark_rows(answers)) == as_multiset(spark_rows(expected))
+
+
+def test_an_earlier_receipt_is_answered_anew(spark, data_root):
+    """Receipts of one request are made up with different bodies, and the retry lands first."""
+    model = ml.fit_linear(prepare.model_rows(spark.read.parquet(f"{data_root}/sf0.01/coded_events.parquet")).select(
+        *model_jobs.SCORING_INPUTS, model_jobs.LABEL))
+    landing, run = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="answers-")
+    for i, hour in enumerate((12, 10, 11)):
+        receipt = [(1, dt.datetime(2024, 1, 1, hour), f'{{"GoldsteinScale": {hour}}}')]
+        spark.createDataFrame(receipt, "request_id long, received_at timestamp, body string").write.parquet(f"{landing}/part-{i}")
+        stream = event_streams.file_stream(spark, f"{landing}/part-*", spark.read.parquet(f"{landing}/part-0").schema)
+        event_streams.score_requests_stream(stream, model, f"{run}/checkpoint", f"{run}/sink")
+    assert [r.label for r in event_streams.current_answers(spark, f"{run}/sink").collect()] == [10.0]
 
 
 def test_a_failed_read_fails_the_merge_and_keeps_the_rows(spark, data_root, monkeypatch):
     events = spark.read.parquet(f"{data_root}/sf0.001/coded_events.parquet").limit(40)
     folder = tempfile.mkdtemp(prefix="merge-") + "/events"
     assert read_stored(spark, folder) is None
-    catalog.upsert_event_revisions(events, folder)
+    catalog.merge_by_id(events, folder)
     stored = as_multiset(spark_rows(spark.read.parquet(folder)))
 
     def broken(*_):
@@ -67,7 +83,7 @@ def test_a_failed_read_fails_the_merge_and_keeps_the_rows(spark, data_root, monk
     with monkeypatch.context() as patched:
         patched.setattr("pyspark.sql.readwriter.DataFrameReader.parquet", broken)
         with pytest.raises(OSError):
-            catalog.upsert_event_revisions(events, folder)
+            catalog.merge_by_id(events, folder)
     assert as_multiset(spark_rows(spark.read.parquet(folder))) == stored
 
 

@@ -5,23 +5,16 @@ import tempfile
 from pyspark.sql import functions as F
 
 from sanctionlens.operators import history, reports
+from sanctionlens.operators.revisions import one_delivery_per_id
 from sanctionlens.streaming import event_streams as streams
 from tests.helpers import as_multiset, spark_rows
 
 
-def _land_in_batches(spark, sf001, parts=3, in_day_order=False):
-    """Write coded_events as several files.
-
-    By default days are interleaved across files, so events dated before
-    earlier-seen ones arrive in later batches; ``in_day_order`` lands the
-    delivery days in order, as daily exports arrive.
-    """
+def _land_in_batches(spark, sf001, parts=3):
+    """Write coded_events as several files with interleaved days, so earlier ones arrive in later batches."""
     events = spark.read.parquet(f"{sf001}/coded_events.parquet")
     folder = tempfile.mkdtemp(prefix="landing-")
-    if in_day_order:
-        bucket = F.when(F.col("DATEADDED") < 20231201, 0).when(F.col("DATEADDED") < 20240401, 1).otherwise(2)
-    else:
-        bucket = F.pmod(F.col("DATEADDED"), F.lit(parts))
+    bucket = F.pmod(F.col("DATEADDED"), F.lit(parts))
     for i in range(parts):
         events.filter(bucket == i).coalesce(1).write.parquet(f"{folder}/part-{i}")
     return events, folder
@@ -45,18 +38,21 @@ def test_location_counts_and_history_flags_over_batches(spark, sf001):
     assert as_multiset(spark_rows(flags)) == as_multiset(spark_rows(history.had_previous_sanction(events)))
 
 
-def test_dedupe_keeps_first_delivery_once(spark, sf001):
-    events, folder = _land_in_batches(spark, sf001, in_day_order=True)
+def test_dedupe_keeps_first_delivery_in_whatever_order_days_land(spark, sf001):
+    events, folder = _land_in_batches(spark, sf001)
+    expected = as_multiset(spark_rows(one_delivery_per_id(events, latest=False)))
     run = tempfile.mkdtemp(prefix="dedupe-")
-    streams.dedupe_events_stream(_stream(spark, folder, events.schema), f"{run}/c", f"{run}/out")
-    out = spark.read.parquet(f"{run}/out").drop("batch_id")
-    assert out.count() == out.select("GLOBALEVENTID").distinct().count() == events.select("GLOBALEVENTID").distinct().count()
-    expected = streams.first_delivery_per_id(events)
-    got_days = out.select("GLOBALEVENTID", "DATEADDED")
-    assert got_days.subtract(expected.select("GLOBALEVENTID", "DATEADDED")).count() == 0
-    # A restart on the same checkpoint emits nothing new.
-    streams.dedupe_events_stream(_stream(spark, folder, events.schema), f"{run}/c", f"{run}/out")
-    assert spark.read.parquet(f"{run}/out").count() == out.count()
+    for _ in range(2):  # a restart on the same checkpoint changes nothing
+        streams.dedupe_events_stream(_stream(spark, folder, events.schema), f"{run}/c", f"{run}/out")
+        assert as_multiset(spark_rows(spark.read.parquet(f"{run}/out").select(*events.columns))) == expected
+
+
+def test_an_original_takes_the_place_of_its_revision(spark):
+    schema, run = "GLOBALEVENTID long, DATEADDED long, note string", tempfile.mkdtemp(prefix="late-")
+    for i, row in enumerate([(1, 20240812, "revision"), (1, 20240811, "original"), (1, 20240813, "later")]):
+        spark.createDataFrame([row], schema).write.parquet(f"{run}/in/part-{i}")
+        streams.dedupe_events_stream(_stream(spark, f"{run}/in", schema), f"{run}/c", f"{run}/out")
+    assert [r.note for r in spark.read.parquet(f"{run}/out").collect()] == ["original"]
 
 
 def test_request_stream_scores_each_request_once(spark, sf001):
@@ -73,7 +69,7 @@ def test_request_stream_scores_each_request_once(spark, sf001):
         table.filter(cut == i).coalesce(1).write.parquet(f"{folder}/part-{i}")
     run = tempfile.mkdtemp(prefix="request-stream-")
     streams.score_requests_stream(_stream(spark, folder, table.schema), model, f"{run}/c", f"{run}/sink")
-    got = spark.read.parquet(f"{run}/sink/scored").unionByName(spark.read.parquet(f"{run}/sink/quarantine")).drop("batch_id")
+    got = streams.current_answers(spark, f"{run}/sink")
     assert got.count() == got.select("request_id").distinct().count() == table.select("request_id").distinct().count()
     expected = req.score_requests(req.parse_scoring_requests(table), model)
     assert as_multiset(spark_rows(got)) == as_multiset(spark_rows(expected.select(*got.columns)))
@@ -88,13 +84,13 @@ def test_archive_stream_loads_each_line_once(spark, sf001):
     part = F.pmod(F.xxhash64("path"), F.lit(3))
     for i in range(3):
         files.filter(part == i).coalesce(1).write.parquet(f"{folder}/part-{i}")
-    run = tempfile.mkdtemp(prefix="archive-stream-")
+    run, table = tempfile.mkdtemp(prefix="archive-stream-"), "gdelt.events_test_stream"
     for _ in range(2):  # the second run restarts from the checkpoint and finds nothing new
-        streams.ingest_archives_stream(_stream(spark, folder, files.schema), codes, f"{run}/c", f"{run}/sink")
-    got = spark.read.parquet(f"{run}/sink/events").drop("batch_id").select(*catalog.PUBLISHED_COLUMNS)
+        streams.ingest_archives_stream(_stream(spark, folder, files.schema), codes, f"{run}/c", table, f"{run}/bad")
+    got = spark.table(table).select(*catalog.PUBLISHED_COLUMNS)
     expected = catalog.all_export_archive_rows(files, codes)
     assert as_multiset(spark_rows(got)) == as_multiset(spark_rows(expected))
-    unreadable = [r["path"] for r in spark.read.parquet(f"{run}/sink/unreadable").collect()]
+    unreadable = [r["path"] for r in spark.read.parquet(f"{run}/bad").collect()]
     assert unreadable == ["/landing/drop-000/20240630/20240630.export.CSV.zip"]
 
 
