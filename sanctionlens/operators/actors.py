@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sanctionlens.workspace import checkpointed
 
 DAMPING = 0.85
+STEPS_A_ROUND = 5
 # The share of its exact score by which an actor's score may be too low.
 MOST_ERROR = 0.0005
 
@@ -23,36 +24,40 @@ _WHITE_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u20
 def actor_influence(pairs: DataFrame, damping: float = DAMPING, most_error: float = MOST_ERROR) -> DataFrame:
     """Weighted PageRank of the actors in ``pairs`` (Actor1Name, Actor2Name, count).
 
-    Scores sum to 1 and an actor is central if central actors target it; the score of
-    actors that target nobody is shared out among all.  Scores are built up as a sum of
-    steps, each of which passes the one before along the edges.  Once every actor's step
-    is at most ``q`` times its last one, what is missing is at most ``q / (1 - q)`` times
-    the last step, and the sum ends when that is small enough for every actor.
+    Scores sum to 1, and an actor is central if central actors target it.  The score of
+    actors that target nobody is shared out evenly among all, which comes to the same as
+    leaving it out and scaling the result.
+
+    Scores are built up as a sum of steps, each of which passes the one before along the
+    edges.  Steps are taken in rounds.  If no actor gains more than ``q`` times what the
+    round before gave it, at most ``q / (1 - q)`` times the last gain is missing.  Where
+    score runs in long circles ``q`` may stay high; then the sum of all steps to come is
+    held against the least score.  Either bound ends the sum.
     """
     edges = pairs.select(F.col("Actor1Name").alias("u"), F.col("Actor2Name").alias("v"), F.col("count").alias("w"))
     out = edges.groupBy("u").agg(F.sum("w").alias("total"))
-    shares = checkpointed(edges.join(out, "u").select("u", "v", (F.col("w") / F.col("total")).alias("share")))
-    named = shares.select(F.explode(F.array("u", "v")).alias("actor")).distinct()
-    nodes = named.join(out.select(F.col("u").alias("actor"), F.lit(True).alias("targets")), "actor", "left")
-    n = nodes.count()
-    if not n:
-        return nodes.selectExpr("actor AS actor_name", "0D AS score")
-    first = F.lit((1 - damping) / n)
-    state = checkpointed(nodes.select("actor", F.col("targets").isNull().alias("idle"), first.alias("step"), first.alias("score")))
+    shares = checkpointed(edges.join(out, "u").select("u", "v", (damping * F.col("w") / F.col("total")).alias("share")))
+    actors = shares.select(F.explode(F.array("u", "v")).alias("actor")).distinct()
+    state = actors.select("actor", *[F.lit(1.0).alias(c) for c in ("step", "score", "gain")])
     while True:
-        # The total of actors that target nobody is a single number.
-        idle = state.where("idle").agg(F.coalesce(F.sum("step"), F.lit(0.0))).first()[0]
-        passed = state.join(shares, F.col("actor") == F.col("u")).groupBy(F.col("v").alias("actor")).agg(
-            F.sum(F.col("step") * F.col("share")).alias("passed")
-        )
-        step = damping * (F.coalesce("passed", F.lit(0.0)) + F.lit(idle / n))
-        following = state.join(passed, "actor", "left").select(
-            "actor", "idle", step.alias("step"), (F.col("score") + step).alias("score"), (step / F.col("step")).alias("ratio")
-        )
-        state = checkpointed(following)
-        ratio, part = state.agg(F.max("ratio"), F.max(F.col("step") / F.col("score"))).first()
-        if ratio is None or (ratio < 1 and part * ratio / (1 - ratio) <= most_error):
-            return state.select(F.col("actor").alias("actor_name"), "score")
+        state = state.withColumn("last_gain", F.col("gain")).withColumn("gain", F.lit(0.0))
+        for _ in range(STEPS_A_ROUND):
+            passed = state.join(shares, F.col("actor") == F.col("u")).groupBy(F.col("v").alias("actor")).agg(
+                F.sum(F.col("step") * F.col("share")).alias("passed")
+            )
+            step = F.coalesce("passed", F.lit(0.0))
+            state = state.join(passed, "actor", "left").select(
+                "actor", step.alias("step"), (F.col("score") + step).alias("score"), (F.col("gain") + step).alias("gain"), "last_gain"
+            )
+        state = checkpointed(state)
+        growth, part, to_come, total = state.agg(
+            F.max(F.try_divide("gain", "last_gain")),
+            F.max(F.col("gain") / F.col("score")),
+            F.sum("step") * damping / (1 - damping) / F.min("score"),
+            F.sum("score"),
+        ).first()
+        if growth is None or to_come <= most_error or (growth < 1 and part * growth / (1 - growth) <= most_error):
+            return state.select(F.col("actor").alias("actor_name"), (F.col("score") / F.lit(total)).alias("score"))
 
 
 def name_key(name: str) -> str:

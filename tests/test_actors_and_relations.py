@@ -23,7 +23,8 @@ def test_influence_solves_the_equations(spark):
     draw = np.random.default_rng(6)
     rings = [("a", "b", 1), ("b", "a", 7), ("c", "d", 2), ("d", "e", 2)]
     drawn = {(f"n{int(a)}", f"n{int(b)}"): int(c) for a, b, c in draw.integers(1, 40, (120, 3)) if a != b and a % 5}
-    for pairs in (rings, [(a, b, c) for (a, b), c in drawn.items()], [("x", "y", 3)]):
+    star = [(x, y, 1) for i in range(30) for x, y in (("hub", f"leaf{i}"), (f"leaf{i}", "hub"))]
+    for pairs in (rings, star, [(a, b, c) for (a, b), c in drawn.items()], [("x", "y", 3)]):
         schema = "Actor1Name string, Actor2Name string, count long"
         found = {r.actor_name: r.score for r in actors.actor_influence(spark.createDataFrame(pairs, schema)).collect()}
         wanted = exact_scores(pairs)
