@@ -64,7 +64,8 @@ WINDOW = 20
 # lower, Capitalised, camelCase or UPPER; keys of letters only mix their cases in other ways.
 _WORD = r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*+|[A-Z]+)"
 # Whole tokens that are never secrets: words joined by hyphens or slashes, numbers, ruled lines.
-ALLOWED_TOKENS = (rf"{_WORD}(?:[-_/=+]++{_WORD}?+)*+", r"[0-9]+([-_/=+]+[0-9]*)*", r"[-_/=+]+")
+# Repeated groups are possessive, as Java would take stack space for every repetition otherwise.
+ALLOWED_TOKENS = (rf"{_WORD}(?:[-_/=+]++{_WORD}?+)*+", r"[0-9]++(?:[-_/=+]++[0-9]*+)*+", r"[-_/=+]+")
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
