@@ -75,12 +75,13 @@ def mix_sources(
     blank texts have size 0 and null sources form one source.  The document at
     which a source's budget ends is taken if that brings the source closer to its
     target, so a source misses its target by at most half a document.  The draw
-    depends on ``doc_id`` and ``seed`` only, so reruns agree.
+    depends on ``doc_id`` and ``seed`` only, so reruns agree.  ``row_key`` tells rows of
+    different id, source or text apart for ``repeat_documents``.
     """
     n_words = word_count(F.col("text"))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     drawn = documents.select("doc_id", "source", "text", n_words.alias("size")).select(
-        "doc_id", "source", "size", (-F.log(uniform) / prose_likeness(F.col("text"), F.col("size"))).alias("key")
+        "doc_id", "source", "size", _row_key().alias("row_key"), (-F.log(uniform) / prose_likeness(F.col("text"), F.col("size"))).alias("key")
     )
     # Ranges of the full order split a source of any size over many tasks; storing
     # them keeps each row's range fixed for both readers below.
@@ -114,17 +115,28 @@ def mix_sources(
         "target",
         "copies",
         (F.col("copies") * F.col("size")).alias("taken"),
+        "row_key",
     )
 
 
+def _row_key() -> Column:
+    """A hash of what the mix knows of a row; nulls and empty texts differ."""
+    return F.xxhash64("doc_id", "source", "text", F.col("doc_id").isNull(), F.col("source").isNull(), F.col("text").isNull())
+
+
 def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of ``documents`` as often as ``mix`` takes its ``doc_id``."""
-    copies = mix.where("copies > 0").select(F.col("doc_id").alias("mix_doc_id"), "copies")
-    return (
-        documents.join(copies, F.expr("doc_id = mix_doc_id"))
-        .withColumn("copies", F.explode(F.expr("sequence(1L, copies)")))
-        .select(*[documents[c] for c in documents.columns])
-    )
+    """The mixed corpus: the rows of ``documents`` as often as ``mix`` takes them.
+
+    Rows that share id, source and text count as one document, which comes as often as
+    the mix takes all of them together, with the other columns of one of them.
+    """
+    totals = mix.where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("n"))
+    # The row is kept in one column, so that its names cannot clash with those made here.
+    keyed = documents.select(F.struct("*").alias("document"), _row_key().alias("row_key"))
+    # The join leaves rows sorted by their key, so numbering them takes no further sort.
+    same = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    taken = keyed.join(totals, "row_key").withColumn("same", same).where("same = 1")
+    return taken.select("document", F.explode(F.expr("sequence(1L, n)"))).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,18 @@ def test_targets_and_taken_words(spark):
     assert mixed.count() == sum(r.copies for r in mix) and mixed.columns == documents.columns
 
 
+def test_every_row_comes_as_often_as_the_mix_says(spark):
+    """Rows without an id, with a shared id and with columns named like those made on the way."""
+    rows = [(None, "a b c", "s", 7), (1, "d e f g", "s", 8), (1, "h i", "s", 9), (2, "j", None, 1), (2, "j", None, 1), (3, None, "s", 2)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    mix = source_mixing.mix_sources(documents, total_share=2.0)
+    assert {r.copies for r in mix.where("size > 0").collect()} == {2}
+    mixed = source_mixing.repeat_documents(documents, mix)
+    assert mixed.columns == documents.columns
+    assert collections.Counter(map(tuple, mixed.where("text IS NOT NULL").collect())) == collections.Counter(rows[:5] * 2)
+    assert mixed.where("doc_id = 3").count() == mix.where("doc_id = 3").first().copies
+
+
 def test_odd_rows(spark, odd_documents):
     mix = source_mixing.mix_sources(odd_documents).collect()
     assert len(mix) == odd_documents.count()
