@@ -9,8 +9,9 @@ Pairs that this cannot rule out are confirmed on the full shingle sets.
 
 A band shared by a large group is not expanded into all pairs.  Its members are
 first compared with the one text that shares most bands with others.  Texts that
-this connects need no comparison among each other; only those left outside the
-largest connected part of their band are compared with all of its members.
+this connects need no comparison among each other.  Those left over can only be
+similar to texts that differ from the central one in the same shingles, which are
+looked up instead of comparing them with the whole group.
 """
 
 from __future__ import annotations
@@ -151,6 +152,76 @@ def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent
     )
 
 
+def _ordered(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    return pairs.select(F.least(a, b).alias("u"), F.greatest(a, b).alias("v")).distinct()
+
+
+def _sharing_differences(met: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``u, v`` that may link two components, found by how both texts differ from a third.
+
+    ``met`` says which texts (``node``) share a band with its ``leader``.  Let A and B be
+    two of them, and A not similar enough to the leader, which has ``l`` shingles.  If they
+    add ``p`` shingles to the leader's and lack ``m`` of them, counted together, they are
+    similar only if they have at least ``(percent p + 100 m - (100 - percent) l) / (100 +
+    percent)`` of these differences in common, which is about half of B's own.  With the
+    rarest difference first, the first common one must leave room for all others, so only
+    the rarer differences of both need to be compared.  Copies edited in different places
+    hardly share any.
+    """
+    component = F.coalesce("component", "node").alias("component")
+    own = met.join(components, "node", "left").select("leader", "node", component)
+    of_leader = components.select(F.col("node").alias("leader"), F.col("component").alias("leader_component"))
+    placed = own.join(of_leader, "leader", "left").withColumn(
+        "apart", F.col("component") != F.coalesce("leader_component", "leader")
+    )
+    divided = placed.where("apart").select("leader").distinct()
+
+    def shingles(node: str) -> DataFrame:
+        return sets.select(F.col("doc_id").alias(node), F.col("shingles").alias(f"{node}_shingles"))
+
+    compared = (
+        placed.join(divided, "leader", "left_semi")
+        .join(shingles("leader"), "leader")
+        .join(shingles("node"), "node")
+        .select(
+            "leader",
+            "node",
+            "component",
+            "apart",
+            F.array_except("node_shingles", "leader_shingles").alias("added"),
+            F.array_except("leader_shingles", "node_shingles").alias("lacking"),
+            F.size("leader_shingles").alias("n_leader"),
+        )
+    )
+    weight = percent * F.size("added") + 100 * F.size("lacking")
+    differences = checkpointed(
+        compared.select(
+            "leader",
+            "node",
+            "component",
+            "apart",
+            (F.size("added") + F.size("lacking")).alias("n_own"),
+            weight.alias("weight"),
+            ((100 - percent) * F.col("n_leader")).alias("allowance"),
+            F.explode(F.concat("added", "lacking")).alias("shingle"),
+        )
+    )
+    shared = differences.groupBy("leader", "shingle").agg(F.count("*").alias("n"), F.max("apart").alias("asked_for"))
+    # All others come first in every text's order, as no pair can share them. They need no row to be counted.
+    common = differences.join(shared.where("n > 1 AND asked_for"), ["leader", "shingle"])
+    of_text = Window.partitionBy("leader", "node")
+    place = F.row_number().over(of_text.orderBy("n", "shingle")) + F.col("n_own") - F.count("*").over(of_text)
+    ranked = common.withColumn("room", F.col("n_own") - place)
+    # The least that any pair of a text has to share. Its partner is too far from the leader, or differs from it at all.
+    beyond = F.when(F.col("apart"), F.least(percent - F.col("allowance"), F.lit(1))).otherwise(1)
+    least = F.ceil((F.col("weight") + beyond) / (100 + percent))
+    ranked = checkpointed(ranked.where(F.col("room") >= least - 1).drop("n", "n_own", "asked_for"))
+    pairs = ranked.where("apart").alias("a").join(ranked.alias("b"), ["leader", "shingle"])
+    must_share = F.ceil((F.col("a.weight") + F.col("b.weight") - F.col("a.allowance")) / (100 + percent))
+    near = (F.col("a.component") != F.col("b.component")) & (F.least("a.room", "b.room") >= must_share - 1)
+    return _ordered(pairs.where(near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), "a", "b")
+
+
 def near_duplicate_groups(
     documents: DataFrame, n_words: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT
 ) -> DataFrame:
@@ -161,8 +232,9 @@ def near_duplicate_groups(
     their union in common.  Returns one row per input row: ``doc_id, n_shingles,
     component_id`` (the smallest ``doc_id`` reachable over links, its own included)
     and ``kept`` (whether that is the row's own).  Null and blank texts have no
-    shingles and no links.  Rows without a ``doc_id`` count as copies of others but
-    are never the smallest; alone they get a null ``component_id`` and are kept.
+    shingles and no links.  Rows without a ``doc_id`` are found as exact copies of others
+    only; alone they get a null ``component_id`` and are kept.  Rows that share a
+    ``doc_id`` should hold the same text: of several, one stands for all.
     """
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     signed = checkpointed(
@@ -189,33 +261,15 @@ def near_duplicate_groups(
         .mapInArrow(lambda batches: _list_shingles(batches, n_words), "doc_id long, shingles array<long>")
     )
 
-    def compare(placed: DataFrame, leaders: DataFrame) -> DataFrame:
-        """Links between the leaders of each band and its members in other components."""
-        leading = leaders.select("band", F.col("node").alias("leader"), F.col("component").alias("leader_component"))
-        pairs = (
-            placed.join(leading, "band")
-            .where("component <> leader_component")
-            .select(F.least("node", "leader").alias("u"), F.greatest("node", "leader").alias("v"))
-            .distinct()
-        )
-        return checkpointed(_confirmed(pairs, signatures, sets, similar_percent))
-
-    # First every band's most central member meets the others.
-    alone = members.withColumn("component", F.col("node"))
-    most_central = alone.groupBy("band").agg(F.max(F.struct("centrality", "node", "component")).alias("m"))
-    links = compare(alone, most_central.select("band", "m.node", "m.component"))
+    # Every band's most central member meets the others.
+    leading = members.groupBy("band").agg(F.max(F.struct("centrality", "node"))["node"].alias("leader"))
+    met = checkpointed(members.join(leading, "band").where("node <> leader").select("leader", "node").distinct())
+    links = checkpointed(_confirmed(_ordered(met, "leader", "node"), signatures, sets, similar_percent))
     components = checkpointed(connected_components(links))
 
-    # Then whoever is outside the band's largest component does. Members of one component need no
-    # comparison, so no pair that could still join two components is left out.
-    placed = members.join(components, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")
-    )
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("parts"))
-    divided = largest.where("parts > 1").select("band", F.col("m.component").alias("largest"))
-    placed = checkpointed(placed.join(divided, "band"))
-    links = links.unionByName(compare(placed, placed.where("component <> largest")))
+    # Then those it was not linked to meet whoever shares their differences from it.
+    further = _sharing_differences(met, components, sets, similar_percent)
+    links = links.unionByName(checkpointed(_confirmed(further, signatures, sets, similar_percent)))
     components = checkpointed(connected_components(links))
 
     of_class = classes.join(components, "node", "left").select(

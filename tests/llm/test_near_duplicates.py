@@ -46,6 +46,31 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_branches_of_a_large_group_are_linked(spark):
+    """Edited copies of one text of which some resemble only each other, as they share edits."""
+    draw = random.Random(8)
+
+    def edited(words, n):
+        words = list(words)
+        for _ in range(n):
+            words[draw.randrange(len(words))] = prose(draw.random(), 1)
+        return words
+
+    centre = prose(3, 200).split(" ")
+    texts = [edited(centre, draw.randint(1, 12)) for _ in range(40)]
+    for _ in range(8):
+        branch = edited(centre, draw.randint(16, 24))
+        texts += [branch, *[edited(branch, draw.randint(1, 10)) for _ in range(4)]]
+    draw.shuffle(texts)
+    documents = {i: " ".join(words) for i, words in enumerate(texts)}
+    found = near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(list(documents.items()), "doc_id long, text string"), n_words=2
+    ).collect()
+    wanted = expected_groups(documents, 2)
+    assert {r.doc_id: (r.component_id, r.n_shingles) for r in found} == wanted
+    assert len({group for group, _ in wanted.values()}) > 3
+
+
 def test_odd_rows(spark, odd_documents):
     found = near_duplicates.near_duplicate_groups(odd_documents).collect()
     assert len(found) == odd_documents.count()
