@@ -34,7 +34,7 @@ DICTIONARY_SAMPLE = 500
 DICTIONARY_SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 32 * 1024
 BLOCK_BYTES = 1 << 20
-TEXT_BYTES_AT_ONCE = 1 << 24
+TEXT_BYTES_AT_ONCE = 1 << 23
 
 _BLOCK_SCHEMA = (
     "part int, tokens_before long, dictionary_hash string, doc_ids array<long>, n_tokens array<long>, "
@@ -51,7 +51,9 @@ class PieceEncoder:
     been encoded already.
     """
 
-    _MOST_KEPT = 800_000
+    # Bytes of all remembered pieces, with what Python takes for the objects that hold each.
+    _MOST_KEPT = 128 << 20
+    _PER_PIECE = 190
     _MARK = "\0"
     _LETTER_END = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}])([ !-/:-@\[-`{-~\n])"
 
@@ -60,6 +62,7 @@ class PieceEncoder:
         # Texts that hold one of these are encoded whole: the mark would be lost, special tokens torn.
         self._uncut = [self._MARK, *[t.content for t in self._tokenizer.get_added_tokens_decoder().values()]]
         self._known: dict[str, bytes] = {}
+        self._size = 0
 
     def _encode_new(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -73,10 +76,14 @@ class PieceEncoder:
         pieces = pc.split_pattern(cut, self._MARK)
         distinct = pieces.flatten().dictionary_encode()
         names = distinct.dictionary.to_pylist()
-        if len(self._known) > self._MOST_KEPT:
-            self._known = {}
         new = [name for name in names if name not in self._known]
+        size = sum(map(len, new)) * 2 + len(new) * self._PER_PIECE
+        if self._size + size > self._MOST_KEPT:
+            # Room is made before a batch is added, of which all pieces are needed.
+            self._known, self._size, new = {}, 0, names
+            size = sum(map(len, new)) * 2 + len(new) * self._PER_PIECE
         self._known.update(zip(new, self._encode_new(new)))
+        self._size += size
 
         # Put the ids of the distinct pieces in place of the pieces.
         of_piece = [self._known[name] for name in names]
