@@ -48,7 +48,8 @@ class PieceEncoder:
     Byte-level vocabularies first cut a text into words.  One always ends where a
     letter is followed by ASCII white space or punctuation, and where ", " or ". "
     has its space.  Cutting there changes no id, and most pieces of a text have
-    been encoded already.
+    been encoded already.  When memory is full, the pieces that were not met
+    since it was last half full are forgotten, so frequent ones stay.
     """
 
     # Bytes of all remembered pieces, with what Python takes for the objects that hold each.
@@ -61,8 +62,9 @@ class PieceEncoder:
         self._tokenizer = tokenizers.Tokenizer.from_file(path)
         # Texts that hold one of these are encoded whole: the mark would be lost, special tokens torn.
         self._uncut = [self._MARK, *[t.content for t in self._tokenizer.get_added_tokens_decoder().values()]]
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._size = 0  # of the recent ones
 
     def _encode_new(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -76,17 +78,20 @@ class PieceEncoder:
         pieces = pc.split_pattern(cut, self._MARK)
         distinct = pieces.flatten().dictionary_encode()
         names = distinct.dictionary.to_pylist()
-        new = [name for name in names if name not in self._known]
-        size = sum(map(len, new)) * 2 + len(new) * self._PER_PIECE
-        if self._size + size > self._MOST_KEPT:
+        added = [name for name in names if name not in self._recent]
+        size = sum(map(len, added)) * 2 + len(added) * self._PER_PIECE
+        if self._size + size > self._MOST_KEPT // 2:
             # Room is made before a batch is added, of which all pieces are needed.
-            self._known, self._size, new = {}, 0, names
-            size = sum(map(len, new)) * 2 + len(new) * self._PER_PIECE
-        self._known.update(zip(new, self._encode_new(new)))
+            self._recent, self._older, self._size = {}, self._recent, 0
+            added = names
+            size = sum(map(len, added)) * 2 + len(added) * self._PER_PIECE
+        new = [name for name in added if name not in self._older]
+        self._recent.update((name, self._older[name]) for name in added if name in self._older)
+        self._recent.update(zip(new, self._encode_new(new)))
         self._size += size
 
         # Put the ids of the distinct pieces in place of the pieces.
-        of_piece = [self._known[name] for name in names]
+        of_piece = [self._recent[name] for name in names]
         ends = np.cumsum([0, *map(len, of_piece)]) // 4
         ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(of_piece), np.uint32))
         placed = ids.take(distinct.indices)
