@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sanctionlens.functions import derived
-from sanctionlens.operators import actors, approx, history, prepare, quality, relations, reports
+from sanctionlens.learning import forecast
+from sanctionlens.operators import actors, approx, history, hotspots, outlets, prepare, quality, relations, reports
 from sanctionlens.sources.tables import read_code_table, read_events
 from sanctionlens.workspace import new_run_dir
 
@@ -257,3 +258,15 @@ def actor_influence_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_actor_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return actors.resolve_actor_names(read_events(spark, data_dir))
+
+
+def forecast_monthly_sanctions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_monthly_sanctions(read_events(spark, data_dir))
+
+
+def sanction_hotspots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hotspots.sanction_hotspots(read_events(spark, data_dir), read_code_table(spark, data_dir))
+
+
+def outlet_tone_bias_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outlets.outlet_tone_bias(read_events(spark, data_dir))

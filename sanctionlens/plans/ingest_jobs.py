@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanctionlens.schema import EVENT_COLUMNS, EXPORT_MEMBER_SUFFIX
-from sanctionlens.sources import archives, catalog, links
+from sanctionlens.sources import archives, catalog, links, upkeep
 from sanctionlens.sources.event_lines import apply_event_schema, read_inferred_events
 from sanctionlens.sources.tables import (
     read_archive_files,
@@ -162,6 +162,13 @@ def publish_event_table_job(spark: SparkSession, data_dir: str, table: str | Non
     return spark.table(table).where(F.col("archive").startswith(catalog.READ)).select(*catalog.PUBLISHED_COLUMNS)
 
 
+def profile_event_table_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Publish the events, describe the table's columns, and return the stored description."""
+    table = table or catalog.new_table_name()
+    publish_event_table_job(spark, data_dir, table)
+    return spark.table(upkeep.store_profile(spark, table))
+
+
 # The chat assistant's sample question, "Which country is most affected by
 # sanctions?", written as SQL over the published table.
 MOST_AFFECTED_COUNTRY_SQL = """

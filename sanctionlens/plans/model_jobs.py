@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanctionlens.learning import model as ml
-from sanctionlens.learning import requests
+from sanctionlens.learning import explain, requests
 from sanctionlens.functions.sql_text import SANCTION_CODE_LIST, sql_date, sql_double, sql_int
 from sanctionlens.operators import history, metrics, prepare, split
 from sanctionlens.operators.prepare import MODEL_ROWS_CTE
@@ -319,6 +319,15 @@ def score_request_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_request_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each feature in the prediction of every usable request, against the mean of the train rows."""
+    model = goldstein_model(spark, data_dir)
+    train = split_rows(spark, data_dir).where("split = 'train'")
+    means = train.agg(*[F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in FEATURES]).first()
+    parsed = requests.parse_scoring_requests(read_scoring_requests(spark, data_dir)).where("valid")
+    return explain.explain_predictions(prepare.add_model_features(parsed), "request_id", list(means), model)
+
+
 # ------------------------------------------------------------- reference SQL
 # Feature rows stated in SQL over coded_events, for checking in DuckDB.
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from sanctionlens.operators import history, metrics, prepare, quality, relations, reports, split
+from sanctionlens.operators import history, metrics, outlets, prepare, quality, relations, reports, split
 from sanctionlens.plans import event_jobs, ingest_jobs, model_jobs, stream_jobs
 from sanctionlens.sources import archives, catalog, links
 from sanctionlens.streaming import event_streams
@@ -44,6 +44,7 @@ CASES = [
     (event_jobs.sanction_timeline_job, history.SANCTION_TIMELINE_SQL),
     (event_jobs.relations_around_sanctions_job, relations.RELATIONS_AROUND_SANCTIONS_SQL),
     (event_jobs.sanction_surges_job, relations.SANCTION_SURGES_SQL),
+    (event_jobs.outlet_tone_bias_job, outlets.OUTLET_TONE_BIAS_SQL),
     (event_jobs.threat_follow_through_job, relations.THREAT_FOLLOW_THROUGH_SQL),
     (model_jobs.chronological_split_job, split.CHRONOLOGICAL_SPLIT_SQL),
     (model_jobs.split_sizes_job, split.SPLIT_SIZES_SQL),
