@@ -4,7 +4,7 @@ An item is compared with windows of its own size.  Windows are laid only where a
 document shares one of the item's rarest word shingles; so many of these are
 looked up that a window similar enough cannot avoid them all.  Every window that
 holds such a shingle counts, as the parts of an item may stand in another order;
-those that share too few shingles with the item are passed over.  Each window
+of those close together, the one that shares most with the item is kept.  Each window
 left gets a 64-bit SimHash of its words.  Splitting the fingerprint into one block more than
 the bits that may differ leaves at least one block intact, so an equality join on
 blocks finds every fingerprint within the radius.  The remaining pairs are
@@ -27,8 +27,15 @@ MIN_SIMILARITY = 0.8
 # Similar windows differ in a ninth of their words at most, about 10 of 64 bits with a deviation below 3.
 HAMMING_RADIUS = 23
 
+# Documents are read in pieces of at least this many words, as each of its words passes on with its whole piece.
+_PIECE_WORDS = 1_000
 # Words of items broadcast at a time; a larger benchmark is looked up in several parts.
-_LOOKUP_WORDS = 4_000_000
+_LOOKUP_WORDS = 2_000_000
+
+
+def hashed_words(text: str) -> Column:
+    """Hashes of the lower-cased words of a text column; long texts are far smaller this way."""
+    return F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
 
 
 def word_shingles(array: str, width: int) -> Column:
@@ -67,7 +74,7 @@ def fingerprint_blocks(fingerprint: Column, radius: int) -> Column:
 
 
 def _prepared_items(benchmark: DataFrame) -> DataFrame:
-    items = benchmark.select("item_id", words(F.lower("text")).alias("item_words")).where("size(item_words) > 0")
+    items = benchmark.select("item_id", hashed_words("text").alias("item_words")).where("size(item_words) > 0")
     sized = items.select("item_id", "item_words", F.size("item_words").alias("n_words")).distinct()
     return sized.withColumn("item", F.monotonically_increasing_id())
 
@@ -87,62 +94,121 @@ def _lookup_shingles(items: DataFrame, width: int, min_similarity: float) -> Dat
     )
 
 
-def _promising_starts(shared: Column, last: Column, size: Column, min_similarity: float) -> Column:
-    """Starts from 0 to ``last`` of the windows that share enough shingles to be similar.
-
-    ``shared`` has a 1 for each shingle that the item holds too, else a 0; windows
-    and item have ``size`` shingles.  The number shared is carried from one start to
-    the next.  Repeated shingles may raise it but never lower it.
-    """
-    first = F.struct(
-        F.size(F.filter(F.slice(shared, F.lit(1), size), lambda x: x == 1)).alias("n"),
-        F.expr("cast(array() as array<int>)").alias("starts"),
-        shared.alias("shared"),
-    )
-
-    def step(acc: Column, start: Column) -> Column:
-        in_window = F.least(size, F.size(acc["shared"]) - start)
-        enough = acc["n"] * (1 + min_similarity) + 1e-6 >= (size + in_window) * min_similarity
-        entering = F.coalesce(F.get(acc["shared"], start + size), F.lit(0))
-        return F.struct(
-            (acc["n"] - F.get(acc["shared"], start) + entering).alias("n"),
-            F.when(enough, F.array_append(acc["starts"], start)).otherwise(acc["starts"]).alias("starts"),
-            acc["shared"].alias("shared"),
-        )
+def _pieces(texts: DataFrame, longest: int) -> DataFrame:
+    """Documents in pieces that overlap by twice the longest item's words; ``offset`` is a piece's first word."""
+    step = max(_PIECE_WORDS, 4 * longest)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step))
+    cut = F.transform(
+        starts, lambda at: F.struct(at.alias("offset"), F.slice("words", at + 1, step + 2 * longest).alias("words"))
+    )
+    # The outer form keeps Spark from filtering on the number of pieces before "words" has been
+    # computed, which would split the text again for each word.
+    pieces = texts.select("doc_id", F.explode_outer(cut).alias("p")).select("doc_id", "p.*")
+    return pieces.withColumn("next_offset", F.col("offset") + step)
 
-    return F.aggregate(F.sequence(F.lit(0), last), first, step, lambda acc: acc["starts"])
 
+def _regions(texts: DataFrame, lookup: DataFrame, items: DataFrame, width: int, min_similarity: float) -> DataFrame:
+    """The stretches of documents in which a window similar to an item may start.
 
-def _windows(texts: DataFrame, lookup: DataFrame, items: DataFrame, width: int, min_similarity: float) -> DataFrame:
-    """Item-sized windows of the documents that hold a looked-up shingle and enough others of its item."""
-    known = items.select("item", "n_words", word_shingles("item_words", width).alias("item_shingles"))
-    # The outer form keeps Spark from filtering on the size of "shingles" before "words" has been
-    # computed, which would split the text again for each word.
+    A document is cut into blocks of the item's size.  A region has all words of the
+    windows that start in one block, and counts once however many of the item's
+    looked-up shingles it holds.
+    """
+    known = items.join(lookup.groupBy("item").agg(F.collect_set("shingle").alias("looked_up")), "item").select(
+        "item", "n_words", "looked_up", word_shingles("item_words", width).alias("item_shingles")
+    )
+    longest = items.agg(F.max("n_words")).first()[0] or 0
     hits = (
-        texts.select("doc_id", "words", word_shingles("words", width).alias("shingles"))
-        .select("doc_id", "words", F.posexplode_outer("shingles").alias("pos", "shingle"))
+        _pieces(texts, longest)
+        .withColumn("shingles", word_shingles("words", width))
+        .select("*", F.posexplode_outer("shingles").alias("at", "shingle"))
+        .withColumn("pos", F.col("offset") + F.col("at"))
         .join(F.broadcast(lookup), "shingle")
         .join(F.broadcast(known), "item")
     )
-    # The first window ends with the shingle, the last one starts with it.
-    first = F.greatest(F.col("pos") - F.col("n_words") + width, F.lit(0))
-    around = hits.select(
+    n_words = F.col("n_words")
+    # The first window around a shingle ends with it, the last one starts with it.
+    first, last = F.greatest(F.col("pos") - n_words + width, F.lit(0)), F.col("pos")
+    blocks = F.array_distinct(F.array(first - first % n_words, last - last % n_words))
+    # A region belongs to the piece in which it starts.
+    placed = hits.withColumn("first_word", F.explode(blocks)).where("offset <= first_word AND first_word < next_offset")
+    first_here = F.col("first_word") - F.col("offset") + 1
+    earlier = F.slice("shingles", first_here, F.greatest(F.col("pos") - F.col("first_word"), F.lit(0)))
+    regions = placed.where(~F.arrays_overlap(earlier, "looked_up")).select(
         "doc_id",
+        "item",
         "n_words",
+        "first_word",
         "item_shingles",
-        first.alias("first"),
-        (F.col("pos") - first).alias("last"),
-        F.slice("words", first + 1, 2 * F.col("n_words") - width).alias("around"),
+        F.slice("words", first_here, 2 * n_words - 1).alias("region"),
+    )
+    # Even if all repeats of the item's shingles are in the window, this many different ones must be.
+    n_shingles, n_different = F.size("item_shingles"), F.size(F.array_distinct("item_shingles"))
+    n_shared = F.size(F.array_intersect("item_shingles", word_shingles("region", width)))
+    return regions.where(n_shared + 1e-6 >= n_shingles * min_similarity - (n_shingles - n_different)).drop("item_shingles")
+
+
+def _best_windows(regions: DataFrame, items: DataFrame, width: int, min_similarity: float) -> DataFrame:
+    """The most similar window of each region, if it is similar enough.
+
+    A shared shingle counts for the windows that hold it, unless they already hold as
+    many equal ones before it as the item has.  These windows start in one interval,
+    so a running sum over interval ends gives what every window shares with the item.
+    """
+    regions = checkpointed(regions.withColumn("region_id", F.monotonically_increasing_id()))
+    held = (
+        items.select("item", F.explode(word_shingles("item_words", width)).alias("shingle"))
+        .groupBy("item", "shingle")
+        .agg(F.count("*").cast("int").alias("times"))
+    )
+    in_regions = regions.select(
+        "region_id",
+        "item",
+        "n_words",
+        F.greatest(F.size("region") - (width - 1), F.lit(0)).alias("n_here"),
+        word_shingles("region", width).alias("shingles"),
+    ).select("region_id", "item", "n_words", "n_here", F.posexplode_outer("shingles").alias("pos", "shingle"))
+    size = F.col("n_words") - (width - 1)
+    intervals = F.transform(
+        "places",
+        lambda at, i: F.struct(
+            F.greatest(F.coalesce(F.get("places", i - F.col("times")) + 1, F.lit(0)), at - size + 1).alias("low"),
+            F.least(at, F.col("n_words") - 1).alias("high"),
+        ),
     )
-    shared = F.transform(
-        word_shingles("around", width), lambda s: F.array_contains(F.col("item_shingles"), s).cast("int")
+    changes = (
+        in_regions.join(F.broadcast(held), ["item", "shingle"])
+        .groupBy("region_id", "n_words", "n_here", "shingle", "times")
+        .agg(F.sort_array(F.collect_list("pos")).alias("places"))
+        .select("region_id", "n_words", "n_here", F.explode(intervals).alias("i"))
+        .where("i.low <= i.high")
+        .selectExpr("region_id", "n_words", "n_here", "stack(2, i.low, 1, i.high + 1, -1) AS (low, step)")
+        .groupBy("region_id", "n_words", "n_here", "low")
+        .agg(F.sum("step").alias("change"))
     )
-    starts = _promising_starts(shared, F.col("last"), F.col("n_words") - (width - 1), min_similarity)
-    return around.select("doc_id", "n_words", "first", "around", F.explode(starts).alias("at")).select(
+    in_order = Window.partitionBy("region_id").orderBy("low")
+    # Windows cut short by the end of the document lose other shingles first, so both ends of a stretch count.
+    stretches = changes.select(
+        "region_id",
+        "n_words",
+        "n_here",
+        F.sum("change").over(in_order).alias("shared"),
+        F.array("low", F.coalesce(F.lead("low").over(in_order) - 1, "low")).alias("ends"),
+    ).withColumn("at", F.explode("ends"))
+    either = size + F.least(size, F.col("n_here") - F.col("at")) - F.col("shared")
+    best = (
+        stretches.where("shared > 0")
+        .select("region_id", "at", (F.col("shared") / either).alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
+        .groupBy("region_id")
+        .agg(F.max(F.struct("similarity", (-F.col("at")).alias("before"))).alias("best"))
+        .select("region_id", (-F.col("best.before")).alias("at"))
+    )
+    return regions.join(best, "region_id").select(
         "doc_id",
         "n_words",
-        (F.col("first") + F.col("at")).alias("start"),
-        F.slice("around", F.col("at") + 1, F.col("n_words")).alias("window_words"),
+        (F.col("first_word") + F.col("at")).alias("start"),
+        F.slice("region", F.col("at") + 1, F.col("n_words")).alias("window_words"),
     )
 
 
@@ -163,7 +229,7 @@ def find_contamination(
     only windows around looked-up shingles are shuffled.
     """
     items = checkpointed(_prepared_items(benchmark))
-    texts = documents.select("doc_id", words(F.lower("text")).alias("words"))
+    texts = documents.select("doc_id", hashed_words("text").alias("words"))
     widths = [row[0] for row in items.select(F.least("n_words", F.lit(shingle_words))).distinct().collect()]
     found = []
     for width in widths:
@@ -171,7 +237,12 @@ def find_contamination(
         lookup = checkpointed(_lookup_shingles(sized, width, min_similarity))
         n_parts = math.ceil(sized.agg(F.sum("n_words")).first()[0] / _LOOKUP_WORDS)
         in_part = [F.pmod(F.xxhash64("item"), F.lit(n_parts)) == part for part in range(n_parts)]
-        laid = [_windows(texts, lookup.where(x), sized.where(x), width, min_similarity) for x in in_part]
+        laid = [
+            _best_windows(
+                _regions(texts, lookup.where(x), sized.where(x), width, min_similarity), sized.where(x), width, min_similarity
+            )
+            for x in in_part
+        ]
         windows = reduce(DataFrame.unionByName, laid).distinct()
         found.append(_similar_pairs(windows, sized, width, min_similarity, radius))
     if not found:
@@ -209,15 +280,17 @@ def _similar_pairs(windows: DataFrame, items: DataFrame, width: int, min_similar
             lambda s: F.struct(s.alias("shingle"), F.lit(in_window).alias("here"), F.lit(1 - in_window).alias("there")),
         )
 
-    keys = ["doc_id", "item_id", "start", "window_words", "item_words"]
+    keys = ["doc_id", "item_id", "start", "texts"]
     weighed = (
-        pairs.select(*keys, F.explode(F.concat(counted("window_words", 1), counted("item_words", 0))).alias("s"))
-        .select("doc_id", "item_id", "start", F.xxhash64("window_words", "item_words").alias("texts"), "s.*")
-        .groupBy("doc_id", "item_id", "start", "texts", "shingle")
+        pairs.withColumn("texts", F.xxhash64("window_words", "item_words"))
+        .select(*keys, F.concat(counted("window_words", 1), counted("item_words", 0)).alias("both"))
+        .select(*keys, F.explode_outer("both").alias("s"))
+        .select(*keys, "s.*")
+        .groupBy(*keys, "shingle")
         .agg(F.sum("here").alias("here"), F.sum("there").alias("there"))
     )
     return (
-        weighed.groupBy("doc_id", "item_id", "start", "texts")
+        weighed.groupBy(*keys)
         .agg((F.sum(F.least("here", "there")) / F.sum(F.greatest("here", "there"))).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
         .select("doc_id", "item_id", "similarity", "start")

@@ -64,6 +64,30 @@ def test_items_with_moved_or_missing_parts(spark):
     assert {doc_id % 10 for doc_id, _ in expected} == {0, 1, 2, 3}
 
 
+def test_repeated_shingles_count_as_often_as_both_sides_hold_them(spark):
+    draw = random.Random(5)
+    items = {i: " ".join(draw.choices(["ka lo mi ren tas vu", "der pol qui", "sha"], k=12)) for i in range(10)}
+    documents = {}
+    for i in range(60):
+        pieces = items[i % 10].split("sha")
+        draw.shuffle(pieces)
+        documents[i] = f"{prose(i, i % 7)} {'sha'.join(pieces)} {items[(i + i // 10) % 10]}"
+    found = decontamination.find_contamination(
+        spark.createDataFrame(list(documents.items()), "doc_id long, text string"),
+        spark.createDataFrame(list(items.items()), "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected_pairs(documents, items)
+
+
+def test_long_items(spark):
+    item = prose(1, 10_000)
+    texts = [(1, f"{prose(2, 3_000)} {item} {prose(3, 500)}"), (2, prose(4, 10_000)), (3, item[: len(item) // 2])]
+    found = decontamination.find_contamination(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
+    ).collect()
+    assert [tuple(r) for r in found] == [(1, 7, 1.0, 3_000)]
+
+
 def test_odd_rows(spark, odd_documents):
     items = [(1, None), (2, ""), (3, prose(1, 120)[:300]), (3, prose(1, 120)[:300])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
