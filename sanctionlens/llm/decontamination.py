@@ -134,18 +134,13 @@ def _regions(texts: DataFrame, lookup: DataFrame, items: DataFrame, width: int,
     placed = hits.withColumn("first_word", F.explode(blocks)).where("offset <= first_word AND first_word < next_offset")
     first_here = F.col("first_word") - F.col("offset") + 1
     earlier = F.slice("shingles", first_here, F.greatest(F.col("pos") - F.col("first_word"), F.lit(0)))
-    regions = placed.where(~F.arrays_overlap(earlier, "looked_up")).select(
-        "doc_id",
-        "item",
-        "n_words",
-        "first_word",
-        "item_shingles",
-        F.slice("words", first_here, 2 * n_words - 1).alias("region"),
-    )
     # Even if all repeats of the item's shingles are in the window, this many different ones must be.
     n_shingles, n_different = F.size("item_shingles"), F.size(F.array_distinct("item_shingles"))
-    n_shared = F.size(F.array_intersect("item_shingles", word_shingles("region", width)))
-    return regions.where(n_shared + 1e-6 >= n_shingles * min_similarity - (n_shingles - n_different)).drop("item_shingles")
+    n_shared = F.size(F.array_intersect("item_shingles", F.slice("shingles", first_here, 2 * n_words - width)))
+    enough = n_shared + 1e-6 >= n_shingles * min_similarity - (n_shingles - n_different)
+    return placed.where(~F.arrays_overlap(earlier, "looked_up") & enough).select(
+        "doc_id", "item", "n_words", "first_word", F.slice("words", first_here, 2 * n_words - 1).alias("region")
+    )
 
 
 def _best_windows(regions: DataFrame, items: DataFrame, width: int, min_similarity: float) -> DataFrame:
