@@ -49,3 +49,21 @@ def test_history_window_is_not_keyed_by_target_alone(spark, sf001):
 def test_no_pairwise_joins(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _moves_events_for_a_join(spark, make):
+    """Whether a query's plan joins by sorting both sides when tables are too large to broadcast."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        return "SortMergeJoin" in _plan(make())
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_events_delivered_once_stay_where_they_are(spark, sf001):
+    from sanctionlens.operators.revisions import one_delivery_per_id
+    from sanctionlens.sources.tables import read_events
+
+    assert not _moves_events_for_a_join(spark, lambda: one_delivery_per_id(read_events(spark, sf001)))
