@@ -67,3 +67,10 @@ def test_events_delivered_once_stay_where_they_are(spark, sf001):
     from sanctionlens.sources.tables import read_events
 
     assert not _moves_events_for_a_join(spark, lambda: one_delivery_per_id(read_events(spark, sf001)))
+
+
+def test_outlets_are_compared_without_moving_all_events(spark, sf001):
+    from sanctionlens.operators.outlets import outlet_tone_bias
+    from sanctionlens.sources.tables import read_events
+
+    assert not _moves_events_for_a_join(spark, lambda: outlet_tone_bias(read_events(spark, sf001)))
