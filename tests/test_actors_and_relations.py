@@ -75,6 +75,14 @@ def test_relations_count_both_directions_and_leave_out_the_day(spark):
     assert found == {("A", "B"): (2, 3.0, 1, 1.0), ("D", "E"): (0, None, 0, None)}
 
 
+def test_relations_store_one_row_a_day_and_direction(spark, monkeypatch):
+    stored, store = [], relations.checkpointed
+    monkeypatch.setattr(relations, "checkpointed", lambda rows: stored.append(store(rows)) or stored[-1])
+    events = _events(spark, [("A", "B", 0, "163", "-8")] * 20 + [("B", "A", 1, "010", "2")] * 30)
+    assert [tuple(r)[3:] for r in relations.relations_around_sanctions(events).collect()] == [(0, None, 30, 2.0)]
+    assert [rows.count() for rows in stored] == [2]
+
+
 def test_equality_is_no_surge(spark):
     # On the 28 days before: one event each on 14 days. Mean 1/2, deviation 1/2, so the limit is exactly 2 for `least=2`.
     quiet = [("A", "B", n, "163", "1") for n in range(-28, 0, 2)]
