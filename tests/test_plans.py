@@ -74,3 +74,10 @@ def test_outlets_are_compared_without_moving_all_events(spark, sf001):
     from sanctionlens.sources.tables import read_events
 
     assert not _moves_events_for_a_join(spark, lambda: outlet_tone_bias(read_events(spark, sf001)))
+
+
+def test_surges_are_found_without_moving_all_events(spark, sf001):
+    from sanctionlens.operators.relations import sanction_surges
+    from sanctionlens.sources.tables import read_events
+
+    assert not _moves_events_for_a_join(spark, lambda: sanction_surges(read_events(spark, sf001)))
