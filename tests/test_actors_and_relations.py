@@ -55,6 +55,16 @@ def test_one_delivery_compares_whole_rows_on_equal_days(spark):
     assert {r.GLOBALEVENTID: r.note for r in one_delivery_per_id(events, latest=False).collect()} == {1: "z", 2: None, 3: "c", 4: "d"}
 
 
+def test_ids_that_share_a_group_are_told_apart(spark):
+    rows = [(i, 20240101 + d, f"{i}-{d}") for i in range(200) for d in range(1 + (i % 40 == 0))]
+    events = spark.createDataFrame(rows, "GLOBALEVENTID long, DATEADDED long, note string")
+    for latest, kept in ((True, max), (False, min)):
+        wanted = {i: kept(note for j, _, note in rows if j == i) for i in range(200)}
+        for groups in (1, 64, 100):
+            found = one_delivery_per_id(events, latest, groups).collect()
+            assert len(found) == 200 and {r.GLOBALEVENTID: r.note for r in found} == wanted
+
+
 def _events(spark, rows):
     """Events of (source, target, day offset, code, score), each with an id of its own."""
     day = lambda n: int(f"{dt.date(2024, 3, 1) + dt.timedelta(n):%Y%m%d}")
