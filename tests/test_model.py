@@ -52,6 +52,21 @@ def test_tuning_scores_every_candidate(spark, sf001):
     assert result.best["mean_cv_rmse"] == min(c["mean_cv_rmse"] for c in result.candidates)
 
 
+def test_candidates_that_differ_in_tree_count_share_their_fits(spark, sf001, monkeypatch):
+    rows = _part(split_rows(spark, sf001), "validation").cache()
+    fitted, regressor = [], ml.gbt_regressor
+    monkeypatch.setattr(ml, "gbt_regressor", lambda *settings: fitted.append(settings) or regressor(*settings))
+    result = ml.tune_gbt(rows, grid={"maxDepth": [2], "maxIter": [2, 4], "stepSize": [0.1]}, folds=2)
+    assert fitted == [(2, 4, 0.1)] * 2
+    for candidate in result.candidates:
+        errors = []
+        for fold in (0, 1):
+            held = ml.fold_column(2) == fold
+            model = ml.fit_gbt(rows.where(~held), 2, candidate["maxIter"], 0.1)
+            errors.append(metrics.error_summary(model.transform(rows.where(held))).first()["rmse"])
+        assert abs(candidate["mean_cv_rmse"] - sum(errors) / 2) < 1e-9
+
+
 def test_a_single_fold_has_no_error(spark, sf001):
     """All validation rows are deliveries of one event, so none is held out from the others."""
     rows = split_rows(spark, sf001).withColumn("GLOBALEVENTID", F.lit(7).cast("long"))
