@@ -53,6 +53,23 @@ def test_hotspots_equal_those_of_all_pairs(spark):
     assert hotspots.sanction_hotspots(events.limit(0), codes).count() == 0
 
 
+def test_crowded_cities_are_not_compared_place_by_place(spark, monkeypatch):
+    """Two cities 60 km apart and one 40 km from the second, each with 400 places."""
+    draw, stored, keep = random.Random(6), [], hotspots.checkpointed
+    at = [(10 + draw.uniform(0, 0.02), lon + draw.uniform(0, 0.02)) for lon in (20.0, 20.55, 20.91) for _ in range(400)]
+    rows = [(i, "163", 3, a, b, "x", "A", 20240101, 20240201) for i, (a, b) in enumerate(at)]
+    events = spark.createDataFrame(
+        rows,
+        "GLOBALEVENTID long, EventCode string, ActionGeo_Type int, ActionGeo_Lat double, ActionGeo_Long double, "
+        "ActionGeo_FullName string, ActionGeo_CountryCode string, SQLDATE int, DATEADDED long",
+    )
+    codes = spark.createDataFrame([("163", "Impose sanctions")], "EventCode string, EventDescription string")
+    monkeypatch.setattr(hotspots, "checkpointed", lambda rows: stored.append(keep(rows)) or stored[-1])
+    found = {r.hotspot_id: r.events for r in hotspots.sanction_hotspots(events, codes).collect()}
+    assert found == {0: 400, 400: 800}
+    assert max(rows.count() for rows in stored) <= len(at)
+
+
 def test_forecasts_use_only_what_was_known(spark):
     draw, rows = random.Random(5), []
     for month, country in itertools.product(range(1, 9), "ABCDEFGH"):
