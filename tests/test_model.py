@@ -67,6 +67,13 @@ def test_candidates_that_differ_in_tree_count_share_their_fits(spark, sf001, mon
         assert abs(candidate["mean_cv_rmse"] - sum(errors) / 2) < 1e-9
 
 
+def test_tree_jobs_do_not_carry_the_plan_of_their_rows(spark, sf001):
+    rows = _part(split_rows(spark, sf001), "validation").select("GLOBALEVENTID", "EventCode")
+    packed = ml.in_few_tasks(rows.repartition(7, "EventCode"))
+    assert packed.rdd.getNumPartitions() == 1 and packed.count() == rows.count()
+    assert "Exchange" not in packed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_single_fold_has_no_error(spark, sf001):
     """All validation rows are deliveries of one event, so none is held out from the others."""
     rows = split_rows(spark, sf001).withColumn("GLOBALEVENTID", F.lit(7).cast("long"))
