@@ -3,6 +3,7 @@
 import tempfile
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from sanctionlens.learning import model as ml
@@ -74,6 +75,14 @@ def test_tree_jobs_do_not_carry_the_plan_of_their_rows(spark, sf001):
     assert "Exchange" not in packed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_fit_puts_few_rows_in_one_task(spark, sf001, monkeypatch):
+    rows = _part(split_rows(spark, sf001), "train").repartition(7)
+    partitions, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, data: partitions.append(data.rdd.getNumPartitions()) or fit(self, data))
+    model = ml.fit_gbt(rows, 2, 2, 0.1)
+    assert partitions == [1] and ml.regressor_settings(model) == {"maxDepth": 2, "maxIter": 2, "stepSize": 0.1}
+
+
 def test_a_single_fold_has_no_error(spark, sf001):
     """All validation rows are deliveries of one event, so none is held out from the others."""
     rows = split_rows(spark, sf001).withColumn("GLOBALEVENTID", F.lit(7).cast("long"))
