@@ -68,6 +68,18 @@ def test_candidates_that_differ_in_tree_count_share_their_fits(spark, sf001, mon
         assert abs(candidate["mean_cv_rmse"] - sum(errors) / 2) < 1e-9
 
 
+def test_tuning_few_rows_takes_one_job_a_fit_and_gives_the_errors_of_spread_out_fits(spark, sf001, monkeypatch):
+    rows = _part(split_rows(spark, sf001), "train").cache()
+    grid, jobs = {"maxDepth": [3, 6], "maxIter": [4, 12], "stepSize": [0.1]}, spark.sparkContext.statusTracker()
+    before = set(jobs.getJobIdsForGroup())
+    in_one_task = ml.tune_gbt(rows, grid, folds=2)
+    # Four fits of 12 trees; storing the rows takes some jobs too.
+    assert len(set(jobs.getJobIdsForGroup()) - before) < 20
+    monkeypatch.setattr(ml, "ROWS_A_TUNING_TASK", 0)
+    for one, spread in zip(in_one_task.candidates, ml.tune_gbt(rows, grid, folds=2).candidates):
+        assert abs(one["mean_cv_rmse"] - spread["mean_cv_rmse"]) < 1e-9
+
+
 def test_tree_jobs_do_not_carry_the_plan_of_their_rows(spark, sf001):
     rows = _part(split_rows(spark, sf001), "validation").select("GLOBALEVENTID", "EventCode")
     packed = ml.in_few_tasks(rows.repartition(7, "EventCode"))
