@@ -119,6 +119,16 @@ def test_shares_of_features_are_means_over_all_orders(spark):
         assert row.base == bases[FEATURES.index(row.feature)] and row.base_prediction == predict(Vectors.dense(bases))
 
 
+def test_few_explained_rows_are_scored_on_all_cores(spark, monkeypatch):
+    kinds = "EventCode string, EventRootCode int, QuadClass int, NumMentions int, NumSources int, NumArticles int, AvgTone double, GoldsteinScale double"
+    model = ml.fit_linear(spark.createDataFrame([("163", 16, 4, i, 1, i % 3, i / 7, float(i % 5)) for i in range(40)], kinds))
+    partitions, transform = [], type(model.stages[-1]).transform
+    monkeypatch.setattr(type(model.stages[-1]), "transform", lambda self, rows: partitions.append(rows.rdd.getNumPartitions()) or transform(self, rows))
+    rows = spark.createDataFrame([(i, *[float(i + j) for j in range(10)]) for i in range(20)], "id long, " + ", ".join(f"{f} double" for f in FEATURES))
+    assert explain.explain_predictions(rows, "id", [0.0] * 10, model).count() == 200
+    assert partitions[0] >= spark.sparkContext.defaultParallelism
+
+
 def test_profile_of_odd_columns(spark):
     rows = [("" if i % 2 else "a ", float("nan") if i < 7 else -0.0 if i % 2 else 0.0, i if i >= 7 else 3, dt.date(2024, 1, 1 + i % 3), None) for i in range(700)]
     table = spark.createDataFrame(rows, "s string, d double, n long, day date, none string")
